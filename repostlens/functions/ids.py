@@ -34,6 +34,38 @@ def parse_id(line: Column | str) -> Column:
     return _positive_long(F.regexp_extract(line, ID_LINE_PATTERN, 1))
 
 
+ID_TRIM = " \t\r\n"
+
+
+def _trimmed_long(text: Column) -> Column:
+    return F.trim(text, F.lit(ID_TRIM)).try_cast("long")
+
+
+def id_line_value(line: Column | str) -> Column:
+    """The id of a line already known to match ``ID_LINE_PATTERN`` (null if 0 or beyond 64 bits)."""
+    value = _trimmed_long(F.col(line) if isinstance(line, str) else line)
+    return F.when(value > 0, value)
+
+
+def is_id_line(line: Column | str) -> Column:
+    """Whether a line is a valid id line. The regex runs first; the cast only on matches."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.coalesce(line.rlike(ID_LINE_PATTERN) & (_trimmed_long(line) > 0), F.lit(False))
+
+
+def edge_line_fields(line: Column | str) -> tuple[Column, Column]:
+    """(src, dst) of a line already known to match ``EDGE_LINE_PATTERN``."""
+    fields = F.split(F.col(line) if isinstance(line, str) else line, ",")
+    return _trimmed_long(fields[1]), _trimmed_long(fields[0])
+
+
+def is_edge_line(line: Column | str) -> Column:
+    """Whether a line is a valid edge line. The regex runs first; splitting only on matches."""
+    line = F.col(line) if isinstance(line, str) else line
+    src, dst = edge_line_fields(line)
+    return F.coalesce(line.rlike(EDGE_LINE_PATTERN) & (src > 0) & (dst > 0), F.lit(False))
+
+
 def edge_fields(line: Column | str) -> tuple[Column, Column]:
     """Parse an edge line 'AUTHOR, REPOSTER' into (src, dst) = (reposter, author).
 

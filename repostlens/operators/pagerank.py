@@ -10,15 +10,24 @@ Parallel edges each count and rank held by vertices without out-edges is not
 passed on; the final rescale makes the scores sum to the vertex count.
 
 Plan. Parallel edges are collapsed once into weighted pairs ``(src, dst,
-share)``. Each round joins the pairs with the current ranks on ``src`` and sums
-the contributions per ``dst`` (partial aggregation absorbs popular authors).
-A very active reposter would put all of its pairs into one join partition, so
-reposters with more than ``pairs_per_task`` pairs are salted: their pairs are
-spread over several join keys ``(src, salt)`` and only their rank row is
-replicated to match. Pairs are partitioned by the join key once and cached;
-the vertex table is cached partitioned by id, which is also how each round's
-ranks come out, so a round shuffles only rank rows and partial sums. Every few
-rounds the ranks are checkpointed to cut lineage.
+share)``. Pairs and the vertex table are written under the checkpoint folder
+as tables bucketed by ``src`` and ``id`` with the same bucket count, and the
+ranks keep the vertex table's bucketing. Each round therefore joins ranks to
+pairs in place (a hash join per bucket, no shuffle and no sort of the pairs),
+sums the contributions per ``dst`` (partial aggregation absorbs popular
+authors) and hash-joins them back to the vertex table: one shuffle of partial
+sums per round. Every ``checkpoint_every`` rounds the ranks are written as a
+bucketed table too, which cuts lineage and survives the loss of an executor.
+
+A very active reposter would put all of its pairs into one bucket. Reposters
+with more than ``pairs_per_task`` distinct pairs are therefore "hot": their
+pairs are spread over all partitions and joined against a broadcast of just
+the hot reposters' ranks. That broadcast holds at most ``|pairs| /
+pairs_per_task`` rows, a bound known before the rounds start; beyond
+``max_broadcast_rows`` the hot branch uses a shuffled join instead.
+
+Without a checkpoint folder the same plan runs on cached data, with lineage
+kept instead of cut.
 """
 
 from __future__ import annotations
@@ -26,8 +35,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repostlens.operators.graph import repost_counts, vertices
-from repostlens.session import cut_lineage
+from repostlens.operators.joins import DEFAULT_BROADCAST_ROWS
+from repostlens.session import ScratchTables, checkpoint_root, cut_lineage
 
 RESET_PROBABILITY = 0.1
 ROUNDS = 10
@@ -35,67 +44,108 @@ PAIRS_PER_TASK = 2_000_000
 TIE_DECIMALS = 9
 
 
-def _salted_pairs(edges: DataFrame, pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Weighted pairs with a salt column, and each reposter's fan-out (number of salts)."""
-    weighted = repost_counts(edges).select("src", "dst", "share")
-    fanout = (
-        weighted.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("n_pairs"))
-        .select("src", F.greatest(F.lit(1), F.ceil(F.col("n_pairs") / F.lit(pairs_per_task)))
-                .cast("int").alias("fanout"))
-    )
-    salted = weighted.join(fanout, "src").select(
-        "src", "dst", "share",
-        F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int").alias("salt"),
-    )
-    return salted, fanout
+class _Store:
+    """Where the rounds keep their inputs: bucketed tables, or caches without a checkpoint folder."""
+
+    def __init__(self, spark, buckets: int):
+        self.buckets = buckets
+        self.tables = ScratchTables(spark, "pagerank") if checkpoint_root(spark) else None
+        self.cached: list[DataFrame] = []
+
+    def keyed(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        if self.tables is not None:
+            return self.tables.bucketed(df, name, column, self.buckets)
+        return self._cache(df.repartition(self.buckets, column))
+
+    def final(self, df: DataFrame, name: str) -> DataFrame:
+        return self.tables.plain(df, name) if self.tables is not None else cut_lineage(df)
+
+    def spread(self, df: DataFrame, name: str) -> DataFrame:
+        spread = df.repartition(self.buckets, *df.columns[:2])
+        return self.tables.plain(spread, name) if self.tables is not None else self._cache(spread)
+
+    def _cache(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        df.count()
+        self.cached.append(df)
+        return df
+
+    def close(self) -> None:
+        if self.tables is not None:
+            self.tables.close()
+        for df in self.cached:
+            df.unpersist()
+
+
+def _prepare(edges: DataFrame, pairs_per_task: int, store: _Store):
+    """Stored inputs of the rounds: (pairs, hot_pairs, verts, n_hot).
+
+    pairs     (src, dst, share) of ordinary reposters, keyed by src;
+    hot_pairs (src, dst, share) of hot reposters, spread evenly (None if none);
+    verts     (id, hot), keyed by id;
+    n_hot     the number of hot reposters.
+    All come from one aggregation of the edges into (src, dst, n).
+    """
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).persist()
+    per_src = counted.groupBy("src").agg(
+        F.sum("n").alias("out_degree"),
+        (F.count(F.lit(1)) > F.lit(pairs_per_task)).alias("hot"),
+    ).persist()
+    try:
+        ends = counted.select(F.inline(F.array(
+            F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
+        verts = store.keyed(
+            ends.join(per_src.select(F.col("src").alias("id"), "hot"), "id", "left")
+            .select("id", F.coalesce("hot", F.lit(False)).alias("hot")),
+            "verts", "id")
+        n_hot = verts.where("hot").count()
+        weighted = counted.join(per_src, "src").select(
+            "src", "dst", (F.col("n") / F.col("out_degree")).alias("share"), "hot")
+        pairs = store.keyed(weighted.where(~F.col("hot")).select("src", "dst", "share"), "pairs", "src")
+        hot_pairs = None
+        if n_hot:
+            hot_pairs = store.spread(weighted.where(F.col("hot")).select("src", "dst", "share"), "hot_pairs")
+    finally:
+        counted.unpersist()
+        per_src.unpersist()
+    return pairs, hot_pairs, verts, n_hot
 
 
 def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter: int = ROUNDS,
              pairs_per_task: int = PAIRS_PER_TASK, num_partitions: int | None = None,
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """PageRank of every vertex of the edges ``(src, dst)``: (id, pagerank)."""
     spark = edges.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted, fanout = _salted_pairs(edges, pairs_per_task)
-    pairs = salted.repartition(num_partitions, "src", "salt").persist()
-    verts = (
-        vertices(edges)
-        .join(fanout.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.coalesce("fanout", F.lit(1)).alias("fanout"))
-        .repartition(num_partitions, "id")
-        .persist()
-    )
-    ranks = verts.select("id", "fanout", F.lit(1.0).alias("rank"))
-    previous = []
+    store = _Store(spark, num_partitions)
     try:
+        pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store)
+        ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))
         for round_no in range(1, max_iter + 1):
-            spread = ranks.select(
-                F.col("id").alias("src"),
-                F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
-                "rank",
-            )
-            contrib = (
-                pairs.join(spread, ["src", "salt"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
-            )
-            ranks = verts.join(contrib, "id", "left").select(
-                "id", "fanout",
+            current = ranks.select(F.col("id").alias("src"), "rank", "hot")
+            contrib = pairs.join(current.select("src", "rank").hint("shuffle_hash"), "src").select(
+                "dst", (F.col("rank") * F.col("share")).alias("c"))
+            if n_hot:
+                hot_ranks = current.where("hot").select("src", "rank")
+                if n_hot <= max_broadcast_rows:
+                    hot_ranks = F.broadcast(hot_ranks)
+                contrib = contrib.unionByName(hot_pairs.join(hot_ranks, "src").select(
+                    "dst", (F.col("rank") * F.col("share")).alias("c")))
+            incoming = contrib.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("incoming"))
+            ranks = verts.join(incoming.hint("shuffle_hash"), "id", "left").select(
+                "id", "hot",
                 (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("incoming", F.lit(0.0)))
                 .alias("rank"),
             )
-            if round_no % checkpoint_every == 0 or round_no == max_iter:
-                ranks = cut_lineage(ranks)
-            else:
-                ranks = ranks.persist()
-            previous.append(ranks)
+            if round_no == max_iter:
+                ranks = store.final(ranks.select("id", "rank"), "ranks")
+            elif round_no % checkpoint_every == 0 or n_hot:
+                # Also store each round when the hot branch reads the ranks a second time.
+                ranks = store.keyed(ranks, f"ranks_{round_no}", "id")
         totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     finally:
-        pairs.unpersist()
-        for df in previous[:-1]:
-            df.unpersist()
+        store.close()
     if not totals["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))
     scale = float(totals["n"]) / float(totals["total"])

@@ -59,8 +59,46 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     are cached to memory and disk and the lineage is kept, so lost blocks can
     still be recomputed.
     """
+    cached = df.persist()
     if checkpoint_root(df.sparkSession) is None:
-        cached = df.persist()
         cached.count()
         return cached
-    return df.checkpoint(eager=True)
+    # The checkpoint job reads the cached rows instead of recomputing them.
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
+
+
+class ScratchTables:
+    """Tables one job run writes under the checkpoint folder.
+
+    ``bucketed`` writes a table bucketed by a key, so later joins and
+    aggregations on that key read it in place instead of shuffling it again;
+    ``plain`` writes an ordinary Parquet table. Both cut lineage. ``close``
+    removes the catalog entries this run registered; the files stay in the
+    run's own folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.job = job
+        self.root = work_path(spark, job)
+        self.tag = uuid.uuid4().hex[:12]
+        self.tables: list[str] = []
+
+    def bucketed(self, df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+        table = f"{self.job}_{name}_{self.tag}".replace("-", "_")
+        (df.write.bucketBy(buckets, column).mode("error")
+         .option("path", f"{self.root}/{name}").saveAsTable(table))
+        self.tables.append(table)
+        return self.spark.table(table)
+
+    def plain(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        for table in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.tables = []

@@ -11,22 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostlens.functions.ids import edge_fields
+from repostlens.functions.ids import EDGE_LINE_PATTERN, edge_line_fields, is_edge_line
 
 
 def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Valid edge lines as typed edges: (line_no, src, dst). One row per valid line."""
-    src, dst = edge_fields(F.col(line_col))
-    return (
-        lines.select("line_no", src.alias("src"), dst.alias("dst"))
-        .where(F.col("src").isNotNull())
-    )
+    """Valid edge lines as typed edges: (line_no, src, dst). One row per valid line.
+
+    The line regex is a plain filter, so it is evaluated once per line inside
+    the scan; only matching lines are split and cast.
+    """
+    matched = lines.where(F.col(line_col).rlike(EDGE_LINE_PATTERN))
+    src, dst = edge_line_fields(line_col)
+    typed = matched.select("line_no", src.alias("src"), dst.alias("dst"))
+    return typed.where((F.col("src") > 0) & (F.col("dst") > 0))
 
 
 def edge_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Edge lines that fail to parse, exactly as stored: (line_no, line)."""
-    src, _ = edge_fields(F.col(line_col))
-    return lines.where(src.isNull()).select("line_no", line_col)
+    return lines.where(~is_edge_line(line_col)).select("line_no", line_col)
 
 
 def edges_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -44,14 +46,12 @@ def read_edges(spark: SparkSession, path: str, strict: bool = False) -> DataFram
 
     With ``strict=True`` a malformed line raises instead.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    src, dst = edge_fields(F.col("line"))
-    parsed = lines.select(src.alias("src"), dst.alias("dst"), "line")
+    lines = spark.read.text(path).select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))
     if strict:
-        bad = parsed.where(F.col("src").isNull()).limit(1).collect()
+        bad = edge_line_rejects(lines).limit(1).collect()
         if bad:
             raise ValueError(f"malformed edge line in {path}: {bad[0]['line']!r}")
-    return parsed.where(F.col("src").isNotNull()).select("src", "dst")
+    return parse_edge_lines(lines).select("src", "dst")
 
 
 def write_edges(edges: DataFrame, path: str, mode: str = "append") -> None:
