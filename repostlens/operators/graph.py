@@ -33,6 +33,12 @@ def vertices(edges: DataFrame) -> DataFrame:
     return _endpoints(edges).select("id").distinct()
 
 
+def build_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The directed multigraph of repost edges as (vertices (id), edges (src, dst))."""
+    edges = edges.select("src", "dst")
+    return vertices(edges), edges
+
+
 def vertex_count(edges: DataFrame) -> DataFrame:
     """Exactly one row: n_vertices."""
     return vertices(edges).agg(F.count(F.lit(1)).alias("n_vertices"))

@@ -37,6 +37,13 @@ def empty_topic_terms(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TOPIC_TERM_SCHEMA)
 
 
+def vectorize(docs: DataFrame, words: list[str], terms: str = "terms",
+              features: str = "features") -> DataFrame:
+    """Add raw term counts over a fixed vocabulary as a sparse vector column (no weighting)."""
+    model = CountVectorizerModel.from_vocabulary(words, inputCol=terms, outputCol=features)
+    return model.transform(docs)
+
+
 def fit_topics(docs: DataFrame, keys: Sequence[str], terms: str = "terms", k: int = N_TOPICS,
                max_iter: int = ITERATIONS, seed: int = SEED,
                subsampling_rate: float = SUBSAMPLING_RATE, vocab_size: int = VOCABULARY_SIZE,
@@ -51,11 +58,10 @@ def fit_topics(docs: DataFrame, keys: Sequence[str], terms: str = "terms", k: in
     words = [r["term"] for r in vocab.orderBy("term_index").collect()]
     if not words:
         return None, []
-    vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol=terms, outputCol="features")
     if num_partitions is None:
         num_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     features = (
-        vectorizer.transform(docs.select(*keys, terms))
+        vectorize(docs.select(*keys, terms), words, terms)
         .repartition(num_partitions, *keys)
         .sortWithinPartitions(*keys)
         .select("features")

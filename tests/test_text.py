@@ -53,3 +53,11 @@ def test_vocabulary_order_and_counts(spark):
     assert [tuple(r) for r in vocabulary(docs, ["doc"], size=1).collect()] == [(0, "alpha", 3, 2)]
     counts = term_counts(docs, ["doc"]).groupBy("doc").agg(F.sum("n").alias("n"))
     assert {r["doc"]: r["n"] for r in counts.collect()} == {1: 3, 2: 2, 3: 2}
+
+
+def test_vectorize_counts_terms_of_the_vocabulary(spark):
+    from repostlens.operators.topics import vectorize
+
+    docs = spark.createDataFrame([(1, ["alpha", "beta", "alpha", "zulu"])], "doc int, terms array<string>")
+    vec = vectorize(docs, ["alpha", "beta"]).first()["features"]
+    assert vec.size == 2 and list(vec.toArray()) == [2.0, 1.0]
