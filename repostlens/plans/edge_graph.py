@@ -375,3 +375,38 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_reposted_authors(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
     """Accounts receiving at least a phi share of all reposts: id, est_in_degree."""
     return approx.heavy_reposted_authors(graph_edges(spark, data_dir), phi)
+
+
+# -- reach of the influencers -------------------------------------------------------
+
+def influencer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influencer band with how widely each account is reposted.
+
+    Columns: rank, id, pagerank, n_reposts (in-degree), n_reposters (distinct
+    accounts reposting it, self-reposts excluded). Many reposts from few
+    accounts is a sign of coordinated amplification.
+    """
+    edges = graph_edges(spark, data_dir)
+    band = rank_band(pagerank_scores(edges))
+    reach = (
+        edges.join(F.broadcast(band.select(F.col("id").alias("dst"))), "dst", "left_semi")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.count(F.lit(1)).alias("n_reposts"),
+            F.count_distinct(F.when(F.col("src") != F.col("dst"), F.col("src"))).alias("n_reposters"),
+        )
+    )
+    return band.join(reach, "id", "left").select(
+        "rank", "id", "pagerank",
+        F.coalesce("n_reposts", F.lit(0)).cast("long").alias("n_reposts"),
+        F.coalesce("n_reposters", F.lit(0)).cast("long").alias("n_reposters"),
+    )
+
+
+INFLUENCER_REACH_SQL = f"""WITH {EDGES_CTE},
+{pagerank_ctes()},
+{ranked_cte()},
+{band_cte()}
+SELECT b.rank, b.id, b.pagerank, count(e.src)::BIGINT AS n_reposts,
+       count(DISTINCT CASE WHEN e.src <> e.dst THEN e.src END)::BIGINT AS n_reposters
+FROM band b LEFT JOIN e ON e.dst = b.id GROUP BY b.rank, b.id, b.pagerank"""

@@ -154,3 +154,40 @@ def influencer_topics(spark: SparkSession, data_dir: str, n: int = WINDOW) -> Da
     docs = window.select(
         F.monotonically_increasing_id().alias("doc"), text_terms(F.col("text")).alias("terms"))
     return topics.trending_terms(docs, ["doc"], num_partitions=1)
+
+
+LATE_AFTER_SECONDS = 60
+
+
+def feed_delay(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """How late each followed account's English posts land in the feed.
+
+    Columns: id, n_rows, n_late (rows received more than ``late_after`` seconds
+    after they were created), max_delay_seconds (null without rows). It sizes
+    the watermark an event-time job over the feed needs.
+    """
+    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
+    per_account = (
+        english_followed(spark, data_dir)
+        .groupBy(F.col("user.id").alias("id"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(delay > F.lit(late_after * 1_000_000), 1)).alias("n_late"),
+            (F.max(delay) / F.lit(1_000_000.0)).alias("max_delay_seconds"),
+        )
+    )
+    return followed_ids(spark, data_dir).join(per_account, "id", "left").select(
+        "id",
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        "max_delay_seconds",
+    )
+
+
+FEED_DELAY_SQL = f"""WITH {_FOLLOWED_CTE}
+SELECT f.id, count(p.id)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE epoch_us(p.received_at) - epoch_us(p.created_at) > {LATE_AFTER_SECONDS} * 1000000)::BIGINT
+         AS n_late,
+       max(epoch_us(p.received_at) - epoch_us(p.created_at)) / 1000000.0 AS max_delay_seconds
+FROM f LEFT JOIN live_posts p ON p."user".id = f.id AND p.lang = 'en'
+WHERE f.id IS NOT NULL GROUP BY f.id"""

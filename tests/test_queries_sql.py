@@ -14,7 +14,7 @@ QUERIES = [
     (edge_graph, "top_reposters"), (edge_graph, "pagerank"), (edge_graph, "top_ranked"),
     (edge_graph, "influencers"), (edge_graph, "clean_influencer_band"), (edge_graph, "influencer_bot_report"),
     (edge_graph, "cliques"), (edge_graph, "mutual_cliques"), (edge_graph, "triangle_counts"),
-    (edge_graph, "clique_bots"), (edge_graph, "bot_accounts"),
+    (edge_graph, "clique_bots"), (edge_graph, "bot_accounts"), (edge_graph, "influencer_reach"),
     (archive, "post_id_scan"), (archive, "post_id_rejects"), (archive, "followed_id_scan"),
     (archive, "flatten_posts"), (archive, "hydrate_posts"), (archive, "unresolved_post_ids"),
     (archive, "duplicate_posts"), (archive, "repost_edges"), (archive, "edge_csv_lines"),
@@ -23,6 +23,7 @@ QUERIES = [
     (text_topics, "tokenize"), (text_topics, "remove_stop_words"), (text_topics, "vocabulary"),
     (text_topics, "term_counts"), (text_topics, "window_vocabulary"),
     (feed, "language_filter"), (feed, "followed_posts"), (feed, "latest_posts"), (feed, "followed_feed_volume"),
+    (feed, "feed_delay"),
     (streams, "stream_followed_posts"), (streams, "influencer_feed"), (streams, "bot_free_feed"),
     (streams, "stream_text_records"), (streams, "stream_count_window"), (streams, "stream_window_size"),
 ]
