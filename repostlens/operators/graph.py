@@ -117,12 +117,16 @@ def graph_summary(lines: DataFrame, parsed: DataFrame) -> dict:
     ``lines`` is the raw line table and ``parsed`` its valid edges (src, dst).
     Returns a dict of single numbers; only these scalars reach the driver.
     """
-    line_stats = parsed.agg(
-        F.count(F.lit(1)).alias("n_edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n_self_loops"),
-    ).first()
     n_lines = lines.count()
-    n_distinct = parsed.select("src", "dst").distinct().count()
+    pair_stats = (
+        parsed.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_edges"),
+            F.count(F.lit(1)).alias("n_distinct_edges"),
+            F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))), F.lit(0)).alias("n_self_loops"),
+        )
+        .first()
+    )
     vstats = degrees(parsed).agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.count(F.when(F.col("in_degree") == 0, 1)).alias("n_no_in"),
@@ -130,9 +134,9 @@ def graph_summary(lines: DataFrame, parsed: DataFrame) -> dict:
     ).first()
     return {
         "n_lines": n_lines,
-        "n_edges": line_stats["n_edges"],
-        "n_distinct_edges": n_distinct,
-        "n_self_loops": line_stats["n_self_loops"],
+        "n_edges": pair_stats["n_edges"],
+        "n_distinct_edges": pair_stats["n_distinct_edges"],
+        "n_self_loops": pair_stats["n_self_loops"],
         "n_vertices": vstats["n_vertices"],
         "n_no_in": vstats["n_no_in"],
         "n_no_out": vstats["n_no_out"],

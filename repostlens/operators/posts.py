@@ -82,12 +82,19 @@ def duplicate_posts(raw: DataFrame) -> DataFrame:
     """Post ids held by several rows: (post_id, n_rows, n_versions).
 
     ``n_versions`` counts distinct rows among the copies, comparing every column
-    and nested field with nulls equal. Rows are first grouped by their full
-    content, so a post copied many times is counted map-side.
+    and nested field with nulls equal. Only ids are shuffled to find the repeated
+    ones; full rows are compared just for those ids, grouped by their whole
+    content so that identical copies collapse map-side.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        versions.groupBy(F.col("id").alias("post_id"))
-        .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    repeated = (
+        raw.groupBy(F.col("id").alias("post_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
+    copies = raw.join(repeated.select(F.col("post_id").alias("id")), "id", "left_semi")
+    versions = (
+        copies.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("id").alias("post_id"))
+        .agg(F.count(F.lit(1)).alias("n_versions"))
+    )
+    return repeated.join(versions, "post_id")
