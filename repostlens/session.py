@@ -88,7 +88,8 @@ class ScratchTables:
 
     def bucketed(self, df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
         table = f"{self.job}_{name}_{self.tag}".replace("-", "_")
-        (df.write.bucketBy(buckets, column).mode("error")
+        # One task per bucket, so each bucket is one file instead of one per task.
+        (df.repartition(buckets, column).write.bucketBy(buckets, column).mode("error")
          .option("path", f"{self.root}/{name}").saveAsTable(table))
         self.tables.append(table)
         return self.spark.table(table)
