@@ -109,3 +109,13 @@ def test_feed_stream_equals_batch_filter_across_batches_and_restart(spark, data_
 def test_empty_topic_window_size(spark, tmp_path):
     assert [tuple(r) for r in streams.final_window_size(spark, str(tmp_path / "none")).collect()] == [(0, 0, False)]
     assert published_records(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_last_stream_fit_equals_batch_fit(spark, data_root):
+    from repostlens.plans import text_topics
+
+    data_dir = f"{data_root}/sf0.01"
+    streamed = sorted((r["topic"], r["value"]) for r in streams.stream_topics(spark, data_dir).collect())
+    batch = sorted((f"output_topic_{r['topic']}", r["term"])
+                   for r in text_topics.trending_topics(spark, data_dir).collect())
+    assert streamed == batch
