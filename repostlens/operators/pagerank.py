@@ -52,9 +52,9 @@ class _Store:
         self.tables = ScratchTables(spark, "pagerank") if checkpoint_root(spark) else None
         self.cached: list[DataFrame] = []
 
-    def keyed(self, df: DataFrame, name: str, column: str) -> DataFrame:
+    def keyed(self, df: DataFrame, name: str, column: str, partitioned: bool = False) -> DataFrame:
         if self.tables is not None:
-            return self.tables.bucketed(df, name, column, self.buckets)
+            return self.tables.bucketed(df, name, column, self.buckets, partitioned)
         return self._cache(df.repartition(self.buckets, column))
 
     def final(self, df: DataFrame, name: str) -> DataFrame:
@@ -142,7 +142,7 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
                 ranks = store.final(ranks.select("id", "rank"), "ranks")
             elif round_no % checkpoint_every == 0 or n_hot:
                 # Also store each round when the hot branch reads the ranks a second time.
-                ranks = store.keyed(ranks, f"ranks_{round_no}", "id")
+                ranks = store.keyed(ranks, f"ranks_{round_no}", "id", partitioned=True)
         totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     finally:
         store.close()

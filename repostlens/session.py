@@ -86,10 +86,15 @@ class ScratchTables:
         self.tag = uuid.uuid4().hex[:12]
         self.tables: list[str] = []
 
-    def bucketed(self, df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+    def bucketed(self, df: DataFrame, name: str, column: str, buckets: int,
+                 partitioned: bool = False) -> DataFrame:
+        """Write ``df`` bucketed by ``column``; ``partitioned`` says it is already
+        hash-partitioned by ``column`` into ``buckets`` partitions."""
         table = f"{self.job}_{name}_{self.tag}".replace("-", "_")
-        # One task per bucket, so each bucket is one file instead of one per task.
-        (df.repartition(buckets, column).write.bucketBy(buckets, column).mode("error")
+        if not partitioned:
+            # One task per bucket, so each bucket is one file instead of one per task.
+            df = df.repartition(buckets, column)
+        (df.write.bucketBy(buckets, column).mode("error")
          .option("path", f"{self.root}/{name}").saveAsTable(table))
         self.tables.append(table)
         return self.spark.table(table)
