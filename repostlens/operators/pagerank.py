@@ -26,8 +26,9 @@ the hot reposters' ranks. That broadcast holds at most ``|pairs| /
 pairs_per_task`` rows, a bound known before the rounds start; beyond
 ``max_broadcast_rows`` the hot branch uses a shuffled join instead.
 
-Without a checkpoint folder the same plan runs on cached data, with lineage
-kept instead of cut.
+Without a checkpoint folder the rounds run on cached data with lineage kept
+instead of cut. Caching does not shorten the logical plan, and the hot branch
+reads each round's ranks twice, so that mode does not split hot reposters.
 """
 
 from __future__ import annotations
@@ -119,6 +120,8 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = _Store(spark, num_partitions)
+    if store.tables is None:
+        pairs_per_task = 1 << 62
     try:
         pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store)
         ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))

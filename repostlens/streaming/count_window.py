@@ -157,3 +157,26 @@ def published_records(spark: SparkSession, sink_dir: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], "batch_id bigint, topic string, key string, value string, term_rank int")
     return out.select(F.col("batch_id").cast("long"), "topic", "key", "value", "term_rank")
+
+
+def count_window(stream: DataFrame, n: int, state_dir: str,
+                 on_window: Callable[[DataFrame, int], None] | None = None,
+                 order_by: Sequence[str] = RECORD_ORDER):
+    """A ``DataStreamWriter`` keeping the ``n`` latest records of ``stream`` in ``state_dir``.
+
+    Set the checkpoint location and trigger on the returned writer and start it.
+    """
+    handler = CountWindow(stream.sparkSession, state_dir, n, on_window, order_by)
+    return stream.select(*WINDOW_COLUMNS).writeStream.foreachBatch(handler)
+
+
+def stream_topics(stream: DataFrame, state_dir: str, sink_dir: str, n: int = 200,
+                  fit: Callable[[DataFrame], DataFrame] | None = None, prefix: str = "output_topic_"):
+    """A ``DataStreamWriter`` that refits the topic model on each full window and publishes its terms.
+
+    ``fit`` maps a window of records to topic terms; the default is the
+    three-topic, six-term model of ``repostlens.plans.text_topics.window_topics``.
+    """
+    if fit is None:
+        from repostlens.plans.text_topics import window_topics as fit
+    return count_window(stream, n, state_dir, TopicPublisher(sink_dir, fit, prefix))

@@ -116,3 +116,13 @@ def test_degree_laws_on_data(spark, data_root):
     assert degs[0] == m and degs[1] == m
     shares = graph.repost_counts(edges).groupBy("src").agg(F.sum("share").alias("s"))
     assert shares.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def test_pagerank_without_checkpoint_folder_uses_caches(small, monkeypatch):
+    import repostlens.operators.pagerank as pagerank_module
+
+    monkeypatch.setattr(pagerank_module, "checkpoint_root", lambda spark: None)
+    monkeypatch.setattr("repostlens.session.checkpoint_root", lambda spark: None)
+    for pairs_per_task in (2_000_000, 1):
+        scores = {r["id"]: r["pagerank"] for r in pagerank(small, pairs_per_task=pairs_per_task).collect()}
+        assert scores == pytest.approx(SMALL_PAGERANK, abs=1e-6)

@@ -119,3 +119,15 @@ def test_last_stream_fit_equals_batch_fit(spark, data_root):
     batch = sorted((f"output_topic_{r['topic']}", r["term"])
                    for r in text_topics.trending_topics(spark, data_dir).collect())
     assert streamed == batch
+
+
+def test_writer_api_runs_with_checkpoint(spark, tmp_path):
+    from repostlens.streaming.count_window import count_window
+
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [[1, 2, 3], [4]])
+    stream = read_record_stream(spark, "post_text", fmt="parquet", path=landing, maxFilesPerTrigger=1)
+    query = (count_window(stream, 2, str(tmp_path / "state"))
+             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert window_ids(spark, str(tmp_path / "state"), 2) == [3, 4]
