@@ -74,3 +74,52 @@ def test_no_bot_left_in_clean_band_and_sources_score_lowest(spark, data_root):
     sources = graph.degrees(edges).where(F.col("in_degree") == 0).select("id")
     source_scores = [r["pagerank"] for r in scores.join(sources, "id").collect()]
     assert source_scores and all(abs(s - lowest) < 1e-12 for s in source_scores)
+
+
+def test_count_window_matches_brute_force_over_random_batches(spark, tmp_path):
+    import datetime as dt
+
+    from repostlens.sources.tables import TEXT_RECORD_SCHEMA
+    from repostlens.streaming.count_window import CountWindow, latest_window, window_log
+
+    rnd = random.Random(21)
+    base = dt.datetime(2026, 3, 1)
+    seen = []
+    handler = CountWindow(spark, str(tmp_path / "state"), 5)
+    offset = 0
+    for batch_id in range(6):
+        batch = []
+        for _ in range(rnd.randint(0, 4)):
+            # Timestamps jump around, so some records arrive late; ties on time are broken
+            # by partition and offset.
+            batch.append(("post_text", rnd.randint(0, 1), offset, base + dt.timedelta(minutes=rnd.randint(0, 8)),
+                          None, f"text {offset}"))
+            offset += 1
+        seen.extend(batch)
+        handler(spark.createDataFrame(batch, TEXT_RECORD_SCHEMA), batch_id)
+        want = sorted(seen, key=lambda r: (r[3], r[1], r[2]), reverse=True)[:5]
+        got = sorted((r["partition"], r["offset"]) for r in latest_window(spark, str(tmp_path / "state"), 5).collect())
+        assert got == sorted((r[1], r[2]) for r in want)
+    log = {r["batch_id"]: r["n_seen"] for r in window_log(spark, str(tmp_path / "state")).collect()}
+    assert log[5] == len(seen)
+
+
+def test_graph_reports_match_brute_force_on_random_multigraph(spark):
+    from collections import Counter
+
+    from repostlens.operators import graph
+
+    rnd = random.Random(3)
+    edges = [(rnd.randint(1, 12), rnd.randint(1, 12)) for _ in range(80)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    outs, ins = Counter(s for s, _ in edges), Counter(d for _, d in edges)
+    verts = set(outs) | set(ins)
+    want_hist = Counter(("in", ins.get(v, 0)) for v in verts) + Counter(("out", outs.get(v, 0)) for v in verts)
+    got_hist = {(r["direction"], r["degree"]): r["n_vertices"] for r in graph.degree_histogram(df).collect()}
+    assert got_hist == dict(want_hist)
+    pairs = Counter(edges)
+    want_mutual = {(a, b): (pairs[(a, b)], pairs[(b, a)]) for (a, b) in pairs if a < b and pairs[(b, a)]}
+    got_mutual = {(r["a"], r["b"]): (r["n_ab"], r["n_ba"]) for r in graph.mutual_reposts(df).collect()}
+    assert got_mutual == want_mutual
+    shares = {(r["src"], r["dst"]): (r["n_reposts"], r["share"]) for r in graph.repost_counts(df).collect()}
+    assert shares == {p: (n, n / outs[p[0]]) for p, n in pairs.items()}
