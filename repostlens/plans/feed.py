@@ -151,9 +151,10 @@ def influencer_topics(spark: SparkSession, data_dir: str, n: int = WINDOW) -> Da
 
     influencers = bot_free_influencers(spark, archive_graph_edges(spark, data_dir))
     window = influencer_window(live_posts(spark, data_dir), influencers, n)
-    docs = window.select(
-        F.monotonically_increasing_id().alias("doc"), text_terms(F.col("text")).alias("terms"))
-    return topics.trending_terms(docs, ["doc"], num_partitions=1)
+    # Rows equal in (id, received_at) are exact replays, so this key orders the
+    # documents deterministically for the model's mini-batches.
+    docs = window.select("id", "received_at", text_terms(F.col("text")).alias("terms"))
+    return topics.trending_terms(docs, ["id", "received_at"], num_partitions=1)
 
 
 LATE_AFTER_SECONDS = 60

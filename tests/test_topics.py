@@ -62,3 +62,13 @@ def test_feed_topics_use_feed_terms(spark, data_root):
 def test_no_terms_gives_no_topics(spark):
     docs = spark.createDataFrame([(1, []), (2, [])], "id long, terms array<string>")
     assert trending_terms(docs, ["id"]).count() == 0
+
+
+def test_topic_fits_repeat_exactly(spark, data_root):
+    from repostlens.plans import feed, text_topics
+
+    data_dir = f"{data_root}/odd"
+    for query in (text_topics.trending_topics, feed.influencer_topics):
+        first = sorted(tuple(r) for r in query(spark, data_dir).collect())
+        again = sorted(tuple(r) for r in query(spark, data_dir).collect())
+        assert first == again
