@@ -20,7 +20,7 @@ from repostlens.streaming.count_window import (
     CountWindow, TopicPublisher, latest_window, published_records, window_log,
 )
 from repostlens.streaming.feed import TEXT_TOPIC, feed_records, followed_rows
-from repostlens.streaming.runner import run_foreach_batch, run_to_files, table_stream
+from repostlens.streaming.runner import run_foreach_batch, run_stream, run_to_files, table_stream
 
 WINDOW = 200
 
@@ -52,9 +52,18 @@ def stream_followed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def influencer_feed_job(stream: DataFrame, ids: DataFrame, out_dir: str, topic: str = TEXT_TOPIC,
-                        with_author: bool = False) -> DataFrame:
-    """Forward the English posts of ``ids`` as text records; returns the records written."""
+                        with_author: bool = False, fmt: str = "parquet", **options) -> DataFrame | None:
+    """Forward the English posts of ``ids`` as text records.
+
+    By default the records go to files under ``out_dir/records`` and are returned
+    as a table. With ``fmt="kafka"`` they are published to ``topic`` (``options``
+    carry ``kafka.bootstrap.servers``) and nothing is returned; the checkpoint
+    stays under ``out_dir`` either way.
+    """
     records = feed_records(stream, ids, topic, with_author)
+    if fmt == "kafka":
+        run_stream(records.select("topic", "key", "value"), f"{out_dir}/checkpoint", "kafka", **options)
+        return None
     run_to_files(records, f"{out_dir}/records", f"{out_dir}/checkpoint")
     return stream.sparkSession.read.parquet(f"{out_dir}/records")
 

@@ -132,22 +132,33 @@ def latest_window(spark: SparkSession, state_dir: str, n: int) -> DataFrame:
 
 
 class TopicPublisher:
-    """``on_window`` callback: refit the topic model and write its terms as records.
-
-    Records of batch ``b`` go to ``sink_dir/batch_id=b`` in overwrite mode, so a
-    replayed batch replaces its own output instead of adding to it.
+    """``on_window`` callback: refit the topic model and publish its terms as records.
+
+    With the default file sink, records of batch ``b`` go to
+    ``sink_dir/batch_id=b/topic=<destination>``: one folder per destination
+    topic, written in overwrite mode so a replayed batch replaces its own output.
+    With ``fmt="kafka"`` each record goes to the Kafka topic named in its
+    ``topic`` column (``options`` carry ``kafka.bootstrap.servers``); Kafka
+    delivery is at least once.
     """
 
-    def __init__(self, sink_dir: str, fit: Callable[[DataFrame], DataFrame], prefix: str = "output_topic_"):
-        self.sink_dir = sink_dir.rstrip("/")
+    def __init__(self, sink_dir: str | None, fit: Callable[[DataFrame], DataFrame],
+                 prefix: str = "output_topic_", fmt: str = "parquet", **options):
+        self.sink_dir = sink_dir.rstrip("/") if sink_dir else None
         self.fit = fit
         self.prefix = prefix
+        self.fmt = fmt
+        self.options = options
 
     def __call__(self, window: DataFrame, batch_id: int) -> None:
-        from repostlens.sources.records import route_topic_terms
+        from repostlens.sources.records import route_topic_terms, write_records
 
         records = route_topic_terms(self.fit(window), self.prefix).select("topic", "key", "value", "term_rank")
-        records.coalesce(1).write.mode("overwrite").parquet(f"{self.sink_dir}/batch_id={batch_id}")
+        if self.fmt == "kafka":
+            write_records(records.select("topic", "key", "value"), "kafka", **self.options)
+            return
+        (records.coalesce(1).write.mode("overwrite").partitionBy("topic").format(self.fmt)
+         .save(f"{self.sink_dir}/batch_id={batch_id}"))
 
 
 def published_records(spark: SparkSession, sink_dir: str) -> DataFrame:

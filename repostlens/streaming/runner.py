@@ -46,6 +46,19 @@ def run_to_files(df: DataFrame, sink_path: str, checkpoint_path: str, available_
     return query
 
 
+def run_stream(df: DataFrame, checkpoint_path: str, fmt: str = "parquet", path: str | None = None,
+               available_now: bool = True, trigger: dict | None = None, **options) -> StreamingQuery:
+    """Write a stream to any sink (files, or Kafka with ``fmt="kafka"``) with a checkpoint."""
+    writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint_path)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**(trigger or {}))
+    query = writer.start(path) if path else writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def run_foreach_batch(df: DataFrame, handler, checkpoint_path: str, available_now: bool = True,
                       **trigger) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on each micro-batch, with a checkpoint."""
