@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped to every executor after a size check.
@@ -22,3 +22,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction (a top-k or rank band)."""
     return F.broadcast(df)
+
+
+def salted_semi_join(rows: DataFrame, key: Column | str, ids: DataFrame, id_col: str = "id",
+                     salts: int = 32) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``ids``, with hot keys spread over ``salts`` tasks.
+
+    Each row gets a random salt and each id is repeated once per salt, so a key
+    holding a large share of ``rows`` is split over ``salts`` join partitions
+    instead of one. Which salt a row draws does not change the result. This is
+    for joins adaptive execution cannot rebalance, such as streaming ones.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    salted_rows = rows.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    salted_ids = ids.select(
+        F.col(id_col).alias("_key"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_key_salt"))
+    joined = salted_rows.join(salted_ids, (key == F.col("_key")) & (F.col("_salt") == F.col("_key_salt")),
+                              "left_semi")
+    return joined.drop("_salt")

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repostlens.operators.joins import broadcast_if_small
+from repostlens.operators.joins import DEFAULT_BROADCAST_ROWS, salted_semi_join
 
 ENGLISH = ("en",)
 
@@ -60,13 +60,19 @@ def language_filter(posts: DataFrame, langs: Iterable[str] = ENGLISH, column: st
     return posts.where(F.col(column).isin(list(langs)))
 
 
-def followed_posts(posts: DataFrame, ids: DataFrame, author: str = "user.id") -> DataFrame:
+def followed_posts(posts: DataFrame, ids: DataFrame, author: str = "user.id",
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = 32) -> DataFrame:
     """Rows written by one of the accounts in ``ids`` (column ``id``).
 
-    The follow list is broadcast only after a size check; a large list falls back
-    to a shuffled semi-join. Works on streaming ``posts`` too (stream-static join).
+    The follow list is broadcast after a size check. A larger list is joined by
+    shuffle; on a stream, where adaptive execution cannot split a hot author's
+    partition, that join is salted. Works on streaming ``posts`` (stream-static join).
     """
-    follow = broadcast_if_small(ids.select(F.col("id").alias("_followed")))
+    follow = ids.select(F.col("id").alias("_followed"))
+    if follow.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return posts.join(F.broadcast(follow), F.col(author) == F.col("_followed"), "left_semi")
+    if posts.isStreaming:
+        return salted_semi_join(posts, F.col(author), follow, "_followed", salts)
     return posts.join(follow, F.col(author) == F.col("_followed"), "left_semi")
 
 

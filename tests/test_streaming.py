@@ -131,3 +131,20 @@ def test_writer_api_runs_with_checkpoint(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert window_ids(spark, str(tmp_path / "state"), 2) == [3, 4]
+
+
+def test_salted_follow_join_on_stream_equals_batch(spark, data_root, tmp_path):
+    from repostlens.operators.posts import followed_posts
+
+    data_dir = f"{data_root}/odd"
+    live = spark.read.parquet(f"{data_dir}/live_posts.parquet")
+    ids = followed_ids(spark, data_dir)
+    stream = streams.live_post_stream(spark, data_dir)
+    kept = followed_posts(stream, ids, max_broadcast_rows=1, salts=4).select("id", "received_at")
+    out = str(tmp_path / "out")
+    from repostlens.streaming.runner import run_to_files
+
+    run_to_files(kept, out, str(tmp_path / "cp"))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in followed_posts(live, ids).select("id", "received_at").collect())
+    assert got == want
