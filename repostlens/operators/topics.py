@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.operators.vocabulary import VOCABULARY_SIZE, vocabulary

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostlens.operators import bots, graph, posts
+from repostlens.operators import bots, posts
 from repostlens.operators.merge import merge_edges, read_edge_table
 from repostlens.operators.pagerank import pagerank as pagerank_scores
 from repostlens.operators.pagerank import rank_band

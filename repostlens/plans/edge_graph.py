@@ -7,7 +7,7 @@ and builds the directed multigraph from reposter to author.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repostlens.operators import approx, bots, cliques as cl, graph
@@ -202,8 +202,6 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY out_degree DESC, id) AS rank,
 
 def top_by(df: DataFrame, column: str, n: int) -> DataFrame:
     """The n rows with the highest ``column`` (ties by id), numbered from 1 as ``rank``."""
-    from pyspark.sql import Window
-
     order = [F.col(column).desc(), F.col("id").asc()]
     top = df.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)
