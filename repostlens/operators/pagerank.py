@@ -24,7 +24,9 @@ with more than ``pairs_per_task`` distinct pairs are therefore "hot": their
 pairs are spread over all partitions and joined against a broadcast of just
 the hot reposters' ranks. That broadcast holds at most ``|pairs| /
 pairs_per_task`` rows, a bound known before the rounds start; beyond
-``max_broadcast_rows`` the hot branch uses a shuffled join instead.
+``max_broadcast_rows`` the hot branch uses a shuffled join instead. The hot
+branch reads each round's ranks a second time, so with hot reposters the ranks
+are written every round.
 
 Without a checkpoint folder the rounds run on cached data with lineage kept
 instead of cut. Caching does not shorten the logical plan, and the hot branch
