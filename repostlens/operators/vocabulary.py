@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repostlens.session import cut_lineage
+
 VOCABULARY_SIZE = 1 << 18
 
 
@@ -26,21 +28,43 @@ def term_counts(docs: DataFrame, keys: Sequence[str], terms: str = "terms") -> D
     )
 
 
+def count_threshold(stats: DataFrame, size: int, count_col: str = "term_count") -> int | None:
+    """The ``count_col`` value of the ``size``-th row in descending order, or None if fewer rows.
+
+    Works on the histogram of counts, which has at most about sqrt(2 * total)
+    rows however many terms there are; only the threshold reaches the driver.
+    """
+    hist = stats.groupBy(count_col).agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(
+        Window.orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return hist.select(count_col, running.alias("cum")).where(F.col("cum") >= size) \
+        .agg(F.max(count_col).alias("t")).first()["t"]
+
+
 def vocabulary(docs: DataFrame, keys: Sequence[str], terms: str = "terms",
                size: int = VOCABULARY_SIZE) -> DataFrame:
     """Terms by occurrence count: (term_index, term, term_count, doc_count).
 
     Ordered by term_count descending, then term; ``term_index`` numbers them from
-    0 and only the first ``size`` are kept. The cut is a top-k, so the numbering
-    window sees at most ``size`` rows.
+    0 and only the first ``size`` are kept. Terms below the count of the
+    ``size``-th term are dropped on every partition first, so the final top-k and
+    the numbering window see little more than ``size`` rows even for a very large
+    vocabulary. The term statistics are cached for the two passes and the
+    bounded result is materialised before the cache is released.
     """
     stats = term_counts(docs, keys, terms).groupBy("term").agg(
         F.sum("n").alias("term_count"),
         F.count(F.lit(1)).alias("doc_count"),
-    )
-    order = [F.col("term_count").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(size)
-    return top.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
-        "term", "term_count", "doc_count",
-    )
+    ).persist()
+    try:
+        threshold = count_threshold(stats, size)
+        kept = stats if threshold is None else stats.where(F.col("term_count") >= F.lit(threshold))
+        order = [F.col("term_count").desc(), F.col("term").asc()]
+        top = kept.orderBy(*order).limit(size)
+        numbered = top.select(
+            (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
+            "term", "term_count", "doc_count",
+        )
+        return cut_lineage(numbered)
+    finally:
+        stats.unpersist()

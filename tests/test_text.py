@@ -61,3 +61,13 @@ def test_vectorize_counts_terms_of_the_vocabulary(spark):
     docs = spark.createDataFrame([(1, ["alpha", "beta", "alpha", "zulu"])], "doc int, terms array<string>")
     vec = vectorize(docs, ["alpha", "beta"]).first()["features"]
     assert vec.size == 2 and list(vec.toArray()) == [2.0, 1.0]
+
+
+def test_vocabulary_cut_with_ties_at_the_threshold(spark):
+    docs = spark.createDataFrame(
+        [(1, ["kilo", "kilo", "kilo", "echo", "delta", "bravo"]), (2, ["echo", "delta", "bravo", "alpha"])],
+        "doc int, terms array<string>")
+    got = [(r["term_index"], r["term"]) for r in vocabulary(docs, ["doc"], size=3).orderBy("term_index").collect()]
+    assert got == [(0, "kilo"), (1, "bravo"), (2, "delta")]
+    assert vocabulary(docs, ["doc"], size=0).count() == 0
+    assert vocabulary(docs, ["doc"], size=50).count() == 5
