@@ -12,7 +12,7 @@ PLAN_QUERIES = [
     (edge_graph, "cliques"), (edge_graph, "mutual_cliques"), (edge_graph, "bot_accounts"),
     (edge_graph, "top_reposters"), (archive, "build_edges"), (archive, "hydrate_posts"),
     (archive, "duplicate_posts"), (archive, "clean_influencers"), (feed, "latest_posts"),
-    (feed, "followed_feed_volume"), (text_topics, "vocabulary"), (text_topics, "window_vocabulary"),
+    (feed, "followed_feed_volume"), (text_topics, "term_counts"), (text_topics, "tokenize"),
 ]
 
 
@@ -44,5 +44,5 @@ def test_language_filter_is_pushed_down(spark, data_root):
 
 
 def test_topic_subscription_is_pushed_down(spark, data_root):
-    plan = plan_text(text_topics.vocabulary(spark, f"{data_root}/sf0.01"))
+    plan = plan_text(text_topics.term_counts(spark, f"{data_root}/sf0.01"))
     assert "EqualTo(topic,post_text)" in plan
