@@ -126,3 +126,14 @@ def test_pagerank_without_checkpoint_folder_uses_caches(small, monkeypatch):
     for pairs_per_task in (2_000_000, 1):
         scores = {r["id"]: r["pagerank"] for r in pagerank(small, pairs_per_task=pairs_per_task).collect()}
         assert scores == pytest.approx(SMALL_PAGERANK, abs=1e-6)
+
+
+def test_hot_reposter_split_matches_sql_on_data(spark, data_root):
+    from compare import assert_same
+    from repostlens.plans.edge_graph import PAGERANK_SQL, graph_edges
+
+    data_dir = f"{data_root}/odd"
+    edges = graph_edges(spark, data_dir)
+    hot = edges.groupBy("src").agg(F.count_distinct("dst").alias("n")).where("n > 40").count()
+    assert hot > 0
+    assert_same(pagerank(edges, pairs_per_task=40, num_partitions=6), data_dir, PAGERANK_SQL)
