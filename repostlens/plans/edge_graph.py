@@ -408,3 +408,35 @@ INFLUENCER_REACH_SQL = f"""WITH {EDGES_CTE},
 SELECT b.rank, b.id, b.pagerank, count(e.src)::BIGINT AS n_reposts,
        count(DISTINCT CASE WHEN e.src <> e.dst THEN e.src END)::BIGINT AS n_reposters
 FROM band b LEFT JOIN e ON e.dst = b.id GROUP BY b.rank, b.id, b.pagerank"""
+
+
+def hot_reposters(spark: SparkSession, data_dir: str, n: int = TOP_N,
+                  pairs_per_task: int = 2_000_000) -> DataFrame:
+    """Reposters with the most distinct authors, and how PageRank splits them.
+
+    Columns: rank, id, n_authors (distinct accounts reposted, self included),
+    n_reposts (out-degree), is_hot (more than ``pairs_per_task`` distinct
+    authors, so PageRank spreads its pairs over all partitions). An account
+    reposting a large, varied set of authors is both a bot signal and the skew
+    the ranking job must absorb.
+    """
+    per_src = (
+        graph_edges(spark, data_dir)
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_reposts"))
+        .groupBy(F.col("src").alias("id"))
+        .agg(F.count(F.lit(1)).alias("n_authors"), F.sum("n_reposts").alias("n_reposts"))
+        .select("id", "n_authors", "n_reposts",
+                (F.col("n_authors") > F.lit(pairs_per_task)).alias("is_hot"))
+    )
+    order = [F.col("n_authors").desc(), F.col("id").asc()]
+    top = per_src.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "id", "n_authors", "n_reposts", "is_hot")
+
+
+HOT_REPOSTERS_SQL = f"""WITH {EDGES_CTE}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(DISTINCT dst) DESC, src) AS rank, src AS id,
+         count(DISTINCT dst)::BIGINT AS n_authors, count(*)::BIGINT AS n_reposts,
+         count(DISTINCT dst) > 2000000 AS is_hot
+  FROM e GROUP BY src) WHERE rank <= {TOP_N}"""

@@ -15,6 +15,7 @@ QUERIES = [
     (edge_graph, "influencers"), (edge_graph, "clean_influencer_band"), (edge_graph, "influencer_bot_report"),
     (edge_graph, "cliques"), (edge_graph, "mutual_cliques"), (edge_graph, "triangle_counts"),
     (edge_graph, "clique_bots"), (edge_graph, "bot_accounts"), (edge_graph, "influencer_reach"),
+    (edge_graph, "hot_reposters"),
     (archive, "post_id_scan"), (archive, "post_id_rejects"), (archive, "followed_id_scan"),
     (archive, "flatten_posts"), (archive, "hydrate_posts"), (archive, "unresolved_post_ids"),
     (archive, "duplicate_posts"), (archive, "repost_edges"), (archive, "edge_csv_lines"),
