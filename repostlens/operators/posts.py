@@ -34,13 +34,18 @@ def flatten_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+def reposts(raw: DataFrame) -> DataFrame:
+    """Raw posts that are reposts: the reposted post and its author are known."""
+    return raw.where(F.col("reposted_status.user.id").isNotNull())
+
+
 def repost_edges(raw: DataFrame) -> DataFrame:
     """One edge per distinct repost: (post_id, src = reposter, dst = original author).
 
     The repost filter runs before the distinct so it can be pushed into the scan.
     """
     return (
-        raw.where(F.col("reposted_status.user.id").isNotNull())
+        reposts(raw)
         .select(
             F.col("id").alias("post_id"),
             F.col("user.id").alias("src"),

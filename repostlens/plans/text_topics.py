@@ -120,9 +120,15 @@ def window_topics(window: DataFrame, k: int = topics.N_TOPICS,
                                  num_partitions=1, **fit_params)
 
 
+def latest_topics(records: DataFrame, n: int = WINDOW, k: int = topics.N_TOPICS,
+                  n_terms: int = topics.TERMS_PER_TOPIC, **fit_params) -> DataFrame:
+    """Topic terms of the ``n`` latest records of a record table: topic, term_rank, term, weight."""
+    return window_topics(record_window(records, n), k, n_terms, **fit_params)
+
+
 def trending_topics(spark: SparkSession, data_dir: str, n: int = WINDOW) -> DataFrame:
     """Three topics of the latest 200 text records, six heaviest terms each."""
-    return window_topics(record_window(topic_records(spark, data_dir), n))
+    return latest_topics(topic_records(spark, data_dir), n)
 
 
 def topic_routing(spark: SparkSession, data_dir: str, prefix: str = "output_topic_") -> DataFrame:

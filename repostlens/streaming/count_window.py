@@ -41,6 +41,12 @@ SNAPSHOT_SCHEMA = T.StructType([
 LOG_SCHEMA = "batch_id bigint, n_seen bigint, n_window bigint, ready boolean"
 
 
+def advance_window(window: DataFrame, batch: DataFrame, n: int,
+                   order_by: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """The ``n`` latest rows of the previous window and a new batch (union all, then top-k)."""
+    return latest(window.unionByName(batch), n, order_by)
+
+
 class CountWindow:
     """``foreachBatch`` handler keeping the ``n`` latest records in snapshot slots.
 
@@ -97,7 +103,7 @@ class CountWindow:
             n_new = batch.count()
             prev_slot, n_seen_before, prev_rows = self.previous(batch_id)
             n_seen = n_seen_before + n_new
-            window = latest(prev_rows.unionByName(batch), self.n, self.order_by)
+            window = advance_window(prev_rows, batch, self.n, self.order_by)
             header = self.spark.createDataFrame(
                 [(True, batch_id, n_seen, None, None, None, None)], SNAPSHOT_SCHEMA)
             snapshot = header.unionByName(window.select(

@@ -148,3 +148,11 @@ def test_salted_follow_join_on_stream_equals_batch(spark, data_root, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in followed_posts(live, ids).select("id", "received_at").collect())
     assert got == want
+
+
+def test_advance_window_keeps_latest_and_repeats(spark):
+    from repostlens.streaming.count_window import advance_window
+
+    window = records(spark, [1, 5]).select("partition", "offset", "timestamp", "value")
+    batch = records(spark, [3, 9, 2]).select("partition", "offset", "timestamp", "value")
+    assert sorted(r["offset"] for r in advance_window(window, batch, 3).collect()) == [3, 5, 9]
