@@ -35,7 +35,7 @@ reads each round's ranks twice, so that mode does not split hot reposters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from repostlens.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -97,11 +97,14 @@ def _prepare(edges: DataFrame, pairs_per_task: int, store: _Store):
     try:
         ends = counted.select(F.inline(F.array(
             F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
+        # The hot count is observed while the vertex table is written, not in another job.
+        hot_count = Observation("hot_reposters")
         verts = store.keyed(
             ends.join(per_src.select(F.col("src").alias("id"), "hot"), "id", "left")
-            .select("id", F.coalesce("hot", F.lit(False)).alias("hot")),
+            .select("id", F.coalesce("hot", F.lit(False)).alias("hot"))
+            .observe(hot_count, F.count(F.when(F.col("hot"), 1)).alias("n_hot")),
             "verts", "id")
-        n_hot = verts.where("hot").count()
+        n_hot = hot_count.get["n_hot"]
         weighted = counted.join(per_src, "src").select(
             "src", "dst", (F.col("n") / F.col("out_degree")).alias("share"), "hot")
         pairs = store.keyed(weighted.where(~F.col("hot")).select("src", "dst", "share"), "pairs", "src")
@@ -144,11 +147,15 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
                 .alias("rank"),
             )
             if round_no == max_iter:
-                ranks = store.final(ranks.select("id", "rank"), "ranks")
+                totals = Observation("rank_totals")
+                ranks = store.final(
+                    ranks.select("id", "rank").observe(
+                        totals, F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")),
+                    "ranks")
             elif round_no % checkpoint_every == 0 or n_hot:
                 # Also store each round when the hot branch reads the ranks a second time.
                 ranks = store.keyed(ranks, f"ranks_{round_no}", "id", partitioned=True)
-        totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
+        totals = totals.get
     finally:
         store.close()
     if not totals["n"]:

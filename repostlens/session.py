@@ -54,19 +54,21 @@ def work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage.
 
-    With a checkpoint folder the rows are written there (reliable checkpoint), so a
+    With a checkpoint folder the rows are written there as a Parquet table, so a
     lost executor costs no recomputation of earlier steps. Without one the rows
     are cached to memory and disk and the lineage is kept, so lost blocks can
     still be recomputed.
     """
-    cached = df.persist()
-    if checkpoint_root(df.sparkSession) is None:
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        cached = df.persist()
         cached.count()
         return cached
-    # The checkpoint job reads the cached rows instead of recomputing them.
-    checkpointed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return checkpointed
+    # One job writes the rows as a table in the checkpoint folder; reading it back
+    # starts a fresh lineage.
+    path = work_path(spark, "lineage")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 class ScratchTables:

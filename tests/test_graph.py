@@ -137,3 +137,13 @@ def test_hot_reposter_split_matches_sql_on_data(spark, data_root):
     hot = edges.groupBy("src").agg(F.count_distinct("dst").alias("n")).where("n > 40").count()
     assert hot > 0
     assert_same(pagerank(edges, pairs_per_task=40, num_partitions=6), data_dir, PAGERANK_SQL)
+
+
+def test_no_valid_edges_gives_empty_results(spark):
+    lines = spark.createDataFrame([(1, "junk"), (2, "")], "line_no long, line string")
+    from repostlens.sources.edge_files import parse_edge_lines
+
+    edges = parse_edge_lines(lines).select("src", "dst")
+    assert pagerank(edges).count() == 0
+    assert rank_band(pagerank(edges)).count() == 0
+    assert graph.vertex_count(edges).first()["n_vertices"] == 0
