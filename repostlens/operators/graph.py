@@ -11,7 +11,7 @@ one row per map task before the shuffle instead of landing on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -111,13 +111,16 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
     return stacked.groupBy("direction", "degree").agg(F.count(F.lit(1)).alias("n_vertices"))
 
 
-def graph_summary(lines: DataFrame, parsed: DataFrame) -> dict:
+def graph_summary(lines: DataFrame, parse) -> dict:
     """Counts describing the graph of an edge line table, computed on the cluster.
 
-    ``lines`` is the raw line table and ``parsed`` its valid edges (src, dst).
-    Returns a dict of single numbers; only these scalars reach the driver.
+    ``lines`` is the raw line table and ``parse`` turns a line table into its
+    valid edges (src, dst). The raw line count is observed while the lines are
+    parsed, so two jobs compute everything. Returns a dict of single numbers;
+    only these scalars reach the driver.
     """
-    n_lines = lines.count()
+    line_count = Observation("edge_lines")
+    parsed = parse(lines.observe(line_count, F.count(F.lit(1)).alias("n_lines")))
     pair_stats = (
         parsed.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
         .agg(
@@ -127,7 +130,8 @@ def graph_summary(lines: DataFrame, parsed: DataFrame) -> dict:
         )
         .first()
     )
-    vstats = degrees(parsed).agg(
+    n_lines = line_count.get["n_lines"]
+    vstats = degrees(parse(lines)).agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.count(F.when(F.col("in_degree") == 0, 1)).alias("n_no_in"),
         F.count(F.when(F.col("out_degree") == 0, 1)).alias("n_no_out"),

@@ -139,7 +139,7 @@ FROM e GROUP BY src, dst"""
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: n_lines, n_edges, n_distinct_edges, n_self_loops, n_vertices, n_no_in, n_no_out."""
     lines = edge_line_table(spark, data_dir)
-    stats = graph.graph_summary(lines, parse_edge_lines(lines))
+    stats = graph.graph_summary(lines, lambda table: parse_edge_lines(table).select("src", "dst"))
     columns = ["n_lines", "n_edges", "n_distinct_edges", "n_self_loops", "n_vertices", "n_no_in", "n_no_out"]
     schema = ", ".join(f"{c} bigint" for c in columns)
     return spark.createDataFrame([tuple(int(stats[c] or 0) for c in columns)], schema)
