@@ -71,3 +71,23 @@ def degree_report(accounts: DataFrame, edges: DataFrame,
         ratio_column().alias("ratio"),
         F.coalesce(is_ratio_bot(threshold), F.lit(False)).alias("is_bot"),
     )
+
+
+def band_report(edges: DataFrame, threshold: float = RATIO_THRESHOLD, top: int = 1000,
+                keep: int = 700) -> DataFrame:
+    """The PageRank influencer band of ``edges`` with degrees, ratio and bot flag.
+
+    Columns: rank, id, pagerank, in_degree, out_degree, ratio, is_bot. The edges
+    feed both PageRank and the degree table, so they are cached for the two
+    passes; the band (at most ``keep`` rows) is materialised before the cache is
+    released.
+    """
+    from repostlens.operators.pagerank import pagerank, rank_band
+    from repostlens.session import cut_lineage
+
+    cached = edges.select("src", "dst").persist()
+    try:
+        report = degree_report(rank_band(pagerank(cached), top, keep), cached, threshold)
+        return cut_lineage(report)
+    finally:
+        cached.unpersist()

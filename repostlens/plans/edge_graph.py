@@ -236,9 +236,7 @@ INFLUENCERS_SQL = (
 
 
 def _band_and_degrees(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
-    edges = graph_edges(spark, data_dir)
-    band = rank_band(pagerank_scores(edges))
-    return bots.degree_report(band, edges, threshold)
+    return bots.band_report(graph_edges(spark, data_dir), threshold)
 
 
 def clean_influencer_band(spark: SparkSession, data_dir: str,

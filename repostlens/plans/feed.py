@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from repostlens.functions.text import terms as text_terms
 from repostlens.operators import bots, topics
 from repostlens.operators.joins import bounded_broadcast
-from repostlens.operators.pagerank import pagerank as pagerank_scores
-from repostlens.operators.pagerank import rank_band
 from repostlens.operators.posts import ENGLISH, followed_posts as by_authors
 from repostlens.operators.posts import language_filter as by_language, latest
 from repostlens.plans.sql_parts import id_value
@@ -129,8 +127,7 @@ def feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_free_influencers(spark: SparkSession, edges: DataFrame,
                          threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
     """The influencer band of ``edges`` minus ratio bots: rank, id, pagerank (at most 700 rows)."""
-    band = rank_band(pagerank_scores(edges))
-    report = bots.degree_report(band, edges, threshold)
+    report = bots.band_report(edges, threshold)
     return report.where(~F.col("is_bot")).select("rank", "id", "pagerank")
 
 

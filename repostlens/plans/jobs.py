@@ -58,7 +58,7 @@ def clean_influencer_band_job(spark: SparkSession, edge_lines: DataFrame, out_pa
     The bots found among the band are written to ``bots_path`` when given.
     """
     edges = parse_edge_lines(edge_lines).select("src", "dst")
-    report = bots.degree_report(rank_band(pagerank(edges)), edges, threshold).persist()
+    report = bots.band_report(edges, threshold)
     if bots_path:
         write_ids(report.where("is_bot"), bots_path, mode)
     clean = report.where(~F.col("is_bot")).select("rank", "id", "pagerank")
