@@ -156,3 +156,20 @@ def test_advance_window_keeps_latest_and_repeats(spark):
     window = records(spark, [1, 5]).select("partition", "offset", "timestamp", "value")
     batch = records(spark, [3, 9, 2]).select("partition", "offset", "timestamp", "value")
     assert sorted(r["offset"] for r in advance_window(window, batch, 3).collect()) == [3, 5, 9]
+
+
+def test_count_window_accepts_timestamp_without_time_zone(spark, tmp_path):
+    ntz = records(spark, [1, 2, 3]).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    handler = CountWindow(spark, str(tmp_path / "state"), 2)
+    handler(ntz.select("partition", "offset", "timestamp", "value"), 0)
+    assert window_ids(spark, str(tmp_path / "state"), 2) == [2, 3]
+
+
+def test_latest_posts_accept_timestamp_without_time_zone(spark, data_root):
+    from repostlens.operators.posts import latest
+
+    posts = spark.read.parquet(f"{data_root}/odd/live_posts.parquet")
+    ntz = posts.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    a = [r["id"] for r in latest(posts, 20, ("created_at", "id")).collect()]
+    b = [r["id"] for r in latest(ntz, 20, ("created_at", "id")).collect()]
+    assert a == b
