@@ -117,10 +117,33 @@ def _prepare(edges: DataFrame, pairs_per_task: int, store: _Store):
     return pairs, hot_pairs, verts, n_hot
 
 
+def _round(pairs: DataFrame, hot_pairs: DataFrame | None, verts: DataFrame, ranks: DataFrame,
+           n_hot: int, reset_prob: float, max_broadcast_rows: int) -> DataFrame:
+    """One round: ranks (id, hot, rank) to the next round's ranks."""
+    current = ranks.select(F.col("id").alias("src"), "rank", "hot")
+    # Ranks and pairs are bucketed alike: a hash join per bucket, with no
+    # shuffle and no sort of the pairs.
+    contrib = pairs.join(current.select("src", "rank").hint("shuffle_hash"), "src").select(
+        "dst", (F.col("rank") * F.col("share")).alias("c"))
+    if n_hot:
+        hot_ranks = current.where("hot").select("src", "rank")
+        if n_hot <= max_broadcast_rows:
+            hot_ranks = F.broadcast(hot_ranks)
+        contrib = contrib.unionByName(hot_pairs.join(hot_ranks, "src").select(
+            "dst", (F.col("rank") * F.col("share")).alias("c")))
+    incoming = contrib.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("incoming"))
+    return verts.join(incoming.hint("shuffle_hash"), "id", "left").select(
+        "id", "hot",
+        (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
+    )
+
+
 def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter: int = ROUNDS,
              pairs_per_task: int = PAIRS_PER_TASK, num_partitions: int | None = None,
              checkpoint_every: int = 5, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """PageRank of every vertex of the edges ``(src, dst)``: (id, pagerank)."""
+    if max_iter < 1:
+        raise ValueError("max_iter must be at least 1")
     spark = edges.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,21 +154,7 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
         pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store)
         ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))
         for round_no in range(1, max_iter + 1):
-            current = ranks.select(F.col("id").alias("src"), "rank", "hot")
-            contrib = pairs.join(current.select("src", "rank").hint("shuffle_hash"), "src").select(
-                "dst", (F.col("rank") * F.col("share")).alias("c"))
-            if n_hot:
-                hot_ranks = current.where("hot").select("src", "rank")
-                if n_hot <= max_broadcast_rows:
-                    hot_ranks = F.broadcast(hot_ranks)
-                contrib = contrib.unionByName(hot_pairs.join(hot_ranks, "src").select(
-                    "dst", (F.col("rank") * F.col("share")).alias("c")))
-            incoming = contrib.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("incoming"))
-            ranks = verts.join(incoming.hint("shuffle_hash"), "id", "left").select(
-                "id", "hot",
-                (F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.coalesce("incoming", F.lit(0.0)))
-                .alias("rank"),
-            )
+            ranks = _round(pairs, hot_pairs, verts, ranks, n_hot, reset_prob, max_broadcast_rows)
             if round_no == max_iter:
                 totals = Observation("rank_totals")
                 ranks = store.final(

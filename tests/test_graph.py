@@ -147,3 +147,24 @@ def test_no_valid_edges_gives_empty_results(spark):
     assert pagerank(edges).count() == 0
     assert rank_band(pagerank(edges)).count() == 0
     assert graph.vertex_count(edges).first()["n_vertices"] == 0
+
+
+def test_a_round_shuffles_only_partial_sums(spark, small):
+    import contextlib
+    import io
+
+    import repostlens.operators.pagerank as pagerank_module
+
+    store = pagerank_module._Store(spark, 4)
+    try:
+        pairs, hot_pairs, verts, n_hot = pagerank_module._prepare(small, pagerank_module.PAIRS_PER_TASK, store)
+        ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))
+        nxt = pagerank_module._round(pairs, hot_pairs, verts, ranks, n_hot, 0.1, 1000)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            nxt.explain()
+        plan = buf.getvalue()
+    finally:
+        store.close()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in plan
+    assert "SortMergeJoin" not in plan and "Bucketed: true" in plan
