@@ -21,13 +21,18 @@ from repostlens.sources.tables import read_table
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="repostlens")
-    parser.add_argument("job", choices=["influencers", "clean-band", "build-edges", "feed", "topics"])
-    parser.add_argument("--data", required=True)
-    parser.add_argument("--out", required=True)
-    parser.add_argument("--threshold", type=float, default=1000.0)
-    parser.add_argument("--mode", default="error")
-    parser.add_argument("--window", type=int, default=200)
+    parser = argparse.ArgumentParser(
+        prog="repostlens", description="Run one repostlens job over a folder of Parquet tables.")
+    parser.add_argument("job", choices=["influencers", "clean-band", "build-edges", "feed", "topics"],
+                        help="the job to run")
+    parser.add_argument("--data", required=True, help="folder holding the input tables")
+    parser.add_argument("--out", required=True, help="folder for the job's outputs")
+    parser.add_argument("--threshold", type=float, default=1000.0,
+                        help="out/in repost ratio above which an account is a bot (default 1000)")
+    parser.add_argument("--mode", default="error",
+                        help="write mode of the result: error (default), overwrite or append")
+    parser.add_argument("--window", type=int, default=200,
+                        help="records in the topic model's sliding window (default 200)")
     args = parser.parse_args(argv)
     spark = build_session()
     out = args.out.rstrip("/")
