@@ -43,3 +43,19 @@ def test_records_and_routing(spark):
                                   "topic int, term_rank int, term string, weight double")
     routed = [tuple(r) for r in route_topic_terms(terms).collect()]
     assert routed == [("output_topic_0", None, "alpha", 0), ("output_topic_2", None, "beta", 1)]
+
+
+def test_cut_lineage_round_trip(spark):
+    from repostlens.session import cut_lineage
+
+    df = spark.createDataFrame([(1, ["a", "b"], None), (9007199254740993, [], "x")],
+                               "id long, terms array<string>, note string")
+    assert sorted(map(tuple, cut_lineage(df).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_live_posts_from_json_keep_received_at(spark):
+    # Made-up live post for the test.
+    payload = json.dumps({**POSTS[0], "received_at": "2024-01-01T00:00:05Z"})
+    posts = posts_from_json(spark.createDataFrame([(payload,)], "value string"), live=True)
+    row = posts.first()
+    assert row["id"] == 101 and row["received_at"] is not None
