@@ -13,6 +13,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,28 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns
-from repostlens.llm.chunk_cache import ChunkCache
+from repostlens.llm.chunk_cache import ChunkCache, to_byte_characters
 from repostlens.sources.tables import read_table
 
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
 _END = "\uffff"
-MAX_PAIRS = 2_000_000
+# Remembered token pairs and words. Beyond it the memory starts afresh.
+MAX_PAIRS, MAX_WORDS = 400_000, 250_000
 # Control characters that str.split takes for white space and the tokenizer does not.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 class WordEncoder:
     """Tokenizer for a word-level BPE vocabulary with an end-of-word suffix (a ``tokenizers`` JSON file).
 
@@ -69,7 +60,6 @@ class WordEncoder:
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special)) or '(?!)'})")
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
-        self.bytes = byte_characters()
         self.encoded: dict[str, list[int]] = {}
 
     @staticmethod
@@ -127,14 +117,21 @@ class WordEncoder:
             for word in self.words.findall(text):
                 found = self.encoded.get(word)
                 if found is None:
-                    if len(self.encoded) > MAX_PAIRS // 8:
+                    if len(self.encoded) > MAX_WORDS:
                         self.encoded.clear()
-                    found = self.encode_word("".join([self.bytes[b] for b in word.encode()]))
+                    found = self.encode_word(to_byte_characters(word))
                     self.encoded[word] = found
                 ids += found
         return ids
 
 
+@lru_cache(maxsize=1)
+def _worker_cache(tokenizer_json: str) -> ChunkCache:
+    """One encoder per Python worker, so later tasks find the words that earlier ones met."""
+    encoder = WordEncoder(tokenizer_json)
+    return ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)))
+
+
 def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``ids``, the token ids of the whole text in ``text``, without special tokens around it.
 
@@ -143,8 +140,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | Non
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def start():
-        encoder = WordEncoder(shared.value)
-        cache = ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)))
+        cache = _worker_cache(shared.value)
 
         def split(text: str) -> list[str]:
             return [c for c in _SPACE.split(text) if c] if _NOT_SPACE.search(text) else text.split()

@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 
 # Remembered chunks. Beyond it the memory starts afresh, which costs time but changes no result.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 250_000
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(spare)) for b in range(256)}
+
+
+_CHARACTERS = _byte_characters()
+
+
+def to_byte_characters(text: str) -> str:
+    """The UTF-8 bytes of a text in the characters of a byte-level vocabulary."""
+    return text.encode().decode("latin-1").translate(_CHARACTERS)
 
 
 class ChunkCache:
@@ -26,5 +46,5 @@ class ChunkCache:
             self.known.clear()
         known = self.known
         new = list({chunk for chunks in chunked for chunk in chunks if chunk not in known})
-        known.update(zip(new, (np.array(ids, dtype="<u4").tobytes() for ids in self.encode(new))))
+        known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
         return [np.frombuffer(b"".join([known[chunk] for chunk in chunks]), dtype="<u4") for chunks in chunked]

@@ -9,14 +9,17 @@ short documents compress well.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns, slices
-from repostlens.llm.chunk_cache import ChunkCache
+from repostlens.llm.chunk_cache import MAX_CHUNKS, ChunkCache, to_byte_characters
 from repostlens.session import work_path
 from repostlens.sources.tables import read_table
 
@@ -40,21 +43,42 @@ DICTIONARY_BYTES = 64 << 10
 OUTPUT_IDS = 2_000_000
 # A space next to other white space belongs to a longer token, so such texts are not cut at spaces.
 _WIDE_SPACE = re.compile(r" \s|\s ")
+# How byte-level tokenizers split texts into words.
+_WORDS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 
+@lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
-    """A function from texts to id arrays, equal to the tokenizer's own encoding plus ``end_id``.
+    """A function from texts to id arrays, equal to the byte-level tokenizer's own encoding plus ``end_id``.
 
-    A byte-level tokenizer never joins a chunk of text with the single space before
-    the next one, so texts are cut there and each distinct chunk is encoded once.
+    Such a tokenizer splits texts into words before it merges anything, so each
+    distinct word is given to its model once. The function is kept per Python worker:
+    later tasks find the words that earlier ones met.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    cache = ChunkCache(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    special = [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
+    words: dict[str, list[int]] = {}
+
+    def encode(chunk: str) -> list[int]:
+        if any(token in chunk for token in special):
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
+        ids: list[int] = []
+        for word in _WORDS.findall(chunk):
+            found = words.get(word)
+            if found is None:
+                if len(words) > MAX_CHUNKS:
+                    words.clear()
+                found = words[word] = [token.id for token in tokenizer.model.tokenize(to_byte_characters(word))]
+            ids += found
+        return ids
+
+    cache = ChunkCache(lambda chunks: list(map(encode, chunks)))
     end = np.array([] if end_id is None else [end_id], dtype="<u4")
 
     def chunks(text: str) -> list[str]:
