@@ -23,9 +23,10 @@ THRESHOLD = 0.95
 # Vectors the rotation is fitted on, drawn by a hash of their id. It does not affect the links.
 AXES_ROWS = 10_000
 TILE_ROWS = 8192
-# Coordinates added per step of a comparison.
-STEPS = (8, 24, 64)
-_ROWS = 1024
+# Coordinates compared first, and how many of their signs order the rows of a tile.
+LEADING, SIGNS = 16, 8
+# Rows compared with each other at a time.
+BLOCK = 512
 
 
 def principal_axes(vectors: np.ndarray) -> np.ndarray:
@@ -39,28 +40,36 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float):
-    """Yield (left rows, right rows, mask of pairs with cosine >= threshold) for blocks of unit vectors."""
-    a_all, b_all = left @ axes, right @ axes
-    slack = 1e-9
-    for at in range(0, len(left), _ROWS):
-        rows, columns = np.arange(at, min(at + _ROWS, len(left))), np.arange(len(right))
-        product, start = np.zeros((len(rows), len(columns))), 0
-        for end in (*[s for s in STEPS if s < axes.shape[1]], axes.shape[1]):
-            a, b = a_all[rows], b_all[columns]
-            product += a[:, start:end] @ b[:, start:end].T
-            bound = np.outer(np.linalg.norm(a[:, end:], axis=1), np.linalg.norm(b[:, end:], axis=1))
-            possible = product + bound >= threshold - slack
-            live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns = rows[live_rows], columns[live_columns]
-            product, possible, start = product[live_rows][:, live_columns], possible[live_rows][:, live_columns], end
-            if not len(rows):
-                break
-        else:
-            near = np.nonzero(possible & (product < threshold + slack))
-            # At the threshold itself the unrotated vectors decide.
-            possible[near] = (left[rows[near[0]]] * right[columns[near[1]]]).sum(axis=1) >= threshold
-            if possible.any():
-                yield rows, columns, possible
+    """Yield (left rows, right rows, mask of pairs with cosine >= threshold) for blocks of unit vectors.
+
+    Rows are ordered by the signs of their first coordinates, so most blocks hold
+    vectors of one region and most block pairs end after the leading coordinates.
+    Single precision finds the pairs; near the threshold, double precision decides.
+    """
+    width, slack = axes.shape[1], 1e-5
+
+    def prepare(unit: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        turned = unit @ axes
+        region = (turned[:, :SIGNS] > 0) @ (1 << np.arange(min(SIGNS, width)))
+        order = np.lexsort((turned[:, 0], region))
+        turned = turned[order]
+        # The norm of the coordinates left out is one more coordinate: the product then bounds the cosine.
+        return order, [np.column_stack([turned[:, :end], np.linalg.norm(turned[:, end:], axis=1)]).astype(np.float32)
+                       for end in (min(LEADING, width), width)]
+
+    (a_order, a_steps), (b_order, b_steps) = prepare(left), prepare(right)
+    for a in range(0, len(left), BLOCK):
+        for b in range(0, len(right), BLOCK):
+            for a_step, b_step in zip(a_steps, b_steps):
+                bound = a_step[a:a + BLOCK] @ b_step[b:b + BLOCK].T
+                if bound.max() < threshold - slack:
+                    break
+            else:
+                rows, columns = a_order[a:a + BLOCK], b_order[b:b + BLOCK]
+                linked = bound >= threshold
+                i, j = np.nonzero(np.abs(bound - threshold) <= slack)
+                linked[i, j] = (left[rows[i]] * right[columns[j]]).sum(axis=1) >= threshold
+                yield rows, columns, linked
 
 
 def _compare(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
