@@ -57,11 +57,15 @@ def degree_report(accounts: DataFrame, edges: DataFrame,
                   threshold: float = RATIO_THRESHOLD) -> DataFrame:
     """Add in_degree, out_degree, ratio and is_bot to a small account table keyed by id.
 
-    ``accounts`` must be bounded (a rank band); it is broadcast into a scan of the
-    degree table.
+    ``accounts`` must be bounded (a rank band); it is broadcast into the scan of the
+    edges, so only the reposts of these accounts are counted.
     """
-    degs = degrees(edges)
-    joined = degs.join(F.broadcast(accounts), "id", "right")
+    ids = F.broadcast(accounts.select("id"))
+    made = edges.join(ids, F.col("src") == F.col("id"), "left_semi").groupBy(F.col("src").alias("id")).agg(
+        F.count(F.lit(1)).alias("out_degree"))
+    received = edges.join(ids, F.col("dst") == F.col("id"), "left_semi").groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.lit(1)).alias("in_degree"))
+    joined = accounts.join(made, "id", "left").join(received, "id", "left")
     return joined.select(
         *[F.col(c) for c in accounts.columns],
         F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),

@@ -18,6 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostlens.session import cut_lineage
+
+# Tasks over which the wedges of one account are spread.
+WEDGE_SALTS = 8
+
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
     """Distinct adjacent pairs a < b of the simple undirected graph: (a, b)."""
@@ -33,8 +38,8 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("src") != F.col("dst"))
         .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .agg(F.count_distinct(F.col("src") < F.col("dst")).alias("n_directions"))
-        .where(F.col("n_directions") == 2)
+        .agg(F.min(F.col("src") < F.col("dst")).alias("all_up"), F.max(F.col("src") < F.col("dst")).alias("any_up"))
+        .where(F.col("any_up") & ~F.col("all_up"))
         .select("a", "b")
     )
 
@@ -43,7 +48,8 @@ def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     """Every triangle of an undirected simple graph given as pairs a < b: (v1, v2, v3), v1 < v2 < v3."""
     ends = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("id")), F.struct(F.col("b").alias("id")))))
-    deg = ends.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    # A table of its own: adaptive execution can then split the joins where a hub has most pairs.
+    deg = cut_lineage(ends.groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
     da = deg.withColumnRenamed("id", "a").withColumnRenamed("deg", "deg_a")
     db = deg.withColumnRenamed("id", "b").withColumnRenamed("deg", "deg_b")
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
@@ -55,9 +61,10 @@ def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("x"),
         )
     )
-    o1 = oriented.select("u", F.col("x").alias("x1"))
-    o2 = oriented.select("u", F.col("x").alias("x2"))
-    wedges = o1.join(o2, "u").where(F.col("x1") < F.col("x2"))
+    # An account with many out-neighbours makes far more wedges than it has rows, so it is salted.
+    o1 = oriented.select("u", F.col("x").alias("x1"), F.pmod(F.xxhash64("x"), F.lit(WEDGE_SALTS)).cast("int").alias("salt"))
+    o2 = oriented.select("u", F.col("x").alias("x2"), F.explode(F.sequence(F.lit(0), F.lit(WEDGE_SALTS - 1))).alias("salt"))
+    wedges = o1.join(o2, ["u", "salt"]).where(F.col("x1") < F.col("x2"))
     closed = wedges.join(
         pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")), ["x1", "x2"], "left_semi")
     ordered = closed.select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))

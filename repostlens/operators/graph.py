@@ -11,9 +11,11 @@ one row per map task before the shuffle instead of landing on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostlens.session import cut_lineage
+
 
 def _endpoints(edges: DataFrame) -> DataFrame:
     """Two rows per edge, one per endpoint: (id, is_in, is_out).
@@ -75,10 +77,11 @@ def repost_counts(edges: DataFrame) -> DataFrame:
 
     ``share`` is ``n_reposts`` over the out-degree of ``src``; it sums to 1 per
     reposter. The out-degree join is on ``src``, where a very active reposter is
-    a skewed key; adaptive execution splits that partition.
+    a skewed key; the degrees are a table of their own, so that adaptive execution
+    can split that partition.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_reposts"))
-    outs = out_degrees(edges).withColumnRenamed("id", "src")
+    outs = cut_lineage(out_degrees(edges).withColumnRenamed("id", "src"))
     return pairs.join(outs, "src").select(
         "src", "dst", "n_reposts",
         (F.col("n_reposts") / F.col("out_degree")).alias("share"),
@@ -115,12 +118,11 @@ def graph_summary(lines: DataFrame, parse) -> dict:
     """Counts describing the graph of an edge line table, computed on the cluster.
 
     ``lines`` is the raw line table and ``parse`` turns a line table into its
-    valid edges (src, dst). The raw line count is observed while the lines are
-    parsed, so two jobs compute everything. Returns a dict of single numbers;
+    valid edges (src, dst). Everything is 0 for an empty table; junk lines count as
+    lines only. Returns a dict of single numbers;
     only these scalars reach the driver.
     """
-    line_count = Observation("edge_lines")
-    parsed = parse(lines.observe(line_count, F.count(F.lit(1)).alias("n_lines")))
+    parsed = parse(lines)
     pair_stats = (
         parsed.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
         .agg(
@@ -130,8 +132,8 @@ def graph_summary(lines: DataFrame, parse) -> dict:
         )
         .first()
     )
-    n_lines = line_count.get["n_lines"]
-    vstats = degrees(parse(lines)).agg(
+    n_lines = lines.count()
+    vstats = degrees(parsed).agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.count(F.when(F.col("in_degree") == 0, 1)).alias("n_no_in"),
         F.count(F.when(F.col("out_degree") == 0, 1)).alias("n_no_out"),

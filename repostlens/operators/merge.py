@@ -10,17 +10,16 @@ existing ones, and the table is never rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from repostlens.session import read_if_present
 
 EDGE_TABLE_SCHEMA = "post_id bigint, src bigint, dst bigint"
 
 
 def read_edge_table(spark: SparkSession, path: str) -> DataFrame:
     """The edge table at ``path``; an empty table if nothing was written there yet."""
-    try:
-        return spark.read.schema(EDGE_TABLE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], EDGE_TABLE_SCHEMA)
+    table = read_if_present(spark, path, EDGE_TABLE_SCHEMA)
+    return spark.createDataFrame([], EDGE_TABLE_SCHEMA) if table is None else table
 
 
 def merge_edges(spark: SparkSession, path: str, edges: DataFrame) -> int:
@@ -36,16 +35,8 @@ def merge_edges(spark: SparkSession, path: str, edges: DataFrame) -> int:
         added = new.count()
         if added:
             new.write.mode("append").parquet(path)
-        elif not _exists(spark, path):
+        elif read_if_present(spark, path, EDGE_TABLE_SCHEMA) is None:
             spark.createDataFrame([], EDGE_TABLE_SCHEMA).write.mode("append").parquet(path)
         return added
     finally:
         new.unpersist()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(EDGE_TABLE_SCHEMA).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False

@@ -27,10 +27,6 @@ pairs_per_task`` rows, a bound known before the rounds start; beyond
 ``max_broadcast_rows`` the hot branch uses a shuffled join instead. The hot
 branch reads each round's ranks a second time, so with hot reposters the ranks
 are written every round.
-
-Without a checkpoint folder the rounds run on cached data with lineage kept
-instead of cut. Caching does not shorten the logical plan, and the hot branch
-reads each round's ranks twice, so that mode does not split hot reposters.
 """
 
 from __future__ import annotations
@@ -39,7 +35,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from repostlens.operators.joins import DEFAULT_BROADCAST_ROWS
-from repostlens.session import ScratchTables, checkpoint_root, cut_lineage
+from repostlens.session import ScratchTables
 
 RESET_PROBABILITY = 0.1
 ROUNDS = 10
@@ -47,40 +43,7 @@ PAIRS_PER_TASK = 2_000_000
 TIE_DECIMALS = 9
 
 
-class _Store:
-    """Where the rounds keep their inputs: bucketed tables, or caches without a checkpoint folder."""
-
-    def __init__(self, spark, buckets: int):
-        self.buckets = buckets
-        self.tables = ScratchTables(spark, "pagerank") if checkpoint_root(spark) else None
-        self.cached: list[DataFrame] = []
-
-    def keyed(self, df: DataFrame, name: str, column: str, partitioned: bool = False) -> DataFrame:
-        if self.tables is not None:
-            return self.tables.bucketed(df, name, column, self.buckets, partitioned)
-        return self._cache(df.repartition(self.buckets, column))
-
-    def final(self, df: DataFrame, name: str) -> DataFrame:
-        return self.tables.plain(df, name) if self.tables is not None else cut_lineage(df)
-
-    def spread(self, df: DataFrame, name: str) -> DataFrame:
-        spread = df.repartition(self.buckets, *df.columns[:2])
-        return self.tables.plain(spread, name) if self.tables is not None else self._cache(spread)
-
-    def _cache(self, df: DataFrame) -> DataFrame:
-        df = df.persist()
-        df.count()
-        self.cached.append(df)
-        return df
-
-    def close(self) -> None:
-        if self.tables is not None:
-            self.tables.close()
-        for df in self.cached:
-            df.unpersist()
-
-
-def _prepare(edges: DataFrame, pairs_per_task: int, store: _Store):
+def _prepare(edges: DataFrame, pairs_per_task: int, store: ScratchTables, buckets: int):
     """Stored inputs of the rounds: (pairs, hot_pairs, verts, n_hot).
 
     pairs     (src, dst, share) of ordinary reposters, keyed by src;
@@ -89,31 +52,32 @@ def _prepare(edges: DataFrame, pairs_per_task: int, store: _Store):
     n_hot     the number of hot reposters.
     All come from one aggregation of the edges into (src, dst, n).
     """
-    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).persist()
-    per_src = counted.groupBy("src").agg(
+    # Both are tables, not caches: a join of two plain scans is one that adaptive execution can
+    # split where a single reposter holds most pairs.
+    counted = store.plain(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "counted")
+    per_src = store.plain(counted.groupBy("src").agg(
         F.sum("n").alias("out_degree"),
         (F.count(F.lit(1)) > F.lit(pairs_per_task)).alias("hot"),
-    ).persist()
-    try:
-        ends = counted.select(F.inline(F.array(
-            F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
-        # The hot count is observed while the vertex table is written, not in another job.
-        hot_count = Observation("hot_reposters")
-        verts = store.keyed(
-            ends.join(per_src.select(F.col("src").alias("id"), "hot"), "id", "left")
-            .select("id", F.coalesce("hot", F.lit(False)).alias("hot"))
-            .observe(hot_count, F.count(F.when(F.col("hot"), 1)).alias("n_hot")),
-            "verts", "id")
-        n_hot = hot_count.get["n_hot"]
-        weighted = counted.join(per_src, "src").select(
-            "src", "dst", (F.col("n") / F.col("out_degree")).alias("share"), "hot")
-        pairs = store.keyed(weighted.where(~F.col("hot")).select("src", "dst", "share"), "pairs", "src")
-        hot_pairs = None
-        if n_hot:
-            hot_pairs = store.spread(weighted.where(F.col("hot")).select("src", "dst", "share"), "hot_pairs")
-    finally:
-        counted.unpersist()
-        per_src.unpersist()
+    ), "per_src")
+    ends = counted.select(F.inline(F.array(
+        F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
+    verts = store.bucketed(
+        ends.join(per_src.select(F.col("src").alias("id"), "hot"), "id", "left")
+        .select("id", F.coalesce("hot", F.lit(False)).alias("hot")),
+        "verts", "id", buckets)
+    hot = per_src.where("hot").select("src", "out_degree")
+    n_hot = hot.count()
+
+    def shares(rows: DataFrame) -> DataFrame:
+        return rows.select("src", "dst", (F.col("n") / F.col("out_degree")).alias("share"))
+
+    # Each hot reposter holds over pairs_per_task pairs, which bounds how many there are.
+    ordinary = counted.join(F.broadcast(hot.select("src")), "src", "left_anti") if n_hot else counted
+    pairs = store.bucketed(shares(ordinary.join(per_src, "src")), "pairs", "src", buckets)
+    hot_pairs = None
+    if n_hot:
+        spread = shares(counted.join(F.broadcast(hot), "src")).repartition(buckets, "src", "dst")
+        hot_pairs = store.plain(spread, "hot_pairs")
     return pairs, hot_pairs, verts, n_hot
 
 
@@ -147,23 +111,21 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
     spark = edges.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store = _Store(spark, num_partitions)
-    if store.tables is None:
-        pairs_per_task = 1 << 62
+    store = ScratchTables(spark, "pagerank")
     try:
-        pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store)
+        pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store, num_partitions)
         ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))
         for round_no in range(1, max_iter + 1):
             ranks = _round(pairs, hot_pairs, verts, ranks, n_hot, reset_prob, max_broadcast_rows)
             if round_no == max_iter:
                 totals = Observation("rank_totals")
-                ranks = store.final(
+                ranks = store.plain(
                     ranks.select("id", "rank").observe(
                         totals, F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")),
                     "ranks")
             elif round_no % checkpoint_every == 0 or n_hot:
                 # Also store each round when the hot branch reads the ranks a second time.
-                ranks = store.keyed(ranks, f"ranks_{round_no}", "id", partitioned=True)
+                ranks = store.bucketed(ranks, f"ranks_{round_no}", "id", num_partitions, partitioned=True)
         totals = totals.get
     finally:
         store.close()

@@ -4,7 +4,7 @@ A fit builds the vocabulary (most frequent term first, ties by term, so the
 term order does not depend on partitioning), counts terms per document with a
 ``CountVectorizerModel`` over that vocabulary, fits Spark ML's online LDA and
 reports the heaviest terms of each topic. Only bounded data reaches the driver:
-the vocabulary (at most ``vocab_size`` terms) and the topic-term matrix.
+the vocabulary (at most ``max_terms`` terms) and the topic-term matrix.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repostlens.operators.vocabulary import VOCABULARY_SIZE, vocabulary
+from repostlens.operators.vocabulary import vocabulary
 
 N_TOPICS = 3
 ITERATIONS = 10
 TERMS_PER_TOPIC = 6
 SUBSAMPLING_RATE = 0.05
 SEED = 7
+MAX_TERMS = 2_000_000
 
 TOPIC_TERM_SCHEMA = T.StructType([
     T.StructField("topic", T.IntegerType()),
@@ -45,16 +47,20 @@ def vectorize(docs: DataFrame, words: list[str], terms: str = "terms",
 
 def fit_topics(docs: DataFrame, keys: Sequence[str], terms: str = "terms", k: int = N_TOPICS,
                max_iter: int = ITERATIONS, seed: int = SEED,
-               subsampling_rate: float = SUBSAMPLING_RATE, vocab_size: int = VOCABULARY_SIZE,
+               subsampling_rate: float = SUBSAMPLING_RATE, max_terms: int = MAX_TERMS,
                num_partitions: int | None = None, **lda_params):
     """Fit LDA to documents with a ``terms`` array. Returns (model, vocabulary list).
 
     Rows are repartitioned by their keys and sorted within partitions, so a fixed
     seed gives the same mini-batches on every run. Returns (None, []) when no
-    document has a term.
+    document has a term. The model covers every term of the documents; as Spark keeps
+    its topic matrix on the driver, more than ``max_terms`` terms raise an error.
     """
-    vocab = vocabulary(docs, keys, terms, vocab_size)
+    vocab = vocabulary(docs, keys, terms, max_terms + 1)
     words = [r["term"] for r in vocab.orderBy("term_index").collect()]
+    if len(words) > max_terms:
+        n_terms = docs.select(F.explode(terms)).distinct().count()
+        raise ValueError(f"the documents have {n_terms} distinct terms; a topic model holds at most {max_terms}")
     if not words:
         return None, []
     if num_partitions is None:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repostlens.operators import approx, bots, cliques as cl, graph
+from repostlens.operators.components import connected_components
 from repostlens.operators.pagerank import pagerank as pagerank_scores
 from repostlens.operators.pagerank import rank_band, top_ranked as top_ranked_scores
 from repostlens.plans.sql_parts import DEGREES_CTE, EDGES_CTE, band_cte, pagerank_ctes, ranked_cte
+from repostlens.session import cut_lineage
 from repostlens.sources.edge_files import edge_line_rejects as line_rejects
 from repostlens.sources.edge_files import parse_edge_lines
 from repostlens.sources.tables import read_table
@@ -438,3 +440,17 @@ SELECT * FROM (
          count(DISTINCT dst)::BIGINT AS n_authors, count(*)::BIGINT AS n_reposts,
          count(DISTINCT dst) > 2000000 AS is_hot
   FROM e GROUP BY src) WHERE rank <= {TOP_N}"""
+
+
+def account_groups(edges: DataFrame) -> DataFrame:
+    """Accounts joined by chains of reposts in any direction: id, group_id (least id), group_size."""
+    linked = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    members = cut_lineage(graph.vertices(edges).join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")))
+    sizes = cut_lineage(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
+    return members.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that no repost links to each other; small closed ones point to bot rings."""
+    return account_groups(graph_edges(spark, data_dir))

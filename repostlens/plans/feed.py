@@ -17,7 +17,8 @@ from repostlens.operators.joins import bounded_broadcast
 from repostlens.operators.posts import ENGLISH, followed_posts as by_authors
 from repostlens.operators.posts import language_filter as by_language, latest
 from repostlens.plans.sql_parts import id_value
-from repostlens.sources.id_lists import distinct_ids
+from repostlens.session import cut_lineage, work_path
+from repostlens.sources.id_lists import distinct_ids, write_ids
 from repostlens.sources.tables import read_table
 
 WINDOW = 200
@@ -76,7 +77,10 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 def latest_posts(spark: SparkSession, data_dir: str, n: int = WINDOW) -> DataFrame:
     """The 200 most recent distinct English posts by followed accounts: post_id, ts, user_id, text."""
-    window = latest(distinct_posts(english_followed(spark, data_dir)), n, POST_ORDER)
+    posts = english_followed(spark, data_dir)
+    # Ranked by id and time alone; only the texts of the kept posts are moved.
+    newest = latest(posts.groupBy("id").agg(F.max("created_at").alias("created_at")), n, POST_ORDER)
+    window = distinct_posts(posts.join(bounded_broadcast(newest.select("id")), "id", "left_semi"))
     return window.select(F.col("id").alias("post_id"), F.col("created_at").alias("ts"), "user_id", "text")
 
 
@@ -189,3 +193,48 @@ SELECT f.id, count(p.id)::BIGINT AS n_rows,
        max(epoch_us(p.received_at) - epoch_us(p.created_at)) / 1000000.0 AS max_delay_seconds
 FROM f LEFT JOIN live_posts p ON p."user".id = f.id AND p.lang = 'en'
 WHERE f.id IS NOT NULL GROUP BY f.id"""
+
+
+def spreading_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that the live feed reposts: post_id, author_id, n_reposts, n_accounts, last_repost_at and the
+    text where the archive has the post.
+
+    Reposts delivered again count once. Per post they are first reduced to distinct
+    reposts, so a post that everyone reposts stays spread over the cluster.
+    """
+    reposts = live_posts(spark, data_dir).where("reposted_status.id IS NOT NULL").groupBy(
+        F.col("reposted_status.id").alias("post_id"), F.col("id").alias("repost_id"), F.col("user.id").alias("account")).agg(
+        F.max("reposted_status.user.id").alias("author_id"), F.max("created_at").alias("created_at"))
+    spread = reposts.groupBy("post_id").agg(
+        F.max("author_id").alias("author_id"), F.count_distinct("repost_id").alias("n_reposts"),
+        F.count_distinct("account").alias("n_accounts"), F.max("created_at").alias("last_repost_at"))
+    archive = read_table(spark, data_dir, "post_archive").select(F.col("id").alias("post_id"), "text")
+    texts = archive.join(spread.select("post_id"), "post_id", "left_semi").groupBy("post_id").agg(F.max("text").alias("text"))
+    return spread.join(texts, "post_id", "left")
+
+
+SPREADING_POSTS_SQL = """SELECT p.*, a.text FROM (
+  SELECT reposted_status.id AS post_id, max(reposted_status."user".id) AS author_id, count(DISTINCT id)::BIGINT AS n_reposts,
+         count(DISTINCT "user".id)::BIGINT AS n_accounts, max(created_at) AS last_repost_at
+  FROM live_posts WHERE reposted_status.id IS NOT NULL GROUP BY reposted_status.id) p
+LEFT JOIN (SELECT id, max(text) AS text FROM post_archive GROUP BY id) a ON a.id = p.post_id"""
+
+
+def refresh_follow_list(edges: DataFrame, followed: DataFrame, out_dir: str,
+                        threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
+    """Write the bot-free influencers of ``edges`` as the new follow list under ``out_dir``, one id per
+    line, and report how it differs from ``followed``: id, action (add, keep, drop), rank, is_bot."""
+    new = cut_lineage(bot_free_influencers(edges.sparkSession, edges, threshold).select("id", "rank"))
+    write_ids(new, f"{out_dir}/follow_ids")
+    old = followed.select("id").distinct().withColumn("followed", F.lit(True))
+    flagged = bots.ratio_bots(edges, threshold).select("id").withColumn("bot", F.lit(True))
+    action = F.when(F.col("rank").isNull(), "drop").when(F.col("followed"), "keep").otherwise("add")
+    return new.join(old, "id", "full").join(flagged, "id", "left").select(
+        "id", action.alias("action"), "rank", F.coalesce("bot", F.lit(False)).alias("is_bot"))
+
+
+def follow_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to add to, keep on and drop from the follow list, by the influencers of the edge file."""
+    from repostlens.plans.edge_graph import graph_edges
+
+    return refresh_follow_list(graph_edges(spark, data_dir), followed_ids(spark, data_dir), work_path(spark, "follow-list"))

@@ -20,7 +20,7 @@ from repostlens.streaming.count_window import (
     CountWindow, TopicPublisher, latest_window, published_records, window_log,
 )
 from repostlens.streaming.feed import TEXT_TOPIC, feed_records, followed_rows
-from repostlens.streaming.runner import run_foreach_batch, run_stream, run_to_files, table_stream
+from repostlens.streaming.runner import path_exists, run_foreach_batch, run_stream, run_to_files, table_stream
 
 WINDOW = 200
 
@@ -76,26 +76,43 @@ def influencer_feed(spark: SparkSession, data_dir: str, topic: str = TEXT_TOPIC)
                                work_path(spark, "influencer-feed"), topic)
 
 
+def bot_free_feed_job(stream: DataFrame, edges: DataFrame, out_dir: str,
+                      threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
+    """Forward the English posts of the bot-free influencers of ``edges`` as records under ``out_dir``.
+
+    The first run saves its follow list there; a later run with the same folder
+    reuses it and continues after the last forwarded post.
+    """
+    from repostlens.plans.feed import bot_free_influencers
+
+    spark = stream.sparkSession
+    saved = f"{out_dir}/follow_ids"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        write_ids(bot_free_influencers(spark, edges, threshold).select("id"), saved)
+    follow = spark.read.text(saved).select(F.col("value").cast("long").alias("id"))
+    return influencer_feed_job(stream, follow, out_dir, with_author=True)
+
+
 def bot_free_feed(spark: SparkSession, data_dir: str, threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
     """End to end: bot-free influencers of the edge file, then their English feed as records."""
     from repostlens.plans.edge_graph import graph_edges
-    from repostlens.plans.feed import bot_free_influencers
 
-    out_dir = work_path(spark, "bot-free-feed")
-    follow = bot_free_influencers(spark, graph_edges(spark, data_dir), threshold).select("id")
-    write_ids(follow, f"{out_dir}/follow_ids")
-    follow = spark.read.text(f"{out_dir}/follow_ids").select(F.col("value").cast("long").alias("id"))
-    return influencer_feed_job(live_post_stream(spark, data_dir), follow, out_dir, with_author=True)
+    return bot_free_feed_job(live_post_stream(spark, data_dir), graph_edges(spark, data_dir),
+                             work_path(spark, "bot-free-feed"), threshold)
 
 
 # -- text topic -----------------------------------------------------------------------
 
+def text_records_job(stream: DataFrame, out_dir: str) -> DataFrame:
+    """Keep the records of a topic with their position under ``out_dir``; a later run with the
+    same folder continues after the last committed record."""
+    run_to_files(stream.select("partition", "offset", "timestamp", "value"), f"{out_dir}/records", f"{out_dir}/checkpoint")
+    return stream.sparkSession.read.parquet(f"{out_dir}/records")
+
+
 def stream_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the post-text topic with their position: partition, offset, timestamp, value."""
-    out_dir = work_path(spark, "text-records")
-    rows = text_record_stream(spark, data_dir).select("partition", "offset", "timestamp", "value")
-    run_to_files(rows, f"{out_dir}/records", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/records")
+    return text_records_job(text_record_stream(spark, data_dir), work_path(spark, "text-records"))
 
 
 def count_window_job(stream: DataFrame, out_dir: str, n: int = WINDOW, publish: bool = False,

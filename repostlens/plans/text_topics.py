@@ -135,3 +135,31 @@ def topic_routing(spark: SparkSession, data_dir: str, prefix: str = "output_topi
     """The trending topic terms as output records routed per topic: topic, key, value, term_rank."""
     return route_topic_terms(trending_topics(spark, data_dir), prefix).select(
         "topic", "key", "value", "term_rank")
+
+
+def rising_terms(spark: SparkSession, data_dir: str, span_hours: int = 24) -> DataFrame:
+    """Terms that gained or lost ground in the last day against the day before: term, n_recent,
+    n_earlier (records with the term) and change (difference of their shares of all records)."""
+    records = topic_records(spark, data_dir)
+    newest = records.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    span = span_hours * 3_600_000_000
+    age = F.lit(newest or 0) - F.unix_micros("timestamp")
+    dated = records.where(age < 2 * span).withColumn("recent", age < span)
+    totals = {r["recent"]: r["count"] for r in dated.groupBy("recent").count().collect()}
+    counts = (with_terms(dated).select("recent", F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("term").agg(F.count_if("recent").alias("n_recent"), F.count_if(~F.col("recent")).alias("n_earlier")))
+    return counts.withColumn("change", F.col("n_recent") / F.lit(float(totals.get(True, 1)))
+                             - F.col("n_earlier") / F.lit(float(totals.get(False, 1))))
+
+
+RISING_TERMS_SQL = f"""WITH r AS (
+  SELECT *, "timestamp" > (SELECT max("timestamp") FROM text_records WHERE topic = 'post_text') - INTERVAL 24 HOUR AS recent
+  FROM text_records WHERE topic = 'post_text'
+    AND "timestamp" > (SELECT max("timestamp") FROM text_records WHERE topic = 'post_text') - INTERVAL 48 HOUR),
+t AS (SELECT recent, unnest(list_distinct({_TERMS_SQL})) AS term FROM r),
+c AS (SELECT term, count(*) FILTER (WHERE recent)::BIGINT AS n_recent, count(*) FILTER (WHERE NOT recent)::BIGINT AS n_earlier
+      FROM t GROUP BY term)
+SELECT term, n_recent, n_earlier,
+       n_recent / greatest((SELECT count(*) FROM r WHERE recent), 1)::DOUBLE
+       - n_earlier / greatest((SELECT count(*) FROM r WHERE NOT recent), 1)::DOUBLE AS change
+FROM c"""

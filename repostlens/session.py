@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,21 +55,23 @@ def work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage.
 
-    With a checkpoint folder the rows are written there as a Parquet table, so a
-    lost executor costs no recomputation of earlier steps. Without one the rows
-    are cached to memory and disk and the lineage is kept, so lost blocks can
-    still be recomputed.
+    The rows are written as a Parquet table under the checkpoint folder, so a lost
+    executor costs no recomputation of earlier steps. Raises an error if the
+    session names no checkpoint folder.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        cached = df.persist()
-        cached.count()
-        return cached
-    # One job writes the rows as a table in the checkpoint folder; reading it back
-    # starts a fresh lineage.
-    path = work_path(spark, "lineage")
+    path = work_path(df.sparkSession, "lineage")
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Read a Parquet table, or None if the path does not exist. Other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class ScratchTables:

@@ -21,9 +21,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from repostlens.operators.posts import latest
+from repostlens.session import read_if_present
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 WINDOW_COLUMNS = ("partition", "offset", "timestamp", "value")
@@ -71,11 +71,10 @@ class CountWindow:
         return f"{self.state_dir}/log"
 
     def _read_slot(self, slot: int):
-        try:
-            snap = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.slot_path(slot))
-            header = snap.where("is_header").select("batch_id", "n_seen").collect()
-        except AnalysisException:
+        snap = read_if_present(self.spark, self.slot_path(slot), SNAPSHOT_SCHEMA)
+        if snap is None:
             return None
+        header = snap.where("is_header").select("batch_id", "n_seen").collect()
         if not header:
             return None
         return header[0]["batch_id"], header[0]["n_seen"], snap
@@ -123,9 +122,8 @@ class CountWindow:
 
 def window_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Counts logged per micro-batch: batch_id, n_seen, n_window, ready."""
-    try:
-        log = spark.read.parquet(f"{state_dir.rstrip('/')}/log")
-    except AnalysisException:
+    log = read_if_present(spark, f"{state_dir.rstrip('/')}/log")
+    if log is None:
         return spark.createDataFrame([], LOG_SCHEMA)
     return log.select(F.col("batch_id").cast("long"), "n_seen", "n_window", "ready")
 
@@ -169,9 +167,8 @@ class TopicPublisher:
 
 def published_records(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All published term records: batch_id, topic, key, value, term_rank."""
-    try:
-        out = spark.read.parquet(sink_dir)
-    except AnalysisException:
+    out = read_if_present(spark, sink_dir)
+    if out is None:
         return spark.createDataFrame([], "batch_id bigint, topic string, key string, value string, term_rank int")
     return out.select(F.col("batch_id").cast("long"), "topic", "key", "value", "term_rank")
 

@@ -8,6 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from repostlens.sources.tables import table_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the cluster's Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

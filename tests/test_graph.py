@@ -118,14 +118,10 @@ def test_degree_laws_on_data(spark, data_root):
     assert shares.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
 
 
-def test_pagerank_without_checkpoint_folder_uses_caches(small, monkeypatch):
-    import repostlens.operators.pagerank as pagerank_module
-
-    monkeypatch.setattr(pagerank_module, "checkpoint_root", lambda spark: None)
+def test_pagerank_needs_a_checkpoint_folder(small, monkeypatch):
     monkeypatch.setattr("repostlens.session.checkpoint_root", lambda spark: None)
-    for pairs_per_task in (2_000_000, 1):
-        scores = {r["id"]: r["pagerank"] for r in pagerank(small, pairs_per_task=pairs_per_task).collect()}
-        assert scores == pytest.approx(SMALL_PAGERANK, abs=1e-6)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        pagerank(small)
 
 
 def test_hot_reposter_split_matches_sql_on_data(spark, data_root):
@@ -154,10 +150,11 @@ def test_a_round_shuffles_only_partial_sums(spark, small):
     import io
 
     import repostlens.operators.pagerank as pagerank_module
+    from repostlens.session import ScratchTables
 
-    store = pagerank_module._Store(spark, 4)
+    store = ScratchTables(spark, "pagerank")
     try:
-        pairs, hot_pairs, verts, n_hot = pagerank_module._prepare(small, pagerank_module.PAIRS_PER_TASK, store)
+        pairs, hot_pairs, verts, n_hot = pagerank_module._prepare(small, pagerank_module.PAIRS_PER_TASK, store, 4)
         ranks = verts.select("id", "hot", F.lit(1.0).alias("rank"))
         nxt = pagerank_module._round(pairs, hot_pairs, verts, ranks, n_hot, 0.1, 1000)
         buf = io.StringIO()
@@ -168,3 +165,22 @@ def test_a_round_shuffles_only_partial_sums(spark, small):
         store.close()
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in plan
     assert "SortMergeJoin" not in plan and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("lines, n_lines", [([], 0), ([(1, "junk"), (2, "")], 2)])
+def test_summary_without_valid_lines(spark, lines, n_lines):
+    from repostlens.sources.edge_files import parse_edge_lines
+
+    table = spark.createDataFrame(lines, "line_no long, line string")
+    stats = graph.graph_summary(table, lambda t: parse_edge_lines(t).select("src", "dst"))
+    assert stats.pop("n_lines") == n_lines
+    assert set(stats.values()) == {0}
+
+
+def test_account_groups(spark):
+    from repostlens.plans.edge_graph import account_groups
+
+    big = 2**53 + 1
+    edges = [(n, n + 1) for n in range(10, 30)] + [(7, 7), (big, big + 1), (big + 1, big), (big, big)]
+    found = {r["id"]: (r["group_id"], r["group_size"]) for r in account_groups(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert found == {**{n: (10, 21) for n in range(10, 31)}, 7: (7, 1), big: (big, 2), big + 1: (big, 2)}

@@ -58,3 +58,16 @@ def test_influencer_topics_job_saves_window(spark, data_root, tmp_path):
     assert {r["user_id"] for r in window.select("user_id").collect()} <= ids
     assert topics.select("topic").distinct().count() == 3
     assert topics.agg(F.max("term_rank")).first()[0] == 5
+
+
+def test_follow_list_refresh(spark, data_root, tmp_path):
+    from repostlens.plans.edge_graph import clean_influencer_band, graph_edges
+    from repostlens.plans.feed import followed_ids, refresh_follow_list
+
+    data_dir = f"{data_root}/sf0.001"
+    rows = refresh_follow_list(graph_edges(spark, data_dir), followed_ids(spark, data_dir), str(tmp_path)).collect()
+    new = {r["id"]: r["rank"] for r in clean_influencer_band(spark, data_dir).collect()}
+    old = {r["id"] for r in followed_ids(spark, data_dir).collect()}
+    assert {r["id"]: r["rank"] for r in rows if r["action"] != "drop"} == new
+    assert {r["id"] for r in rows if r["action"] != "add"} == old
+    assert {int(r["value"]) for r in spark.read.text(f"{tmp_path}/follow_ids").collect()} == set(new)

@@ -24,7 +24,7 @@ QUERIES = [
     (text_topics, "tokenize"), (text_topics, "remove_stop_words"), (text_topics, "vocabulary"),
     (text_topics, "term_counts"), (text_topics, "window_vocabulary"),
     (feed, "language_filter"), (feed, "followed_posts"), (feed, "latest_posts"), (feed, "followed_feed_volume"),
-    (feed, "feed_delay"),
+    (feed, "feed_delay"), (feed, "spreading_posts"), (text_topics, "rising_terms"),
     (streams, "stream_followed_posts"), (streams, "influencer_feed"), (streams, "bot_free_feed"),
     (streams, "stream_text_records"), (streams, "stream_count_window"), (streams, "stream_window_size"),
 ]

@@ -173,3 +173,23 @@ def test_latest_posts_accept_timestamp_without_time_zone(spark, data_root):
     a = [r["id"] for r in latest(posts, 20, ("created_at", "id")).collect()]
     b = [r["id"] for r in latest(ntz, 20, ("created_at", "id")).collect()]
     assert a == b
+
+
+def test_feed_and_record_jobs_resume_after_a_stop(spark, tmp_path):
+    """Two runs with more input landed between them lose nothing and repeat nothing."""
+    import datetime
+
+    from repostlens.plans.streams import bot_free_feed_job, text_records_job
+    from repostlens.sources.tables import LIVE_POST_SCHEMA, TEXT_RECORD_SCHEMA
+
+    now = datetime.datetime(2026, 3, 1)
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src long, dst long")
+    for run in (0, 1):
+        posts = [(10 * run + n, now, "en", f"text {run} {n}", (n,), None, now) for n in (1, 2, 3)]
+        spark.createDataFrame(posts, LIVE_POST_SCHEMA).write.mode("append").parquet(str(tmp_path / "posts"))
+        feed = bot_free_feed_job(spark.readStream.schema(LIVE_POST_SCHEMA).parquet(str(tmp_path / "posts")), edges, str(tmp_path / "feed"))
+        records = [("post_text", 0, 10 * run + n, now, None, f"value {run} {n}") for n in range(3)]
+        spark.createDataFrame(records, TEXT_RECORD_SCHEMA).write.mode("append").parquet(str(tmp_path / "records"))
+        kept = text_records_job(spark.readStream.schema(TEXT_RECORD_SCHEMA).parquet(str(tmp_path / "records")), str(tmp_path / "kept"))
+    assert sorted(r["value"] for r in feed.collect()) == ["text 0 1", "text 0 2", "text 1 1", "text 1 2"]
+    assert sorted(r["offset"] for r in kept.collect()) == [0, 1, 2, 10, 11, 12]

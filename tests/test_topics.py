@@ -1,3 +1,4 @@
+import pytest
 """Topic model: planted topics are recovered, and fitted output keeps its invariants."""
 
 from pyspark.sql import functions as F
@@ -72,3 +73,13 @@ def test_topic_fits_repeat_exactly(spark, data_root):
         first = sorted(tuple(r) for r in query(spark, data_dir).collect())
         again = sorted(tuple(r) for r in query(spark, data_dir).collect())
         assert first == again
+
+
+def test_a_model_covers_every_term_or_says_why_not(spark):
+    from repostlens.operators.topics import fit_topics
+
+    docs = spark.range(3000).selectExpr("id", "transform(sequence(0, 99), n -> concat('term', id * 100 + n)) AS terms")
+    _, words = fit_topics(docs, ["id"], max_iter=1)
+    assert len(words) == 300_000
+    with pytest.raises(ValueError, match="300000 distinct terms"):
+        fit_topics(docs, ["id"], max_terms=1000)
