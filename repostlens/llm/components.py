@@ -1,17 +1,13 @@
-"""Connected components over pairs of ids, kept distributed throughout.
+"""Links inside one block of rows.
 
-Tasks that find links inside a block of rows report them as stars (member, root)
-through ``Forest``, so their output never exceeds the rows they read;
-``connected_components`` then joins the stars of all blocks.
+Tasks report them as stars (member, root), so their output never exceeds the rows
+they read; connected components then join the stars of all blocks.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from repostlens.session import cut_lineage
 
 
 class Forest:
@@ -36,46 +32,3 @@ class Forest:
             apart = left != right
             left, right = left[apart], right[apart]
             np.minimum.at(self.parent, np.maximum(left, right), np.minimum(left, right))
-
-
-def _stars(pairs: DataFrame, smaller_only: bool) -> DataFrame:
-    """Link each id's neighbours to the smallest id among them and itself.
-
-    With ``smaller_only`` an id hands over its smaller neighbours and itself,
-    otherwise its larger ones.
-    """
-    if not smaller_only:
-        pairs = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    if smaller_only:
-        members = pairs.select("a", "b").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        members = members.unionByName(least.select("a", F.col("least").alias("b")))
-    else:
-        members = pairs.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return members.where("a > b").distinct()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked id with the smallest id reachable from it.
-
-    ``links`` has long columns ``a`` and ``b``; rows with equal or null ends are
-    ignored. Returns ``node`` and ``component``, one row per id that has a link.
-    Alternating star contraction (large-star, then small-star) needs about
-    log(longest path) steps and never holds more pairs than it was given. Each
-    step is written to the checkpoint folder, so a lost executor costs one step.
-    """
-    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    pairs = cut_lineage(pairs)
-    state = _fingerprint(pairs)
-    while state[0]:
-        pairs = cut_lineage(_stars(_stars(pairs, smaller_only=False), smaller_only=True))
-        before, state = state, _fingerprint(pairs)
-        if state == before:
-            break
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-
-
-def _fingerprint(pairs: DataFrame) -> tuple:
-    """Row count and order-free hash; equal for equal sets of pairs."""
-    return tuple(pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostlens.llm.components import Forest, connected_components
+from repostlens.llm.components import Forest
 from repostlens.llm.neighbours import matrix, usable
+from repostlens.operators.components import connected_components
 from repostlens.session import cut_lineage
 from repostlens.sources.tables import read_table
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns
-from repostlens.llm.components import Forest, connected_components
+from repostlens.llm.components import Forest
+from repostlens.operators.components import connected_components
 from repostlens.session import cut_lineage
 from repostlens.sources.tables import read_table
 
