@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns
-from repostlens.llm.chunk_cache import ChunkCache, to_byte_characters
+from repostlens.llm.chunk_cache import ChunkCache, to_byte_characters, trim
 from repostlens.sources.tables import read_table
 
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
 _END = "\uffff"
-# Remembered token pairs and words. Beyond it the memory starts afresh.
-MAX_PAIRS, MAX_WORDS = 400_000, 250_000
+# Remembered token pairs and words.
+MAX_PAIRS, MAX_WORDS = 300_000, 250_000
 # Control characters that str.split takes for white space and the tokenizer does not.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -47,7 +47,6 @@ class WordEncoder:
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
         vocabulary = {self._marked(token, suffix): i for token, i in model["vocab"].items()}
-        self.symbols = vocabulary
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.ranks = {(self._marked(a, suffix), self._marked(b, suffix)): n for n, (a, b) in enumerate(merges)}
         self.matches = ahocorasick.Automaton()
@@ -55,7 +54,7 @@ class WordEncoder:
             self.matches.add_word(token, (len(token), i))
         self.matches.make_automaton()
         self.text = {i: token for token, i in vocabulary.items()}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special)) or '(?!)'})")
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
@@ -77,51 +76,55 @@ class WordEncoder:
         return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
-        answer = self.compatible.get((left, right))
+        pair = left << 32 | right
+        answer = self.compatible.get(pair)
         if answer is None:
-            if len(self.compatible) > MAX_PAIRS:
-                self.compatible.clear()
+            trim(self.compatible, MAX_PAIRS)
             a, b = self.text[left], self.text[right]
-            answer = self.compatible[left, right] = self._merge(a + b) == [a, b]
+            answer = self.compatible[pair] = self._merge(a + b) == [a, b]
         return answer
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in byte characters."""
         word += _END
         options: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, (size, token) in self.matches.iter(word):
-            options[last + 1 - size].append((last + 1, token))  # longer tokens come later
+        for last, match in self.matches.iter(word):
+            options[last + 1 - match[0]].append(match)  # longer tokens come later
         path: list[tuple[int, int]] = []
-        at, blocked = 0, set()
+        at, blocked, before = 0, set(), None
         while at < len(word):
             while options[at]:
-                end, token = options[at].pop()
-                if end not in blocked and (not path or self._may_follow(path[-1][1], token)):
+                size, token = options[at].pop()
+                if at + size not in blocked and (before is None or self._may_follow(before, token)):
                     path.append((at, token))
-                    at = end
+                    at, before = at + size, token
                     break
             else:  # no token fits here: take back the last one; no path leads through here
                 blocked.add(at)
                 at = path.pop()[0]
+                before = path[-1][1] if path else None
         return [token for _, token in path]
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Token ids of a piece of text that begins and ends at white space."""
+        if not any(token in chunk for token in self.special):
+            return self._encode_words(chunk)
         ids: list[int] = []
         for n, part in enumerate(self.split_special.split(chunk)):
-            if n % 2:
-                ids.append(self.special[part])
-                continue
+            ids += [self.special[part]] if n % 2 else self._encode_words(part)
+        return ids
+
+    def _encode_words(self, text: str) -> list[int]:
+        if not text.isascii():
             # Lower case letter by letter: a capital sigma gives the same letter at a word's end.
-            text = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(text):
-                found = self.encoded.get(word)
-                if found is None:
-                    if len(self.encoded) > MAX_WORDS:
-                        self.encoded.clear()
-                    found = self.encode_word(to_byte_characters(word))
-                    self.encoded[word] = found
-                ids += found
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        ids: list[int] = []
+        for word in self.words.findall(text.lower()):
+            found = self.encoded.get(word)
+            if found is None:
+                found = self.encoded[word] = self.encode_word(to_byte_characters(word))
+            ids += found
+        trim(self.encoded, MAX_WORDS)
         return ids
 
 
@@ -132,10 +135,12 @@ def _worker_cache(tokenizer_json: str) -> ChunkCache:
     return ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)))
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | None = None,
+                 decode: bool = False) -> DataFrame:
     """Add ``ids``, the token ids of the whole text in ``text``, without special tokens around it.
 
-    Null and empty texts give an empty list; a column named ``ids`` is replaced.
+    With ``decode`` also add ``decoded``, the text of these ids, in the same pass.
+    Null and empty texts give an empty list; columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -144,9 +149,14 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | Non
 
         def split(text: str) -> list[str]:
             return [c for c in _SPACE.split(text) if c] if _NOT_SPACE.search(text) else text.split()
-        return lambda texts: [[ids.view("<i4") for ids in cache.ids([split(text) for text in texts])]]
 
-    return add_text_columns(docs, "text", [T.StructField("ids", T.ArrayType(T.IntegerType()))], start, keep)
+        def work(texts: list[str]) -> list:
+            ids = [found.view("<i4") for found in cache.ids([split(text) for text in texts])]
+            return [ids, list(map(_worker_table(shared.value).decode, ids))] if decode else [ids]
+        return work
+
+    fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return add_text_columns(docs, "text", fields if decode else fields[:1], start, keep)
 
 
 class OffsetTable:
@@ -169,6 +179,11 @@ class OffsetTable:
         return self.bytes[place].tobytes()[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def _worker_table(tokenizer_json: str) -> OffsetTable:
+    return OffsetTable(tokenizer_json)
+
+
 def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``decoded``, the text of the token ids in ``ids``; null counts as no ids."""
     import pyarrow as pa
@@ -178,7 +193,7 @@ def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     at = kept.index("ids")
 
     def run(batches):
-        table = OffsetTable(shared.value)
+        table = _worker_table(shared.value)
         for batch in batches:
             lists = batch.column(at)
             flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
@@ -193,7 +208,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Encode and decode every text of ``docs``: ``doc_id``, number of tokens, digests of ids and decoded text."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer_json = f.read()
-    coded = decode_ids(encode_texts(docs, tokenizer_json, ["doc_id"]), tokenizer_json)
+    coded = encode_texts(docs, tokenizer_json, ["doc_id"], decode=True)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

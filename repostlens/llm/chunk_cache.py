@@ -7,8 +7,15 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Remembered chunks. Beyond it the memory starts afresh, which costs time but changes no result.
-MAX_CHUNKS = 250_000
+# Remembered chunks. More are forgotten again, which costs time but changes no result.
+MAX_CHUNKS = 150_000
+
+
+def trim(memory: dict, size: int) -> None:
+    """Once ``memory`` has outgrown ``size`` entries, keep its first half: frequent entries come early."""
+    if len(memory) > size:
+        for key in list(memory)[size // 2:]:
+            del memory[key]
 
 
 def _byte_characters() -> dict[int, str]:
@@ -42,8 +49,7 @@ class ChunkCache:
 
     def ids(self, chunked: list[list[str]]) -> list[np.ndarray]:
         """Ids of each text, given as its list of chunks."""
-        if len(self.known) > self.max_chunks:
-            self.known.clear()
+        trim(self.known, self.max_chunks)
         known = self.known
         new = list({chunk for chunks in chunked for chunk in chunks if chunk not in known})
         known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))

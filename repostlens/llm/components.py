@@ -9,7 +9,6 @@ from __future__ import annotations
 import numpy as np
 
 
-
 class Forest:
     """Union-find over positions 0..n-1; the root of a set is its smallest position."""
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns, slices
-from repostlens.llm.chunk_cache import MAX_CHUNKS, ChunkCache, to_byte_characters
+from repostlens.llm.chunk_cache import MAX_CHUNKS, ChunkCache, to_byte_characters, trim
 from repostlens.session import work_path
 from repostlens.sources.tables import read_table
 
@@ -72,8 +72,7 @@ def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
         for word in _WORDS.findall(chunk):
             found = words.get(word)
             if found is None:
-                if len(words) > MAX_CHUNKS:
-                    words.clear()
+                trim(words, MAX_CHUNKS)
                 found = words[word] = [token.id for token in tokenizer.model.tokenize(to_byte_characters(word))]
             ids += found
         return ids

@@ -40,7 +40,9 @@ def test_ids_through_spark(spark):
     word = tokenizer_json("word_bpe_49k.json")
     docs = spark.createDataFrame([(n, t, "old") for n, t in enumerate([None, *ODD])], "doc_id long, text string, ids string")
     library = Tokenizer.from_str(word)
-    for row in decode_ids(encode_texts(docs, word), word).collect():
+    rows = decode_ids(encode_texts(docs, word), word).collect()
+    assert sorted(rows) == sorted(encode_texts(docs, word, decode=True).select("doc_id", "text", "ids", "decoded").collect())
+    for row in rows:
         assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
 
