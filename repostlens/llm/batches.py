@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Text held as Python strings at a time, so a batch of very long texts stays small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -36,14 +36,17 @@ def add_text_columns(df: DataFrame, column: str, fields: Sequence[T.StructField]
     schema = T.StructType([df.schema[name] for name in kept] + list(fields))
     added = to_arrow_schema(T.StructType(list(fields)))
 
+    # The text is sent to Python once, be it passed on or not.
+    at, first = (kept.index(column), 0) if column in kept else (0, 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, 0):
-                values = work([text or "" for text in part.column(0).to_pylist()])
-                arrays = [part.column(i + 1) for i in range(len(kept))]
+            for part in slices(batch, at):
+                values = work([text or "" for text in part.column(at).to_pylist()])
+                arrays = [part.column(i) for i in range(first, first + len(kept))]
                 arrays += [pa.array(v, type=f.type) for v, f in zip(values, added)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    source = df.select(df[column].alias("_text"), *[df[name] for name in kept])
+    source = df.select(*([] if column in kept else [df[column].alias("_text")]), *[df[name] for name in kept])
     return source.mapInArrow(run, schema)

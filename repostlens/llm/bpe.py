@@ -13,7 +13,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Sequence
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -29,7 +28,7 @@ from repostlens.sources.tables import read_table
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
 _END = "\uffff"
 # Remembered token pairs and words.
-MAX_PAIRS, MAX_WORDS = 300_000, 250_000
+MAX_PAIRS, MAX_WORDS = 200_000, 100_000
 # Control characters that str.split takes for white space and the tokenizer does not.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -128,13 +127,6 @@ class WordEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _worker_cache(tokenizer_json: str) -> ChunkCache:
-    """One encoder per Python worker, so later tasks find the words that earlier ones met."""
-    encoder = WordEncoder(tokenizer_json)
-    return ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)))
-
-
 def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | None = None,
                  decode: bool = False) -> DataFrame:
     """Add ``ids``, the token ids of the whole text in ``text``, without special tokens around it.
@@ -145,14 +137,16 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | Non
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def start():
-        cache = _worker_cache(shared.value)
+        encoder = WordEncoder(shared.value)
+        cache = ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)), MAX_WORDS)
+        table = OffsetTable(shared.value) if decode else None
 
         def split(text: str) -> list[str]:
             return [c for c in _SPACE.split(text) if c] if _NOT_SPACE.search(text) else text.split()
 
         def work(texts: list[str]) -> list:
             ids = [found.view("<i4") for found in cache.ids([split(text) for text in texts])]
-            return [ids, list(map(_worker_table(shared.value).decode, ids))] if decode else [ids]
+            return [ids, list(map(table.decode, ids))] if decode else [ids]
         return work
 
     fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
@@ -179,11 +173,6 @@ class OffsetTable:
         return self.bytes[place].tobytes()[1:].decode()
 
 
-@lru_cache(maxsize=1)
-def _worker_table(tokenizer_json: str) -> OffsetTable:
-    return OffsetTable(tokenizer_json)
-
-
 def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``decoded``, the text of the token ids in ``ids``; null counts as no ids."""
     import pyarrow as pa
@@ -193,7 +182,7 @@ def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     at = kept.index("ids")
 
     def run(batches):
-        table = _worker_table(shared.value)
+        table = OffsetTable(shared.value)
         for batch in batches:
             lists = batch.column(at)
             flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
