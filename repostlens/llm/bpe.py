@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Sequence
 
 import ahocorasick
@@ -138,7 +139,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | Non
 
     def start():
         encoder = WordEncoder(shared.value)
-        cache = ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)), MAX_WORDS)
+        cache = ChunkCache(lambda chunks: [array("I", encoder.encode_chunk(c)).tobytes() for c in chunks], MAX_WORDS)
         table = OffsetTable(shared.value) if decode else None
 
         def split(text: str) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -40,10 +39,10 @@ def to_byte_characters(text: str) -> str:
 class ChunkCache:
     """Token ids of space-separated chunks, as the bytes of 32-bit integers.
 
-    ``encode`` turns a list of unseen chunks into one id list each.
+    ``encode`` turns a list of unseen chunks into the bytes of each one's ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], max_chunks: int = MAX_CHUNKS):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_chunks: int = MAX_CHUNKS):
         self.encode, self.max_chunks = encode, max_chunks
         self.known: dict[str, bytes] = {}
 
@@ -51,6 +50,6 @@ class ChunkCache:
         """Ids of each text, given as its list of chunks."""
         trim(self.known, self.max_chunks)
         known = self.known
-        new = list({chunk for chunks in chunked for chunk in chunks if chunk not in known})
-        known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
-        return [np.frombuffer(b"".join([known[chunk] for chunk in chunks]), dtype="<u4") for chunks in chunked]
+        new = list(set().union(*chunked).difference(known))
+        known.update(zip(new, self.encode(new)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype="<u4") for chunks in chunked]

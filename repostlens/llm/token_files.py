@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns, slices
-from repostlens.llm.chunk_cache import MAX_CHUNKS, ChunkCache, to_byte_characters, trim
+from repostlens.llm.chunk_cache import ChunkCache
 from repostlens.session import work_path
 from repostlens.sources.tables import read_table
 
@@ -43,41 +42,47 @@ DICTIONARY_BYTES = 64 << 10
 OUTPUT_IDS = 2_000_000
 # A space next to other white space belongs to a longer token, so such texts are not cut at spaces.
 _WIDE_SPACE = re.compile(r" \s|\s ")
-# How byte-level tokenizers split texts into words.
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
     """A function from texts to id arrays, equal to the byte-level tokenizer's own encoding plus ``end_id``.
 
-    Such a tokenizer splits texts into words before it merges anything, so each
-    distinct word is given to its model once. The function is kept per Python worker:
-    later tasks find the words that earlier ones met.
+    Such a tokenizer never merges across a single space, so texts are cut there and each
+    distinct chunk is encoded once. New chunks go to the tokenizer as one text; as every
+    token stands for a known number of bytes, its ids are then dealt back to the chunks.
+    The function is kept per Python worker: later tasks find the chunks that earlier ones met.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
-    words: dict[str, list[int]] = {}
-
-    def encode(chunk: str) -> list[int]:
-        if any(token in chunk for token in special):
-            return tokenizer.encode(chunk, add_special_tokens=False).ids
-        ids: list[int] = []
-        for word in _WORDS.findall(chunk):
-            found = words.get(word)
-            if found is None:
-                trim(words, MAX_CHUNKS)
-                found = words[word] = [token.id for token in tokenizer.model.tokenize(to_byte_characters(word))]
-            ids += found
-        return ids
-
-    cache = ChunkCache(lambda chunks: list(map(encode, chunks)))
+    spec = json.loads(tokenizer_json)
+    sizes = np.zeros(tokenizer.get_vocab_size() + 1, dtype=np.int64)
+    for token, i in spec["model"]["vocab"].items():
+        sizes[i] = len(token)  # one character for each byte
+    for token in spec["added_tokens"]:
+        sizes[token["id"]] = len(token["content"].encode())
+
+    def tokenize(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        # Only chunks that begin with their space and end in a letter or sign can stand in a row.
+        joint = [chunk for chunk in chunks if chunk[0] == " " and not chunk[-1].isspace()]
+        ids = tokenize("".join(joint))
+        ends = np.cumsum([len(chunk.encode()) for chunk in joint], dtype=np.int64)
+        token_ends = np.cumsum(sizes[ids])
+        cuts = np.searchsorted(token_ends, ends) + 1
+        if not np.array_equal(token_ends[cuts - 1], ends):
+            raise ValueError("the tokenizer merges across spaces or changes texts before it encodes them")
+        raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+        found = dict(zip(joint, [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
+        return [found[chunk] if chunk in found else tokenize(chunk).tobytes() for chunk in chunks]
+
+    cache = ChunkCache(encode)
     end = np.array([] if end_id is None else [end_id], dtype="<u4")
 
     def chunks(text: str) -> list[str]:
