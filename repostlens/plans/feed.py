@@ -8,6 +8,7 @@ post where posts are ranked or modelled.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,28 @@ def feed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_topics(distinct_posts(english_followed(spark, data_dir)))
 
 
+def account_topics(spark: SparkSession, data_dir: str, **fit_params) -> DataFrame:
+    """How much each followed account writes about each topic of the feed.
+
+    The model is that of ``feed_topics``; posts without terms count for nothing. One row
+    per account and topic: user_id, topic, n_posts, share (mean proportion of the topic in
+    the account's posts) and terms (the topic's heaviest terms).
+    """
+    docs = distinct_posts(english_followed(spark, data_dir)).select(
+        "id", "user_id", text_terms(F.col("text")).alias("terms")).where(F.size("terms") > 0)
+    model, words = topics.fit_topics(docs, ["id"], **fit_params)
+    if model is None:
+        return spark.createDataFrame([], "user_id long, topic int, n_posts long, share double, terms array<string>")
+    parts = vector_to_array("topicDistribution")
+    k = model.getK()
+    shares = (model.transform(topics.vectorize(docs, words)).withColumn("_parts", parts).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n_posts"), F.array(*[F.avg(F.col("_parts")[i]) for i in range(k)]).alias("_shares"))
+              .select("user_id", "n_posts", F.posexplode("_shares").alias("topic", "share")))
+    heaviest = topics.topic_terms(model, words).groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("term_rank", "term")))["term"].alias("terms"))
+    return shares.join(F.broadcast(heaviest), "topic").select("user_id", "topic", "n_posts", "share", "terms")
+
+
 def bot_free_influencers(spark: SparkSession, edges: DataFrame,
                          threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
     """The influencer band of ``edges`` minus ratio bots: rank, id, pagerank (at most 700 rows)."""

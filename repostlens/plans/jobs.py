@@ -18,8 +18,14 @@ from repostlens.functions.text import terms as text_terms
 from repostlens.operators import bots, topics
 from repostlens.operators.graph import vertex_count
 from repostlens.operators.pagerank import pagerank, rank_band
-from repostlens.sources.edge_files import edge_line_rejects, parse_edge_lines
-from repostlens.sources.id_lists import write_ids
+from repostlens.operators.posts import latest
+from repostlens.session import cut_lineage, work_path
+from repostlens.sources.edge_files import edge_line_rejects, parse_edge_lines, read_edge_lines
+from repostlens.sources.id_lists import read_ids, write_ids
+from repostlens.sources.records import route_topic_terms
+from repostlens.sources.tables import read_table
+from repostlens.streaming.feed import TEXT_TOPIC, english_followed_stream
+from repostlens.streaming.runner import path_exists
 
 
 @dataclass
@@ -35,8 +41,11 @@ def influencers_job(spark: SparkSession, edge_lines: DataFrame, out_path: str,
     """Rank the accounts of an edge line table and write the influencer ids as text.
 
     Malformed lines are written to ``rejects_path`` (with their line numbers) when
-    given. The band (rank, id, pagerank) is returned with the vertex count.
+    given. The band (rank, id, pagerank) is returned with the vertex count. An
+    existing ``out_path`` is refused before any work is done, unless ``mode`` allows it.
     """
+    if mode == "error" and path_exists(spark, out_path):
+        raise FileExistsError(out_path)
     n_rejected = 0
     if rejects_path:
         rejects = edge_line_rejects(edge_lines)
@@ -44,8 +53,7 @@ def influencers_job(spark: SparkSession, edge_lines: DataFrame, out_path: str,
         n_rejected = spark.read.parquet(rejects_path).count()
     edges = parse_edge_lines(edge_lines).select("src", "dst")
     n_vertices = vertex_count(edges).first()["n_vertices"]
-    band = rank_band(pagerank(edges), top, keep)
-    band = band.persist()
+    band = cut_lineage(rank_band(pagerank(edges), top, keep))
     write_ids(band, out_path, mode)
     return InfluencerResult(band, n_vertices, n_rejected)
 
@@ -88,3 +96,43 @@ def influencer_topics_job(spark: SparkSession, archive: DataFrame, live_posts: D
     result = topics.trending_terms(docs, ["post_id", "created_at"], num_partitions=1, **fit_params)
     result.write.mode("error").parquet(f"{out_dir}/topics")
     return spark.read.parquet(f"{out_dir}/topics")
+
+
+def ids_to_topics_job(spark: SparkSession, id_lines: DataFrame, archive: DataFrame, live_posts: DataFrame,
+                      out_dir: str, n: int = 200, threshold: float = bots.RATIO_THRESHOLD, **fit_params) -> DataFrame:
+    """From a list of post ids to current topics, each step reading the files of the one before.
+
+    Writes under ``out_dir``: ``edges`` (text lines), ``influencers``, ``clean_influencers``
+    and ``bots`` (id lists), ``records`` (the English live posts of the clean influencers as
+    topic records), ``window`` (the latest ``n`` of them), ``topics`` and ``published`` (one
+    record per term, one folder per output topic). Returns the topics: topic, term_rank,
+    term, weight; no rows while fewer than ``n`` records have arrived.
+    """
+    from repostlens.plans.archive import build_edges_job, clean_influencers_job
+
+    build_edges_job(spark, id_lines, archive, f"{out_dir}/edges", f"{out_dir}/rejected_ids",
+                    f"{out_dir}/unresolved_ids", mode="error")
+    influencers_job(spark, read_edge_lines(spark, f"{out_dir}/edges"), f"{out_dir}/influencers")
+    clean_influencers_job(spark, f"{out_dir}/influencers", f"{out_dir}/edges", f"{out_dir}/clean_influencers",
+                          f"{out_dir}/bots", threshold)
+
+    feed = english_followed_stream(live_posts, read_ids(spark, f"{out_dir}/clean_influencers"))
+    feed.select(F.lit(TEXT_TOPIC).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("text").alias("value"),
+                F.col("received_at").alias("timestamp")).write.parquet(f"{out_dir}/records")
+
+    order = ["timestamp", "value"]
+    latest(spark.read.parquet(f"{out_dir}/records"), n, order).write.parquet(f"{out_dir}/window")
+    window = spark.read.parquet(f"{out_dir}/window")
+    docs = window.select(*order, text_terms(F.col("value")).alias("terms"))
+    if window.count() < n:
+        docs = docs.limit(0)
+    topics.trending_terms(docs, order, num_partitions=1, **fit_params).write.parquet(f"{out_dir}/topics")
+    result = spark.read.parquet(f"{out_dir}/topics")
+    route_topic_terms(result).write.partitionBy("topic").parquet(f"{out_dir}/published")
+    return result
+
+
+def ids_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics that the bot-free influencers among the listed posts' accounts write about now."""
+    return ids_to_topics_job(spark, *[read_table(spark, data_dir, name) for name in
+                                      ("post_id_lines", "post_archive", "live_posts")], work_path(spark, "ids-to-topics"))

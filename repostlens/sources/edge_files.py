@@ -31,22 +31,22 @@ def edge_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~is_edge_line(line_col)).select("line_no", line_col)
 
 
-def edges_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """The repost edges (src, dst) of a line table, one per valid line."""
-    return parse_edge_lines(lines, line_col).select("src", "dst")
-
-
 def format_edge_line(src: str = "src", dst: str = "dst"):
     """The text line of an edge: author id, a comma and a space, reposter id."""
     return F.concat(F.col(dst).cast("string"), F.lit(", "), F.col(src).cast("string"))
 
 
+def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an edge text file or folder: line_no (0, as text files have no stable numbers), line."""
+    return spark.read.text(path).select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_edges(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read an edge text file or folder into edges (src, dst); bad lines are dropped.
 
     With ``strict=True`` a malformed line raises instead.
     """
-    lines = spark.read.text(path).select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))
+    lines = read_edge_lines(spark, path)
     if strict:
         bad = edge_line_rejects(lines).limit(1).collect()
         if bad:

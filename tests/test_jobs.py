@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from repostlens.plans import archive, edge_graph
-from repostlens.plans.jobs import clean_influencer_band_job, influencer_topics_job, influencers_job
+from repostlens.plans.jobs import (
+    clean_influencer_band_job, ids_to_topics_job, influencer_topics_job, influencers_job,
+)
 from repostlens.sources.id_lists import read_ids
 from repostlens.sources.tables import read_table
 
@@ -71,3 +73,25 @@ def test_follow_list_refresh(spark, data_root, tmp_path):
     assert {r["id"]: r["rank"] for r in rows if r["action"] != "drop"} == new
     assert {r["id"] for r in rows if r["action"] != "add"} == old
     assert {int(r["value"]) for r in spark.read.text(f"{tmp_path}/follow_ids").collect()} == set(new)
+
+
+def test_ids_to_topics_job_chains_files(spark, data_root, tmp_path):
+    tables = [read_table(spark, f"{data_root}/sf0.01", name) for name in ("post_id_lines", "post_archive", "live_posts")]
+    out = f"{tmp_path}/run"
+    rows = ids_to_topics_job(spark, *tables, out, n=20).collect()
+    clean, bot_ids = ({r["id"] for r in read_ids(spark, f"{out}/{name}").collect()} for name in ("clean_influencers", "bots"))
+    assert clean == {r["id"] for r in read_ids(spark, f"{out}/influencers").collect()} - bot_ids
+    records = sorted(r["timestamp"] for r in spark.read.parquet(f"{out}/records").collect())
+    expected = sorted(p["received_at"] for p in tables[2].where("lang = 'en'").collect() if p["user"]["id"] in clean)
+    assert records == expected and len(records) >= 20
+    window = spark.read.parquet(f"{out}/window").collect()
+    assert sorted(r["timestamp"] for r in window) == records[-20:]
+    text = " ".join(r["value"] or "" for r in window).lower()
+    assert len(rows) == 18 and all(r["term"] in text for r in rows)
+    published = {(r["topic"], r["value"]) for r in spark.read.parquet(f"{out}/published").collect()}
+    assert published == {(f"output_topic_{r['topic']}", r["term"]) for r in rows}
+
+
+def test_ids_to_topics_job_without_ids_gives_no_topics(spark, data_root, tmp_path):
+    tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("post_id_lines", "post_archive", "live_posts")]
+    assert ids_to_topics_job(spark, tables[0].limit(0), *tables[1:], f"{tmp_path}/run").count() == 0

@@ -1,6 +1,8 @@
 import pytest
 """Topic model: planted topics are recovered, and fitted output keeps its invariants."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from repostlens.operators.topics import trending_terms
@@ -83,3 +85,18 @@ def test_a_model_covers_every_term_or_says_why_not(spark):
     assert len(words) == 300_000
     with pytest.raises(ValueError, match="300000 distinct terms"):
         fit_topics(docs, ["id"], max_terms=1000)
+
+
+def test_account_topics_are_shares_of_the_posts_with_terms(spark, data_root):
+    from repostlens.functions.text import terms
+    from repostlens.plans.feed import account_topics, distinct_posts, english_followed
+
+    data_dir = f"{data_root}/odd"
+    rows = account_topics(spark, data_dir, max_iter=3).collect()
+    posts = distinct_posts(english_followed(spark, data_dir)).select("user_id", terms("text").alias("terms")).collect()
+    written = Counter(p["user_id"] for p in posts if p["terms"])
+    assert written and {(r["user_id"], r["topic"]): r["n_posts"] for r in rows} == {
+        (user, topic): n for user, n in written.items() for topic in range(3)}
+    assert len({(r["topic"], tuple(r["terms"])) for r in rows}) == 3
+    for user in written:
+        assert abs(sum(r["share"] for r in rows if r["user_id"] == user) - 1) < 1e-6
