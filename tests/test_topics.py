@@ -1,8 +1,8 @@
-import pytest
 """Topic model: planted topics are recovered, and fitted output keeps its invariants."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from repostlens.operators.topics import trending_terms
