@@ -128,7 +128,7 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
                 ranks = store.bucketed(ranks, f"ranks_{round_no}", "id", num_partitions, partitioned=True)
         totals = totals.get
     finally:
-        store.close()
+        store.close(keep=["ranks"])
     if not totals["n"]:
         return ranks.select("id", F.col("rank").alias("pagerank"))
     scale = float(totals["n"]) / float(totals["total"])

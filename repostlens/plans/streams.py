@@ -17,7 +17,7 @@ from repostlens.session import work_path
 from repostlens.sources.id_lists import write_ids
 from repostlens.sources.tables import LIVE_POST_SCHEMA, TEXT_RECORD_SCHEMA
 from repostlens.streaming.count_window import (
-    CountWindow, TopicPublisher, latest_window, published_records, window_log,
+    CountWindow, TopicDrift, TopicPublisher, drift_records, latest_window, published_records, window_log,
 )
 from repostlens.streaming.feed import TEXT_TOPIC, feed_records, followed_rows
 from repostlens.streaming.runner import path_exists, run_foreach_batch, run_stream, run_to_files, table_stream
@@ -101,6 +101,40 @@ def bot_free_feed(spark: SparkSession, data_dir: str, threshold: float = bots.RA
                              work_path(spark, "bot-free-feed"), threshold)
 
 
+def hourly_volume_job(stream: DataFrame, ids: DataFrame, out_dir: str, max_delay: int = 3600) -> DataFrame:
+    """Count the English posts of ``ids`` per account and hour of creation, from a live stream.
+
+    A row received more than ``max_delay`` seconds after its creation is late: it is
+    counted in ``n_late_rows``, each delivery by itself, and not in ``n_posts``, the
+    number of different posts. Returns user_id, hour, n_posts, n_late_rows.
+
+    Redelivered posts are dropped on arrival, with state that a watermark bounds; a copy
+    that outlives the state is found when the saved ids are counted. Both kinds of rows go
+    to files under ``out_dir``, so a later run with that folder continues the counts.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("created_at") / 3_600_000_000) * 3600)
+    late = F.unix_micros("received_at") - F.unix_micros("created_at") > max_delay * 1_000_000
+    rows = followed_rows(stream, ids).select(
+        "user_id", hour.alias("hour"), "post_id", late.alias("late"),
+        # A creation time ahead of the clock must not move the watermark past rows in time.
+        F.least("created_at", "received_at").alias("seen_at"))
+    in_time = (rows.where(~F.col("late")).withWatermark("seen_at", f"{max_delay + 1} seconds")
+               .dropDuplicatesWithinWatermark(["user_id", "hour", "post_id"]))
+    kept = [part.select("user_id", "hour", "post_id", "late") for part in (in_time, rows.where("late"))]
+    run_to_files(kept[0].unionByName(kept[1]), f"{out_dir}/rows", f"{out_dir}/checkpoint")
+    return stream.sparkSession.read.parquet(f"{out_dir}/rows").groupBy("user_id", "hour").agg(
+        F.count_distinct(F.when(~F.col("late"), F.col("post_id"))).alias("n_posts"),
+        F.count_if("late").alias("n_late_rows"))
+
+
+def hourly_followed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English live posts per followed account and hour of creation, late rows counted apart."""
+    from repostlens.plans.feed import followed_ids
+
+    return hourly_volume_job(live_post_stream(spark, data_dir), followed_ids(spark, data_dir),
+                             work_path(spark, "hourly-volume"))
+
+
 # -- text topic -----------------------------------------------------------------------
 
 def text_records_job(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -172,6 +206,20 @@ def topic_history(stream: DataFrame, out_dir: str, n: int = WINDOW) -> DataFrame
     return published_records(stream.sparkSession, f"{out_dir}/published")
 
 
+def topic_drift_job(stream: DataFrame, out_dir: str, n: int = WINDOW, period_hours: int = 6, **fit_params) -> DataFrame:
+    """Refit topics on each full window and compare them with the fit before, kept under ``out_dir``.
+
+    Returns, for all fits so far, period (start of the window's newest period), topic,
+    terms, n_shared and previous_topic (see ``TopicDrift``).
+    """
+    from repostlens.plans.text_topics import window_topics
+
+    drift = TopicDrift(f"{out_dir}/drift", lambda w: window_topics(w, **fit_params), period_hours)
+    handler = CountWindow(stream.sparkSession, f"{out_dir}/state", n, drift)
+    run_foreach_batch(stream.select("partition", "offset", "timestamp", "value"), handler, f"{out_dir}/checkpoint")
+    return drift_records(stream.sparkSession, f"{out_dir}/drift").drop("batch_id")
+
+
 # -- SQL restatements of the final results ---------------------------------------------
 
 _FOLLOWED_IDS_SQL = (
@@ -186,6 +234,11 @@ FROM live_posts WHERE lang = 'en' AND "user".id IN ({_FOLLOWED_IDS_SQL})"""
 INFLUENCER_FEED_SQL = f"""SELECT 'post_text' AS topic, NULL::VARCHAR AS key, text AS value
 FROM live_posts WHERE lang = 'en' AND "user".id IN ({_FOLLOWED_IDS_SQL})"""
 
+HOURLY_FOLLOWED_VOLUME_SQL = f"""SELECT "user".id AS user_id, date_trunc('hour', created_at) AS hour,
+       count(DISTINCT id) FILTER (WHERE received_at - created_at <= INTERVAL 1 HOUR)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE received_at - created_at > INTERVAL 1 HOUR)::BIGINT AS n_late_rows
+FROM live_posts WHERE lang = 'en' AND "user".id IN ({_FOLLOWED_IDS_SQL}) GROUP BY ALL"""
+
 STREAM_TEXT_RECORDS_SQL = """SELECT partition, "offset", "timestamp", value FROM text_records WHERE topic = 'post_text'"""
 
 STREAM_COUNT_WINDOW_SQL = f"""SELECT partition, "offset", "timestamp", value FROM text_records WHERE topic = 'post_text'

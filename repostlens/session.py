@@ -9,6 +9,7 @@ never falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +81,8 @@ class ScratchTables:
     ``bucketed`` writes a table bucketed by a key, so later joins and
     aggregations on that key read it in place instead of shuffling it again;
     ``plain`` writes an ordinary Parquet table. Both cut lineage. ``close``
-    removes the catalog entries this run registered; the files stay in the
-    run's own folder.
+    removes the catalog entries and files of this run, but for the tables it is
+    told to keep.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -90,6 +91,7 @@ class ScratchTables:
         self.root = work_path(spark, job)
         self.tag = uuid.uuid4().hex[:12]
         self.tables: list[str] = []
+        self.names: list[str] = []
 
     def bucketed(self, df: DataFrame, name: str, column: str, buckets: int,
                  partitioned: bool = False) -> DataFrame:
@@ -99,6 +101,7 @@ class ScratchTables:
         if not partitioned:
             # One task per bucket, so each bucket is one file instead of one per task.
             df = df.repartition(buckets, column)
+        self.names.append(name)
         (df.write.bucketBy(buckets, column).mode("error")
          .option("path", f"{self.root}/{name}").saveAsTable(table))
         self.tables.append(table)
@@ -106,10 +109,14 @@ class ScratchTables:
 
     def plain(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
+        self.names.append(name)
         df.write.mode("error").parquet(path)
         return self.spark.read.parquet(path)
 
-    def close(self) -> None:
+    def close(self, keep: Sequence[str] = ()) -> None:
         for table in self.tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.tables = []
+        for name in set(self.names).difference(keep):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.tables, self.names = [], []

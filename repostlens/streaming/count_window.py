@@ -173,6 +173,54 @@ def published_records(spark: SparkSession, sink_dir: str) -> DataFrame:
     return out.select(F.col("batch_id").cast("long"), "topic", "key", "value", "term_rank")
 
 
+DRIFT_SCHEMA = "batch_id long, period timestamp, topic int, terms array<string>, n_shared int, previous_topic int"
+
+
+def best_match(terms: list[str], earlier: dict[int, list[str]]) -> tuple[int, int | None]:
+    """The most ``terms`` that one earlier topic shares, and that topic: the lowest on ties, None if no term is shared."""
+    shared, topic = max(((len(set(terms) & set(old)), -t) for t, old in earlier.items()), default=(0, 0))
+    return shared, -topic if shared else None
+
+
+class TopicDrift:
+    """``on_window`` callback: refit the topic model and tell how far its topics match the fit before.
+
+    The fit of batch ``b`` goes to ``sink_dir/batch_id=b``, one row per topic. The fit before is
+    read from there too, so it survives a restart, and a replayed batch replaces its own rows.
+    A window without terms gives no fit.
+    """
+
+    def __init__(self, sink_dir: str, fit: Callable[[DataFrame], DataFrame], period_hours: int = 6):
+        self.sink_dir = sink_dir.rstrip("/")
+        self.fit = fit
+        self.period_seconds = period_hours * 3600
+
+    def __call__(self, window: DataFrame, batch_id: int) -> None:
+        topics: dict[int, list[str]] = {}
+        for row in self.fit(window).orderBy("topic", "term_rank").collect():
+            topics.setdefault(row["topic"], []).append(row["term"])
+        if not topics:
+            return
+        spark = window.sparkSession
+        saved = drift_records(spark, self.sink_dir).where(F.col("batch_id") < batch_id)
+        last = saved.agg(F.max("batch_id")).first()[0]
+        earlier = {r["topic"]: r["terms"] for r in saved.where(F.col("batch_id") == last).collect()} if last is not None else None
+        rows = [(topic, terms, *((None, None) if earlier is None else best_match(terms, earlier)))
+                for topic, terms in topics.items()]
+        newest = window.agg(F.unix_micros(F.max(F.col("timestamp").cast("timestamp")))).first()[0] // 1_000_000
+        period = F.timestamp_seconds(F.lit(newest - newest % self.period_seconds)).alias("period")
+        (spark.createDataFrame(rows, "topic int, terms array<string>, n_shared int, previous_topic int")
+         .select(period, "*").coalesce(1).write.mode("overwrite").parquet(f"{self.sink_dir}/batch_id={batch_id}"))
+
+
+def drift_records(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All fits that ``TopicDrift`` saved: batch_id, period, topic, terms, n_shared, previous_topic."""
+    out = read_if_present(spark, sink_dir, DRIFT_SCHEMA)
+    if out is None:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    return out.select("batch_id", "period", "topic", "terms", "n_shared", "previous_topic")
+
+
 def count_window(stream: DataFrame, n: int, state_dir: str,
                  on_window: Callable[[DataFrame, int], None] | None = None,
                  order_by: Sequence[str] = RECORD_ORDER):

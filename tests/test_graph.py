@@ -184,3 +184,17 @@ def test_account_groups(spark):
     edges = [(n, n + 1) for n in range(10, 30)] + [(7, 7), (big, big + 1), (big + 1, big), (big, big)]
     found = {r["id"]: (r["group_id"], r["group_size"]) for r in account_groups(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert found == {**{n: (10, 21) for n in range(10, 31)}, 7: (7, 1), big: (big, 2), big + 1: (big, 2)}
+
+
+def test_pagerank_leaves_only_its_ranks(spark):
+    from pathlib import Path
+
+    from repostlens.operators.pagerank import pagerank
+    from repostlens.session import checkpoint_root
+
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("pagerank-*"))
+    scores = pagerank(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long"))
+    assert scores.count() == 3
+    (run,) = set(root.glob("pagerank-*")) - before
+    assert [table.name for table in run.iterdir()] == ["ranks"]

@@ -27,6 +27,7 @@ QUERIES = [
     (feed, "feed_delay"), (feed, "spreading_posts"), (text_topics, "rising_terms"),
     (streams, "stream_followed_posts"), (streams, "influencer_feed"), (streams, "bot_free_feed"),
     (streams, "stream_text_records"), (streams, "stream_count_window"), (streams, "stream_window_size"),
+    (streams, "hourly_followed_volume"),
 ]
 
 FUNCTION_NAMES = {"remove_stop_words": "remove_stop_words_query"}

@@ -193,3 +193,35 @@ def test_feed_and_record_jobs_resume_after_a_stop(spark, tmp_path):
         kept = text_records_job(spark.readStream.schema(TEXT_RECORD_SCHEMA).parquet(str(tmp_path / "records")), str(tmp_path / "kept"))
     assert sorted(r["value"] for r in feed.collect()) == ["text 0 1", "text 0 2", "text 1 1", "text 1 2"]
     assert sorted(r["offset"] for r in kept.collect()) == [0, 1, 2, 10, 11, 12]
+
+
+def test_hourly_volume_counts_late_rows_apart_and_resumes(spark, tmp_path):
+    """Two runs: a post delivered again counts once, a late row never counts as a post."""
+    def post(id_, created, delay_minutes, user=1, lang="en"):
+        at = BASE + dt.timedelta(minutes=created)
+        return id_, at, lang, "text", (user,), None, at + dt.timedelta(minutes=delay_minutes)
+
+    first = [post(1, 0, 0), post(1, 0, 5), post(2, 59, 0), post(3, 60, 0), post(9, 61, 0, user=2), post(8, 62, 0, lang="fr")]
+    second = [post(1, 0, 60), post(1, 0, 61), post(1, 0, 61), post(4, 30, 60), post(5, 200, 0), post(6, 100, 101)]
+    ids = spark.createDataFrame([(1,)], "id long")
+    for rows in (first, second):
+        spark.createDataFrame(rows, LIVE_POST_SCHEMA).write.mode("append").parquet(str(tmp_path / "posts"))
+        stream = spark.readStream.schema(LIVE_POST_SCHEMA).parquet(str(tmp_path / "posts"))
+        counts = streams.hourly_volume_job(stream, ids, str(tmp_path / "job"))
+    found = {(r["user_id"], (r["hour"] - BASE).seconds // 3600): (r["n_posts"], r["n_late_rows"]) for r in counts.collect()}
+    assert found == {(1, 0): (3, 2), (1, 1): (1, 1), (1, 3): (1, 0)}
+
+
+def test_topic_drift_compares_with_the_fit_before_a_restart(spark, tmp_path):
+    from repostlens.streaming.count_window import TopicDrift, best_match, drift_records
+
+    assert best_match(["a", "b"], {0: ["c"], 1: ["b"], 2: ["a"]}) == (1, 1)
+    assert best_match(["a"], {0: ["c"]}) == (0, None)
+    fits = [[(0, 0, "alpha"), (0, 1, "bravo"), (1, 0, "delta")], [], [(0, 0, "delta"), (1, 0, "bravo"), (1, 1, "alpha")]]
+    for batch, terms in [*enumerate(fits), (2, fits[2])]:  # the last batch is replayed
+        fit = spark.createDataFrame(terms, "topic int, term_rank int, term string")
+        TopicDrift(str(tmp_path), lambda window, fit=fit: fit)(records(spark, [7 * 3600 + batch]), batch)
+    rows = drift_records(spark, str(tmp_path)).orderBy("batch_id", "topic").collect()
+    assert [tuple(r)[2:] for r in rows] == [
+        (0, ["alpha", "bravo"], None, None), (1, ["delta"], None, None), (0, ["delta"], 1, 1), (1, ["bravo", "alpha"], 2, 0)]
+    assert {r["period"] for r in rows} == {BASE + dt.timedelta(hours=6)}
