@@ -191,7 +191,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
     """
     grouped = group_documents(docs, shingle, max_bits).where("doc_id = component_id")
     ids = cut_lineage(grouped.groupBy("doc_id").agg(F.count("*").alias("_copies")))
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    # The kept ids grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
+    kept = docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
     repeated = ids.where("_copies > 1").select("doc_id")
     if repeated.isEmpty():
         return kept.select(*docs.columns)
