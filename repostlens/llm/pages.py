@@ -21,10 +21,13 @@ from repostlens.llm.batches import add_text_columns
 from repostlens.llm.labelled_pages import labelled_pages
 from repostlens.sources.tables import read_table
 
-# Comments, elements whose content is never text, declarations, and tags.
+# Attributes up to the end of a tag. A slash that ends an unquoted value belongs to the value.
+_ATTRIBUTES = r"(?:[^>=/]++|/(?!>)|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
+# Comments, elements whose content is never text (empty if the tag closes itself), declarations, and tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select)(?=[\s/>])"
+    rf"(?:{_ATTRIBUTES}/>|.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(?:/?[a-z]|[!?/])[^>]*+>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -29,3 +29,11 @@ def test_page(spark, model):
     assert texts[1] == "Fish & chips Onetwo é x. Short end."
     assert texts[2] == texts[3] == "" and len(texts) == 5
     assert main_text(found.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("element", [
+    "<svg-icon name=x></svg-icon>", "<title-bar>Home</title-bar>", "<svg/>", "<svg class='a>b' />", "<SVG\nwidth=1 />",
+    '<script src="a.js"/>', "<script src=/a/>var a = 1;</script>", "<svg><path d=''/><title>Icon</title></svg>"])
+def test_text_after_an_element_without_text_is_kept(element):
+    page = f"<body>{element}<article><p>First.</p>{element}<p>Last.</p></article></body>"
+    assert [text for text, _ in leaf_blocks(page) if text != "Home"] == ["First.", "Last."]
