@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns
-from repostlens.llm.chunk_cache import ChunkCache, to_byte_characters, trim
+from repostlens.llm.chunk_cache import MAX_CHARS, ChunkCache, to_byte_characters, trim
 from repostlens.sources.tables import read_table
 
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
@@ -122,7 +122,9 @@ class WordEncoder:
         for word in self.words.findall(text.lower()):
             found = self.encoded.get(word)
             if found is None:
-                found = self.encoded[word] = self.encode_word(to_byte_characters(word))
+                found = self.encode_word(to_byte_characters(word))
+                if len(word) <= MAX_CHARS:
+                    self.encoded[word] = found
             ids += found
         trim(self.encoded, MAX_WORDS)
         return ids

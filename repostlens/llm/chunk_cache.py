@@ -8,6 +8,8 @@ import numpy as np
 
 # Remembered chunks. More are forgotten again, which costs time but changes no result.
 MAX_CHUNKS = 150_000
+# Longer chunks are not remembered: they seldom come again, and the memory would have no bound in bytes.
+MAX_CHARS = 64
 
 
 def trim(memory: dict, size: int) -> None:
@@ -40,6 +42,7 @@ class ChunkCache:
     """Token ids of space-separated chunks, as the bytes of 32-bit integers.
 
     ``encode`` turns a list of unseen chunks into the bytes of each one's ids.
+    Chunks of more than ``MAX_CHARS`` characters are encoded each time.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], max_chunks: int = MAX_CHUNKS):
@@ -52,4 +55,8 @@ class ChunkCache:
         known = self.known
         new = list(set().union(*chunked).difference(known))
         known.update(zip(new, self.encode(new)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype="<u4") for chunks in chunked]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype="<u4") for chunks in chunked]
+        for chunk in new:
+            if len(chunk) > MAX_CHARS:
+                del known[chunk]
+        return ids

@@ -40,8 +40,9 @@ _FOOTER = "<QQQ"
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 4096
 DICTIONARY_BYTES = 64 << 10
 OUTPUT_IDS = 2_000_000
-# A space next to other white space belongs to a longer token, so such texts are not cut at spaces.
+# A space next to other white space may belong to a longer token, so texts with such spaces are cut at the others only.
 _WIDE_SPACE = re.compile(r" \s|\s ")
+_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
 @lru_cache(maxsize=2)
@@ -87,7 +88,7 @@ def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
 
     def chunks(text: str) -> list[str]:
         if _WIDE_SPACE.search(text):
-            return [text]
+            return _SINGLE_SPACE.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + chunk for chunk in rest]] if first else [" " + chunk for chunk in rest]
 

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from repostlens.llm.bpe import OffsetTable, WordEncoder, decode_ids, encode_texts
+from repostlens.llm.chunk_cache import MAX_CHARS, ChunkCache
 from repostlens.llm.token_files import TokenReader, read_token_files, text_encoder, write_token_files
 from repostlens.session import work_path
 
@@ -36,6 +37,23 @@ def test_encoders_equal_the_library():
     assert [ids.tolist() for ids in text_encoder(byte)(texts())] == [e.ids + [2] for e in expected]
 
 
+def test_only_short_chunks_are_remembered(monkeypatch):
+    caches = []
+    start = ChunkCache.__init__
+    monkeypatch.setattr(ChunkCache, "__init__", lambda self, *args: caches.append(self) or start(self, *args))
+    byte = tokenizer_json("byte_bpe_50k.json")
+    encode = text_encoder(byte, 3)
+    # Made up for the test: prose with double spaces and indents, and text without spaces.
+    prose = [f"Line {n} ends here.  The next one\n    follows it." * 9 for n in range(50)] + ["日本語" * 200, "x" * 500, "日本語" * 200]
+    expected = [e.ids + [3] for e in Tokenizer.from_str(byte).encode_batch(prose, add_special_tokens=False)]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encode(prose)] == expected
+    assert 0 < max(map(len, caches[0].known)) <= MAX_CHARS
+    encoder = WordEncoder(tokenizer_json("word_bpe_49k.json"))
+    assert encoder.encode_chunk("日本語" * 200) == encoder.encode_chunk("日本語" * 200)
+    assert not encoder.encoded
+
+
 def test_ids_through_spark(spark):
     word = tokenizer_json("word_bpe_49k.json")
     docs = spark.createDataFrame([(n, t, "old") for n, t in enumerate([None, *ODD])], "doc_id long, text string, ids string")
