@@ -1,16 +1,15 @@
 """Turn conversations of different layouts into one chat format, with DataFrame operations only.
 
 Datasets store chats as message lists, prompt and answer columns, or one row per
-turn. The field paths that a record fills identify its layout; a table of
-fingerprints of such path sets selects the mapping to turns. Turns are then
-rendered with a template whose control strings cannot be forged by the texts.
+turn. A record has the first known layout whose required fields it fills, and the
+layout says how to map it to turns. Turns are then rendered with a template whose
+control strings cannot be forged by the texts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,10 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: the paths it must and may fill, and its turns as SQL (an array of role, text)."""
+    """A record layout: the paths it must and may fill, and its turns as SQL (an array of role, text).
+
+    Optional columns stand in braces in the SQL; those that a table lacks are null.
+    """
 
     required: tuple[str, ...]
     optional: tuple[str, ...]
@@ -41,50 +43,66 @@ LAYOUTS = (
            "transform(messages, m -> named_struct('role', m.role, 'text', m.content))"),
     Layout(("conversations[].from", "conversations[].value"), (),
            f"transform(conversations, m -> named_struct('role', {_SPEAKERS}, 'text', m.value))"),
-    Layout(("prompt",), ("completion",),
-           f"array({_message('user', 'prompt')}, {_message('assistant', 'completion')})"),
-    Layout(("prompt",), ("response",),
-           f"array({_message('user', 'prompt')}, {_message('assistant', 'response')})"),
-    Layout(("instruction",), ("input", "output"),
-           f"array({_message('user', 'concat_ws(chr(10), instruction, input)')}, {_message('assistant', 'output')})"),
-    # One row per turn; any of its fields may be missing.
-    Layout((), ("role", "text"), "array(named_struct('role', role, 'text', text))"),
+    Layout(("prompt",), ("completion", "response", "output"),
+           f"array({_message('user', 'prompt')}, "
+           f"{_message('assistant', 'coalesce({completion}, {response}, {output})')})"),
+    Layout(("instruction",), ("input", "output", "response", "completion"),
+           f"array({_message('user', 'concat_ws(chr(10), instruction, {input})')}, "
+           f"{_message('assistant', 'coalesce({output}, {response}, {completion})')})"),
+    # One row per turn. In a table with both columns, any of them may be null.
+    Layout((), ("role", "text"), "array(named_struct('role', {role}, 'text', {text}))"),
+    Layout(("text",), ("role",), "array(named_struct('role', {role}, 'text', text))"),
 )
+_NULL = "CAST(NULL AS string)"
+_TURNS = "array<struct<role: string, text: string>>"
 
 
 def _paths(field: T.StructField) -> list[str]:
-    """Nested paths of a column, with [] for list items."""
+    """Nested paths of a column in lower case, with [] for list items."""
     def below(name: str, kind: T.DataType) -> list[str]:
         if isinstance(kind, T.ArrayType):
             return below(f"{name}[]", kind.elementType)
         if isinstance(kind, T.StructType):
             return [p for f in kind for p in below(f"{name}.{f.name}", f.dataType)]
         return [name]
-    return below(field.name, field.dataType)
+    return [path.lower() for path in below(field.name, field.dataType)]
+
+
+def _top(path: str) -> str:
+    """The column that a path lies in."""
+    return path.partition("[]")[0]
 
 
 def layout_turns(records: DataFrame) -> Column:
-    """Turns of each record: an array of (role, text), empty if no layout fits.
+    """Turns of each record: an array of (role, text), empty if it fills no column that a layout knows.
 
-    Paths that no layout knows are ignored, so extra columns do no harm.
+    The first layout in ``LAYOUTS`` that a record fits gives all its turns, so other
+    columns do no harm. A table that fits no layout raises ``ValueError``; a record
+    that fills known columns and still fits none fails the query.
     """
-    known = {p for layout in LAYOUTS for p in (*layout.required, *layout.optional)}
-    columns = {f.name: sorted(set(_paths(f)) & known) for f in records.schema}
-    columns = {name: paths for name, paths in columns.items() if paths}
-    present = {p for paths in columns.values() for p in paths}
-    filled = F.array_sort(F.flatten(F.array(
-        F.array().cast("array<string>"),
-        *[F.when(F.col(name).isNotNull(), F.array(*map(F.lit, paths))).otherwise(F.array().cast("array<string>"))
-          for name, paths in columns.items()])))
-    fingerprint = F.xxhash64(F.array_join(filled, ","))
-
-    turns = F.expr("CAST(array() AS array<struct<role: string, text: string>>)")
-    for layout in reversed(LAYOUTS):
-        if not present.issuperset((*layout.required, *layout.optional)):
-            continue
-        fits = [F.xxhash64(F.lit(",".join(sorted((*layout.required, *some)))))
-                for n in range(len(layout.optional) + 1) for some in combinations(layout.optional, n)]
-        turns = F.when(reduce(Column.__or__, [fingerprint == f for f in fits]), F.expr(layout.turns)).otherwise(turns)
+    present = {p for field in records.schema for p in _paths(field)}
+    columns = {f.name.lower(): f for f in records.schema}
+
+    def usable(layout: Layout) -> bool:
+        # An optional column of another type holds something that the layout would lose.
+        return (present.issuperset(layout.required or layout.optional)
+                and all(p in present or p not in columns for p in layout.optional))
+
+    def filled(name: str) -> Column:
+        column = F.col(f"`{columns[name].name}`")
+        return F.size(column) > 0 if isinstance(columns[name].dataType, T.ArrayType) else column.isNotNull()
+
+    layouts = [layout for layout in LAYOUTS if usable(layout)]
+    if not layouts:
+        raise ValueError(f"no chat layout fits the columns {', '.join(records.columns)}")
+    known = sorted({_top(p) for layout in LAYOUTS for p in (*layout.required, *layout.optional)} & set(columns))
+    names = F.concat_ws(", ", *[F.when(filled(name), name) for name in known])
+    turns = F.when(names != "", F.raise_error(F.concat(F.lit("no chat layout fits a record that fills: "), names)).cast(_TURNS)
+                   ).otherwise(F.array().cast(_TURNS))
+    for layout in reversed(layouts):
+        fits = reduce(Column.__and__, [filled(name) for name in sorted(set(map(_top, layout.required)))], F.lit(True))
+        given = {p: p if p in present else _NULL for p in layout.optional}
+        turns = F.when(fits, F.expr(layout.turns.format(**given))).otherwise(turns)
     return F.filter(turns, lambda turn: turn.isNotNull())
 
 

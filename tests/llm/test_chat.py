@@ -39,6 +39,12 @@ def test_turn_rows_survive_the_round_trip(spark):
     ("id long, prompt string, completion string", (1, "q", "a")),
     ("id long, prompt string, response string", (1, "q", "a")),
     ("id long, instruction string, input string, output string", (1, "q", None, "a")),
+    # Tables without an optional column, and with a filled column that another layout knows.
+    ("id long, instruction string, output string", (1, "q", "a")),
+    ("id long, instruction string, response string", (1, "q", "a")),
+    ("id long, instruction string, input string, output string, text string", (1, "q", None, "a", "q a")),
+    ("id long, text string, messages array<struct<role: string, content: string>>", (1, "q a", [("user", "q"), ("assistant", "a")])),
+    ("id long, Prompt string, Response string, messages array<struct<role: string, content: string>>", (1, "q", "a", [])),
 ])
 def test_layouts_lead_to_the_same_turns(spark, schema, row):
     chats = format_chats(spark.createDataFrame([row], schema), conversation="id")
@@ -53,5 +59,18 @@ def test_layouts_can_differ_by_row(spark):
     assert counts == {1: 1, 2: 2, 3: 0}
 
 
+def test_a_prompt_alone_is_a_turn(spark):
+    chats = format_chats(spark.createDataFrame([(1, "q")], "id long, prompt string"), "id")
+    assert [tuple(t) for t in chats.select(read_turns(F.col("formatted")).alias("t")).first().t] == [("user", "q")]
+
+
+def test_records_without_a_layout_are_reported(spark):
+    with pytest.raises(ValueError, match="question, answer"):
+        format_chats(spark.createDataFrame([(1, "q", "a")], "id long, question string, answer string"), "id")
+    rows = spark.createDataFrame([(1, "q", "a"), (2, None, "a")], "id long, prompt string, completion string")
+    with pytest.raises(Exception, match="no chat layout fits a record that fills: completion"):
+        format_chats(rows, "id").collect()
+
+
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), turn="turn").count() == 0
