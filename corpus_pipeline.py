@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repostlens.llm.bpe import encode_and_decode
 from repostlens.llm.mixing import mixed_documents
@@ -32,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source weights ask for; ``n_chars`` follows texts cut at a source's budget."""
-    return mixed_documents(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Whole documents, as often as the source weights ask for."""
+    return mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

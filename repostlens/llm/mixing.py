@@ -126,8 +126,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHT
                     seed: int = 11) -> DataFrame:
     """The mix itself, with the columns of ``docs``: what ``mix_sources`` decides, carried out.
 
-    A document appears as often as the mix takes it; the copy at a source's cut
-    keeps its leading words only. Documents without words are left out.
+    A document appears as often as the mix takes it, always whole: with the document at
+    its cut, a source passes its target by less than that document. Documents without
+    words are left out.
     """
     sized = cut_lineage(docs.select("source", word_count("text").alias("size"), *_keys(seed)))
     packed = docs.where(F.col("text").rlike(WORD)).select(
@@ -135,21 +136,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHT
     rows = _with_source(packed, _plan(sized, weights, max_epochs))
     whole = rows.where("range <> cut_range").select(
         "doc", (F.col("epochs") + (F.col("range") <= F.col("full_until")).cast("long")).alias("copies"))
-    cut = _cut_rows(rows.withColumn("size", word_count("text")))
-    complete = F.col("partial") == F.col("size")
-    at_cut = cut.select("doc", (F.col("epochs") + complete.cast("long")).alias("copies"))
-    shortened = cut.where(~complete & (F.col("partial") > 0)).select(
-        F.col("doc").withField("text", leading_words("text", F.col("partial"))).alias("doc"), F.lit(1).alias("copies"))
-    mixed = whole.unionByName(at_cut).unionByName(shortened).where("copies > 0")
+    at_cut = _cut_rows(rows.withColumn("size", word_count("text"))).select(
+        "doc", (F.col("epochs") + (F.col("partial") > 0).cast("long")).alias("copies"))
+    mixed = whole.unionByName(at_cut).where("copies > 0")
     return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
-def leading_words(text: str | Column, n: Column) -> Column:
-    """The first ``n`` words of a text with the white space between them."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.array_join(F.slice(pieces, F.lit(1), n.cast("int")), "")
-
-
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the default mix takes of every document in ``documents``."""
     return mix_sources(read_table(spark, data_dir, "documents")).select(

@@ -46,15 +46,26 @@ def test_every_source_takes_its_target_exactly(spark):
     assert taken == {source: math.floor(t + 0.5) for source, t in target.items()}
 
 
-def test_the_mix_holds_the_words_it_announces(spark):
+def test_the_mix_holds_whole_documents_as_often_as_announced(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA)
-    announced = {r.source: r.n for r in mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    announced, cut = defaultdict(int), defaultdict(list)
+    for r in mix_sources(docs).where("size > 0").collect():
+        announced[r.doc_id, r.source] += -(-r.taken // r.size)
+        if r.taken % r.size:
+            cut[r.source].append(r.size - r.taken % r.size)
+    assert cut and all(len(missing) == 1 for missing in cut.values())
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    held = defaultdict(int)
+    texts = {(doc_id, source, text) for doc_id, source, text, _ in corpus()}
+    held, size = defaultdict(int), defaultdict(int)
     for r in mixed.collect():
-        held[r.source] += len(words(r.text))
-    assert held == {source: n for source, n in announced.items() if n}
+        assert (r.doc_id, r.source, r.text) in texts
+        held[r.doc_id, r.source] += 1
+        size[r.source] += len(words(r.text))
+    assert held == {document: n for document, n in announced.items() if n}
+    # Each source holds its target and the rest of the one document at its cut.
+    target = {r.source: r.n for r in mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    assert size == {source: n + sum(cut[source]) for source, n in target.items() if n}
 
 
 def test_empty_table(spark):
