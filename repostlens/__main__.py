@@ -5,10 +5,13 @@
     python -m repostlens build-edges  --data DIR --out DIR [--mode append|overwrite]
     python -m repostlens feed         --data DIR --out DIR
     python -m repostlens topics       --data DIR --out DIR [--window 200]
+    python -m repostlens live         --data DIR --out DIR [--window 200] [--every "10 seconds"]
     python -m repostlens ids-to-topics --data DIR --out DIR [--window 200] [--threshold 1000]
 
 Steps can read what earlier ones wrote: ``--edges`` names the edge file of
-build-edges for influencers and clean-band, ``--ids`` the id list of either for feed.
+build-edges for influencers and clean-band, ``--ids`` the id list of either for feed and live.
+``live`` runs the feed and the topic job side by side and prints the progress of each poll,
+until it is interrupted; started again with the same --out, it goes on from there.
 
 DIR holds the Parquet tables (post_archive, post_id_lines, edge_lines,
 followed_id_lines, live_posts, text_records). The session's
@@ -29,7 +32,7 @@ from repostlens.sources.tables import read_table
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="repostlens", description="Run one repostlens job over a folder of Parquet tables.")
-    parser.add_argument("job", choices=["influencers", "clean-band", "build-edges", "feed", "topics", "ids-to-topics"],
+    parser.add_argument("job", choices=["influencers", "clean-band", "build-edges", "feed", "topics", "live", "ids-to-topics"],
                         help="the job to run")
     parser.add_argument("--data", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for the job's outputs")
@@ -39,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="write mode of the result: error (default), overwrite or append")
     parser.add_argument("--window", type=int, default=200,
                         help="records in the topic model's sliding window (default 200)")
+    parser.add_argument("--every", default="10 seconds", help="poll interval of live (default 10 seconds)")
     parser.add_argument("--edges", help="edge text file to rank, instead of the edge_lines table")
     parser.add_argument("--ids", help="id list to follow, instead of the followed_id_lines table")
     args = parser.parse_args(argv)
@@ -73,6 +77,15 @@ def main(argv: list[str] | None = None) -> None:
 
         ids = read_ids(spark, args.ids) if args.ids else followed_ids(spark, args.data)
         influencer_feed_job(live_post_stream(spark, args.data), ids, out)
+    elif args.job == "live":
+        from repostlens.plans.feed import followed_ids
+        from repostlens.plans.live import PollReport, start_live_topics
+        from repostlens.plans.streams import live_post_stream
+
+        spark.streams.addListener(PollReport(lambda poll: print(json.dumps(poll), flush=True)))
+        ids = read_ids(spark, args.ids) if args.ids else followed_ids(spark, args.data)
+        start_live_topics(live_post_stream(spark, args.data), ids, out, args.every, args.window)
+        spark.streams.awaitAnyTermination()
     elif args.job == "ids-to-topics":
         from repostlens.plans.jobs import ids_to_topics_job
 

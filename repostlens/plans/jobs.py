@@ -19,13 +19,12 @@ from repostlens.operators import bots, topics
 from repostlens.operators.graph import vertex_count
 from repostlens.operators.pagerank import pagerank, rank_band
 from repostlens.operators.posts import latest
-from repostlens.session import cut_lineage, work_path
+from repostlens.session import cut_lineage, path_exists, work_path
 from repostlens.sources.edge_files import edge_line_rejects, parse_edge_lines, read_edge_lines
 from repostlens.sources.id_lists import read_ids, write_ids
 from repostlens.sources.records import route_topic_terms
 from repostlens.sources.tables import read_table
 from repostlens.streaming.feed import TEXT_TOPIC, english_followed_stream
-from repostlens.streaming.runner import path_exists
 
 
 @dataclass

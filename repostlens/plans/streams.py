@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostlens.operators import bots
-from repostlens.session import work_path
+from repostlens.session import path_exists, work_path
 from repostlens.sources.id_lists import write_ids
 from repostlens.sources.tables import LIVE_POST_SCHEMA, TEXT_RECORD_SCHEMA
 from repostlens.streaming.count_window import (
     CountWindow, TopicDrift, TopicPublisher, drift_records, latest_window, published_records, window_log,
 )
 from repostlens.streaming.feed import TEXT_TOPIC, feed_records, followed_rows
-from repostlens.streaming.runner import path_exists, run_foreach_batch, run_stream, run_to_files, table_stream
+from repostlens.streaming.runner import run_foreach_batch, run_stream, run_to_files, table_stream
 
 WINDOW = 200
 

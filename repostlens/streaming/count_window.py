@@ -8,7 +8,8 @@ so a large batch is reduced on every partition first), then writes the result as
 a snapshot. A late record enters only if it ranks among the latest ``n``.
 
 State lives in two snapshot slots that are overwritten in turn. Each snapshot
-carries a header row with its batch id and the running count of records seen.
+carries a header row for each of the latest batches: its id, the running count of
+records seen and the size of the window.
 A batch reads the newest snapshot older than itself and writes the other slot,
 so a replayed batch rebuilds the same window, a restart continues from the
 newest complete snapshot, and the stored state never exceeds two windows.
@@ -36,9 +37,14 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("value", T.StringType()),
+    T.StructField("n_window", T.LongType()),
+    T.StructField("ready", T.BooleanType()),
 ])
 
+LOG_COLUMNS = ("batch_id", "n_seen", "n_window", "ready")
 LOG_SCHEMA = "batch_id bigint, n_seen bigint, n_window bigint, ready boolean"
+# Batches whose counts a snapshot keeps.
+LOG_BATCHES = 100
 
 
 def advance_window(window: DataFrame, batch: DataFrame, n: int,
@@ -51,8 +57,8 @@ class CountWindow:
     """``foreachBatch`` handler keeping the ``n`` latest records in snapshot slots.
 
     ``on_window(window, batch_id)`` is called after a batch that brought records
-    once ``n`` records have arrived in total. Each batch's counts are written to
-    ``state_dir/log/batch_id=<id>``.
+    once ``n`` records have arrived in total. The counts of the latest
+    ``LOG_BATCHES`` batches stay in the snapshots.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, n: int,
@@ -67,30 +73,24 @@ class CountWindow:
     def slot_path(self, slot: int) -> str:
         return f"{self.state_dir}/slot={slot}"
 
-    def log_path(self) -> str:
-        return f"{self.state_dir}/log"
-
     def _read_slot(self, slot: int):
         snap = read_if_present(self.spark, self.slot_path(slot), SNAPSHOT_SCHEMA)
         if snap is None:
             return None
-        header = snap.where("is_header").select("batch_id", "n_seen").collect()
-        if not header:
-            return None
-        return header[0]["batch_id"], header[0]["n_seen"], snap
-
-    def previous(self, batch_id: int):
-        """(slot, n_seen, window rows) of the newest snapshot older than ``batch_id``."""
-        best = None
-        for slot in (0, 1):
-            found = self._read_slot(slot)
-            if found and found[0] < batch_id and (best is None or found[0] > best[1]):
-                best = (slot, found[0], found[1], found[2])
-        if best is None:
-            empty = self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-            return None, 0, empty.select(*WINDOW_COLUMNS)
-        slot, _, n_seen, snap = best
-        return slot, n_seen, snap.where(~F.col("is_header")).select(*WINDOW_COLUMNS)
+        log = sorted(tuple(r) for r in snap.where("is_header").select(*LOG_COLUMNS).collect())
+        return (log, snap) if log else None
+
+    def previous(self, batch_id: int) -> tuple[int | None, list[tuple], DataFrame]:
+        """(slot, log, window rows) of the newest snapshot older than ``batch_id``.
+
+        The log holds (batch_id, n_seen, n_window, ready) of the latest batches, oldest first.
+        """
+        found = [(read[0][-1][0], slot, *read) for slot in (0, 1) if (read := self._read_slot(slot))]
+        older = [snapshot for snapshot in found if snapshot[0] < batch_id]
+        if not older:
+            return None, [], self.spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*WINDOW_COLUMNS)
+        _, slot, log, snap = max(older, key=lambda snapshot: snapshot[0])
+        return slot, log, snap.where(~F.col("is_header")).select(*WINDOW_COLUMNS)
 
     def window(self, slot: int) -> DataFrame:
         snap = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.slot_path(slot))
@@ -100,50 +100,42 @@ class CountWindow:
         batch = batch_df.select(*WINDOW_COLUMNS).persist()
         try:
             n_new = batch.count()
-            prev_slot, n_seen_before, prev_rows = self.previous(batch_id)
-            n_seen = n_seen_before + n_new
+            prev_slot, log, prev_rows = self.previous(batch_id)
+            n_seen = n_new + (log[-1][1] if log else 0)
+            ready = n_seen >= self.n
             window = advance_window(prev_rows, batch, self.n, self.order_by)
-            header = self.spark.createDataFrame(
-                [(True, batch_id, n_seen, None, None, None, None)], SNAPSHOT_SCHEMA)
-            snapshot = header.unionByName(window.select(
-                F.lit(False).alias("is_header"), F.lit(batch_id).cast("long").alias("batch_id"),
-                F.lit(n_seen).cast("long").alias("n_seen"), *WINDOW_COLUMNS))
+            log = [*log[1 - LOG_BATCHES:], (batch_id, n_seen, min(self.n, n_seen), ready)]
+            headers = self.spark.createDataFrame(log, LOG_SCHEMA).withColumn("is_header", F.lit(True))
+            snapshot = headers.unionByName(window.withColumn("is_header", F.lit(False)), allowMissingColumns=True)
             slot = 0 if prev_slot is None else 1 - prev_slot
-            snapshot.coalesce(1).write.mode("overwrite").parquet(self.slot_path(slot))
+            snapshot.select(*SNAPSHOT_SCHEMA.names).coalesce(1).write.mode("overwrite").parquet(self.slot_path(slot))
         finally:
             batch.unpersist()
-        n_window = min(self.n, n_seen)
-        ready = n_seen >= self.n
-        self.spark.createDataFrame([(batch_id, n_seen, n_window, ready)], LOG_SCHEMA) \
-            .drop("batch_id").write.mode("overwrite").parquet(f"{self.log_path()}/batch_id={batch_id}")
         if self.on_window is not None and n_new > 0 and ready:
             self.on_window(self.window(slot), batch_id)
 
 
 def window_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Counts logged per micro-batch: batch_id, n_seen, n_window, ready."""
-    log = read_if_present(spark, f"{state_dir.rstrip('/')}/log")
-    if log is None:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return log.select(F.col("batch_id").cast("long"), "n_seen", "n_window", "ready")
+    """Counts of the latest micro-batches: batch_id, n_seen, n_window, ready."""
+    _, log, _ = CountWindow(spark, state_dir, 1).previous(1 << 62)
+    return spark.createDataFrame(log, LOG_SCHEMA)
 
 
 def latest_window(spark: SparkSession, state_dir: str, n: int) -> DataFrame:
     """The window after the newest complete batch (empty before the first batch)."""
-    handler = CountWindow(spark, state_dir, n)
-    _, _, rows = handler.previous(1 << 62)
-    return rows
+    return CountWindow(spark, state_dir, n).previous(1 << 62)[2]
 
 
 class TopicPublisher:
     """``on_window`` callback: refit the topic model and publish its terms as records.
 
-    With the default file sink, records of batch ``b`` go to
+    With ``sink_dir`` the records of batch ``b`` go to files under
     ``sink_dir/batch_id=b/topic=<destination>``: one folder per destination
     topic, written in overwrite mode so a replayed batch replaces its own output.
-    With ``fmt="kafka"`` each record goes to the Kafka topic named in its
-    ``topic`` column (``options`` carry ``kafka.bootstrap.servers``); Kafka
-    delivery is at least once.
+    Without it they go to the sink that ``fmt`` names, with its ``options``: to Kafka
+    (``kafka.bootstrap.servers``), where each record's ``topic`` column names its
+    topic, or to any other data source that takes records. Such a sink gets every
+    record at least once.
     """
 
     def __init__(self, sink_dir: str | None, fit: Callable[[DataFrame], DataFrame],
@@ -158,10 +150,10 @@ class TopicPublisher:
         from repostlens.sources.records import route_topic_terms, write_records
 
         records = route_topic_terms(self.fit(window), self.prefix).select("topic", "key", "value", "term_rank")
-        if self.fmt == "kafka":
-            write_records(records.select("topic", "key", "value"), "kafka", **self.options)
+        if self.sink_dir is None:
+            write_records(records.select("topic", "key", "value"), self.fmt, **self.options)
             return
-        (records.coalesce(1).write.mode("overwrite").partitionBy("topic").format(self.fmt)
+        (records.coalesce(1).write.mode("overwrite").partitionBy("topic").format(self.fmt).options(**self.options)
          .save(f"{self.sink_dir}/batch_id={batch_id}"))
 
 

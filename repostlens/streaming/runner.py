@@ -8,12 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from repostlens.sources.tables import table_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the cluster's Hadoop file system."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -53,9 +47,10 @@ def run_to_files(df: DataFrame, sink_path: str, checkpoint_path: str, available_
 
 
 def run_stream(df: DataFrame, checkpoint_path: str, fmt: str = "parquet", path: str | None = None,
-               available_now: bool = True, trigger: dict | None = None, **options) -> StreamingQuery:
+               available_now: bool = True, trigger: dict | None = None, name: str | None = None, **options) -> StreamingQuery:
     """Write a stream to any sink (files, or Kafka with ``fmt="kafka"``) with a checkpoint."""
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint_path)
+    writer = writer.queryName(name) if name else writer
     for k, v in options.items():
         writer = writer.option(k, v)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**(trigger or {}))
@@ -66,9 +61,10 @@ def run_stream(df: DataFrame, checkpoint_path: str, fmt: str = "parquet", path:
 
 
 def run_foreach_batch(df: DataFrame, handler, checkpoint_path: str, available_now: bool = True,
-                      **trigger) -> StreamingQuery:
+                      name: str | None = None, **trigger) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on each micro-batch, with a checkpoint."""
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
+    writer = writer.queryName(name) if name else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
     query = writer.start()
     if available_now:
