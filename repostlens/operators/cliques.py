@@ -1,4 +1,4 @@
-"""Repost triangles (3-cliques) as a bot signal.
+"""Repost triangles and larger cliques as a bot signal.
 
 The repost graph is made simple and undirected: self-loops are dropped and two
 accounts are adjacent if either reposted the other. Mutual mode keeps only pairs
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repostlens.session import cut_lineage
+from repostlens.session import ScratchTables, cut_lineage
 
 # Tasks over which the wedges of one account are spread.
 WEDGE_SALTS = 8
@@ -44,8 +44,20 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
-    """Every triangle of an undirected simple graph given as pairs a < b: (v1, v2, v3), v1 < v2 < v3."""
+def _closed(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """Adjacent accounts x1 < x2 that share a ``key``: (key, x1, x2), from ``groups`` (key, x) and all ``pairs``.
+
+    A key with many accounts makes far more combinations than it has rows, so it is salted.
+    """
+    o1 = groups.select(key, F.col("x").alias("x1"), F.pmod(F.xxhash64("x"), F.lit(WEDGE_SALTS)).cast("int").alias("salt"))
+    o2 = groups.select(key, F.col("x").alias("x2"), F.explode(F.sequence(F.lit(0), F.lit(WEDGE_SALTS - 1))).alias("salt"))
+    wedges = o1.join(o2, [key, "salt"]).where(F.col("x1") < F.col("x2"))
+    return wedges.join(
+        pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")), ["x1", "x2"], "left_semi").select(key, "x1", "x2")
+
+
+def _oriented(pairs: DataFrame) -> DataFrame:
+    """Each pair a < b from the end with fewer neighbours, u, to the other, x."""
     ends = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("id")), F.struct(F.col("b").alias("id")))))
     # A table of its own: adaptive execution can then split the joins where a hub has most pairs.
@@ -54,24 +66,45 @@ def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     db = deg.withColumnRenamed("id", "b").withColumnRenamed("deg", "deg_b")
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("a") < F.col("b")))
-    oriented = (
+    return (
         pairs.join(da, "a").join(db, "b")
         .select(
             F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("x"),
         )
     )
-    # An account with many out-neighbours makes far more wedges than it has rows, so it is salted.
-    o1 = oriented.select("u", F.col("x").alias("x1"), F.pmod(F.xxhash64("x"), F.lit(WEDGE_SALTS)).cast("int").alias("salt"))
-    o2 = oriented.select("u", F.col("x").alias("x2"), F.explode(F.sequence(F.lit(0), F.lit(WEDGE_SALTS - 1))).alias("salt"))
-    wedges = o1.join(o2, ["u", "salt"]).where(F.col("x1") < F.col("x2"))
-    closed = wedges.join(
-        pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")), ["x1", "x2"], "left_semi")
-    ordered = closed.select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))
+
+
+def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Every triangle of an undirected simple graph given as pairs a < b: (v1, v2, v3), v1 < v2 < v3."""
+    ordered = _closed(_oriented(pairs), pairs, "u").select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))
     return ordered.select(
         F.col("t")[0].alias("v1"), F.col("t")[1].alias("v2"), F.col("t")[2].alias("v3"))
 
 
+def k_cliques(edges: DataFrame, k: int, mutual: bool = False) -> DataFrame:
+    """Every set of ``k`` accounts that are all adjacent: ``members``, their ids in ascending order.
+
+    Grows cliques one account at a time. A clique is held as its first members and its last
+    one; two cliques that differ in the last one only and whose last ones are adjacent make
+    one that is larger by one. The first member is the one with the fewest neighbours, so no
+    account combines its whole neighbourhood. Each size is written as a table, which the next
+    one reads twice; only the result is kept.
+    """
+    if k < 3:
+        raise ValueError("k must be at least 3")
+    store = ScratchTables(edges.sparkSession, "cliques")
+    try:
+        pairs = store.plain(mutual_pairs(edges) if mutual else undirected_pairs(edges), "pairs")
+        grown = _closed(_oriented(pairs), pairs, "u").select(F.array("u", "x1").alias("first"), F.col("x2").alias("x"))
+        for size in range(4, k + 1):
+            grown = _closed(store.plain(grown, f"of{size - 1}"), pairs, "first").select(
+                F.array_append("first", F.col("x1")).alias("first"), F.col("x2").alias("x"))
+        return store.plain(grown.select(F.array_sort(F.array_append("first", F.col("x"))).alias("members")), "result")
+    finally:
+        store.close(keep=["result"])
+
+
 def cliques(edges: DataFrame, mutual: bool = False) -> DataFrame:
     """Every 3-clique of the repost graph: (v1, v2, v3) with v1 < v2 < v3."""
     pairs = mutual_pairs(edges) if mutual else undirected_pairs(edges)

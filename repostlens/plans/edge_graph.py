@@ -304,6 +304,16 @@ def mutual_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cliques(graph_edges(spark, data_dir), mutual=True)
 
 
+def k_cliques(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Every group of k accounts that are all linked by reposts, to find bot rings larger than three: members."""
+    return cl.k_cliques(graph_edges(spark, data_dir), k)
+
+
+K_CLIQUES_SQL = f"""WITH {_PAIRS_CTE}, t AS ({_TRIANGLES})
+SELECT [v1, v2, v3, p1.b] AS members FROM t
+JOIN p p1 ON p1.a = t.v3 JOIN p p2 ON p2.a = t.v2 AND p2.b = p1.b JOIN p p3 ON p3.a = t.v1 AND p3.b = p1.b"""
+
+
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles each account belongs to: id, n_triangles."""
     return cl.triangle_counts(graph_edges(spark, data_dir))

@@ -1,5 +1,8 @@
 """Graph operators on hand-built graphs with known answers, and graph laws."""
 
+import random
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +201,22 @@ def test_pagerank_leaves_only_its_ranks(spark):
     assert scores.count() == 3
     (run,) = set(root.glob("pagerank-*")) - before
     assert [table.name for table in run.iterdir()] == ["ranks"]
+
+
+def test_cliques_of_any_size_against_brute_force(spark):
+    rng = random.Random(3)
+    ids = [2**60 + n for n in range(14)]
+    edges = [tuple(rng.sample(ids, 2)) for _ in range(110)] + [(ids[0], ids[0])]
+    # Made up for the test: a ring in which everyone reposts everyone, and one account that knows all.
+    ring = [5, 6, 7, 8, 9, 10]
+    edges += [(a, b) for a in ring for b in ring if a != b] + [(99, b) for b in [*ids, *ring[:2]]]
+    table = spark.createDataFrame(edges, "src long, dst long")
+    linked = {frozenset(edge) for edge in edges}
+    accounts = sorted({account for edge in edges for account in edge})
+    for k in (3, 4, 5):
+        expected = [c for c in combinations(accounts, k) if all(frozenset(pair) in linked for pair in combinations(c, 2))]
+        assert sorted(tuple(r.members) for r in cliques.k_cliques(table, k).collect()) == expected
+    assert sorted(tuple(r) for r in cliques.cliques(table).collect()) == sorted(tuple(r.members) for r in cliques.k_cliques(table, 3).collect())
+    assert sum(set(r.members) <= set(ring) for r in cliques.k_cliques(table, 4, mutual=True).collect()) == 15
+    with pytest.raises(ValueError):
+        cliques.k_cliques(table, 2)

@@ -13,7 +13,7 @@ QUERIES = [
     (edge_graph, "degree_histogram"), (edge_graph, "mutual_reposts"), (edge_graph, "top_reposted_authors"),
     (edge_graph, "top_reposters"), (edge_graph, "pagerank"), (edge_graph, "top_ranked"),
     (edge_graph, "influencers"), (edge_graph, "clean_influencer_band"), (edge_graph, "influencer_bot_report"),
-    (edge_graph, "cliques"), (edge_graph, "mutual_cliques"), (edge_graph, "triangle_counts"),
+    (edge_graph, "cliques"), (edge_graph, "k_cliques"), (edge_graph, "mutual_cliques"), (edge_graph, "triangle_counts"),
     (edge_graph, "clique_bots"), (edge_graph, "bot_accounts"), (edge_graph, "influencer_reach"),
     (edge_graph, "hot_reposters"),
     (archive, "post_id_scan"), (archive, "post_id_rejects"), (archive, "followed_id_scan"),
