@@ -8,11 +8,13 @@ aggregation pass with small per-task state.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostlens.operators.graph import degrees, in_degrees
+from repostlens.session import cut_lineage
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -63,10 +65,24 @@ def heavy_reposted_authors(edges: DataFrame, phi: float = 0.001) -> DataFrame:
     )
 
 
-def top_terms(term_stats: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent terms of a vocabulary table: (term, est_count)."""
-    return (
-        term_stats.orderBy(F.col("term_count").desc(), F.col("term").asc())
-        .limit(k)
-        .select("term", F.col("term_count").alias("est_count"))
-    )
+def top_terms(docs: DataFrame, k: int = 100, eps: float = 0.0005, terms: str = "terms") -> DataFrame:
+    """The ``k`` most frequent terms of documents with a ``terms`` array: (term, est_count).
+
+    Each task keeps a frequent-items sketch whose size depends on ``eps`` alone, not on the
+    number of different terms. A count is off by at most ``eps`` times all occurrences, and
+    so is the count at which a term is left out. The sketch reports only terms that stand
+    out from this error; where fewer than ``k`` do, any others are as good, and some are
+    counted exactly to fill the list.
+    """
+    tracked = min(1_000_000, max(k, ceil(3.5 / eps)))
+    each = docs.select(F.explode(terms).alias("term"))
+    sketched = each.agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    rows = [(r["item"], r["count"]) for r in sketched.first()["top"] or []]
+    spark = docs.sparkSession
+    found = spark.createDataFrame(rows, "term string, est_count bigint")
+    if len(rows) == k:
+        return found
+    # At most k terms, so they are safe to broadcast.
+    others = cut_lineage(each.where(~F.col("term").isin([term for term, _ in rows])).distinct().limit(k - len(rows)))
+    counts = each.join(F.broadcast(others), "term").groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
+    return found.unionByName(counts)

@@ -93,19 +93,11 @@ def duplicate_posts(raw: DataFrame) -> DataFrame:
     """Post ids held by several rows: (post_id, n_rows, n_versions).
 
     ``n_versions`` counts distinct rows among the copies, comparing every column
-    and nested field with nulls equal. Only ids are shuffled to find the repeated
-    ones; full rows are compared just for those ids, grouped by their whole
-    content so that identical copies collapse map-side.
+    and nested field with nulls equal. Rows are compared by a digest, and equal ones are
+    counted in every task first, so neither texts nor many copies of a post are shuffled.
     """
-    repeated = (
-        raw.groupBy(F.col("id").alias("post_id"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
-    copies = raw.join(repeated.select(F.col("post_id").alias("id")), "id", "left_semi")
-    versions = (
-        copies.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col("id").alias("post_id"))
-        .agg(F.count(F.lit(1)).alias("n_versions"))
-    )
-    return repeated.join(versions, "post_id")
+    row = F.to_json(F.struct(*[F.col(f"`{name}`") for name in raw.columns]), {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    versions = raw.groupBy(F.col("id").alias("post_id"), F.sha2(row, 256).alias("version")).agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy("post_id").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")).where(F.col("n_rows") > 1)

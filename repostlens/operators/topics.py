@@ -56,7 +56,7 @@ def fit_topics(docs: DataFrame, keys: Sequence[str], terms: str = "terms", k: in
     document has a term. The model covers every term of the documents; as Spark keeps
     its topic matrix on the driver, more than ``max_terms`` terms raise an error.
     """
-    vocab = vocabulary(docs, keys, terms, max_terms + 1)
+    vocab = vocabulary(docs, terms, max_terms + 1)
     words = [r["term"] for r in vocab.orderBy("term_index").collect()]
     if len(words) > max_terms:
         n_terms = docs.select(F.explode(terms)).distinct().count()

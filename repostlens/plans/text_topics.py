@@ -71,7 +71,7 @@ REMOVE_STOP_WORDS_SQL = f"SELECT topic, partition, \"offset\", {_TERMS_SQL} AS t
 
 def vocabulary(spark: SparkSession, data_dir: str, size: int = vocab_ops.VOCABULARY_SIZE) -> DataFrame:
     """Terms of the text topic, most frequent first: term_index, term, term_count, doc_count."""
-    return vocab_ops.vocabulary(with_terms(topic_records(spark, data_dir)), RECORD_KEYS, size=size)
+    return vocab_ops.vocabulary(with_terms(topic_records(spark, data_dir)), size=size)
 
 
 _RECORD_TERMS = f"""rt AS (SELECT partition, "offset", unnest({_TERMS_SQL}) AS term
@@ -97,7 +97,7 @@ SELECT partition, "offset", term, count(*)::BIGINT AS n FROM rt GROUP BY ALL"""
 def window_vocabulary(spark: SparkSession, data_dir: str, n: int = WINDOW) -> DataFrame:
     """The vocabulary of the latest 200 records only."""
     window = record_window(topic_records(spark, data_dir), n)
-    return vocab_ops.vocabulary(with_terms(window), RECORD_KEYS)
+    return vocab_ops.vocabulary(with_terms(window), size=None)
 
 
 WINDOW_VOCABULARY_SQL = f"""WITH w AS (
@@ -107,10 +107,9 @@ rt AS (SELECT partition, "offset", unnest({_TERMS_SQL}) AS term FROM w)
 {_VOCAB_SELECT}"""
 
 
-def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent terms of the text topic: term, est_count."""
-    stats = vocab_ops.vocabulary(with_terms(topic_records(spark, data_dir)), RECORD_KEYS, size=k)
-    return approx.top_terms(stats, k)
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100, eps: float = 0.0005) -> DataFrame:
+    """The k most frequent terms of the text topic, in bounded memory: term, est_count."""
+    return approx.top_terms(with_terms(topic_records(spark, data_dir)), k, eps)
 
 
 def window_topics(window: DataFrame, k: int = topics.N_TOPICS,

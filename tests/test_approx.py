@@ -1,8 +1,12 @@
 """Approximate statistics stay within their stated error bounds."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from repostlens.operators import graph
+from repostlens.operators.approx import top_terms
 from repostlens.plans import edge_graph, text_topics
 
 
@@ -62,3 +66,13 @@ def test_graph_summary_laws(spark, data_root):
     hist = edge_graph.degree_histogram(spark, data_dir).groupBy("direction").agg(
         F.sum("n_vertices").alias("v"), F.sum(F.col("degree") * F.col("n_vertices")).alias("e")).collect()
     assert all(r["v"] == s["n_vertices"] and r["e"] == s["n_edges"] for r in hist)
+
+
+def test_top_terms_with_more_terms_than_the_sketch_holds(spark):
+    rng = random.Random(2)
+    docs = [[f"rare{rng.randrange(20_000)}" for _ in range(40)] + ["often"] * 3 + ["usual"] * rng.randrange(3) for _ in range(500)]
+    exact = Counter(term for terms in docs for term in terms)
+    total, eps, k = sum(exact.values()), 0.02, 6
+    found = {r["term"]: r["est_count"] for r in top_terms(spark.createDataFrame([(d,) for d in docs], "terms array<string>"), k, eps).collect()}
+    assert len(found) == k and {"often", "usual"} <= set(found)
+    assert all(abs(count - exact[term]) <= eps * total for term, count in found.items())

@@ -48,9 +48,9 @@ def test_vocabulary_order_and_counts(spark):
     docs = spark.createDataFrame(
         [(1, ["delta", "alpha", "alpha"]), (2, ["alpha", "bravo"]), (3, ["bravo", "delta"]), (4, [])],
         "doc int, terms array<string>")
-    vocab = [tuple(r) for r in vocabulary(docs, ["doc"]).orderBy("term_index").collect()]
+    vocab = [tuple(r) for r in vocabulary(docs).orderBy("term_index").collect()]
     assert vocab == [(0, "alpha", 3, 2), (1, "bravo", 2, 2), (2, "delta", 2, 2)]
-    assert [tuple(r) for r in vocabulary(docs, ["doc"], size=1).collect()] == [(0, "alpha", 3, 2)]
+    assert [tuple(r) for r in vocabulary(docs, size=1).collect()] == [(0, "alpha", 3, 2)]
     counts = term_counts(docs, ["doc"]).groupBy("doc").agg(F.sum("n").alias("n"))
     assert {r["doc"]: r["n"] for r in counts.collect()} == {1: 3, 2: 2, 3: 2}
 
@@ -67,7 +67,14 @@ def test_vocabulary_cut_with_ties_at_the_threshold(spark):
     docs = spark.createDataFrame(
         [(1, ["kilo", "kilo", "kilo", "echo", "delta", "bravo"]), (2, ["echo", "delta", "bravo", "alpha"])],
         "doc int, terms array<string>")
-    got = [(r["term_index"], r["term"]) for r in vocabulary(docs, ["doc"], size=3).orderBy("term_index").collect()]
+    got = [(r["term_index"], r["term"]) for r in vocabulary(docs, size=3).orderBy("term_index").collect()]
     assert got == [(0, "kilo"), (1, "bravo"), (2, "delta")]
-    assert vocabulary(docs, ["doc"], size=0).count() == 0
-    assert vocabulary(docs, ["doc"], size=50).count() == 5
+    assert vocabulary(docs, size=0).count() == 0
+    assert vocabulary(docs, size=50).count() == 5
+
+
+def test_counts_inside_a_row(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["x"] * 5000)], "doc long, terms array<string>")
+    rows = term_counts(docs, ["doc"])
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "a", 1), (1, "b", 2), (4, "x", 5000)]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
