@@ -1,8 +1,8 @@
 """Exact byte-pair encoding in linear time, and decoding through an offset table.
 
-Applying merges one by one can revisit a long word many times. Instead, all
-vocabulary matches in a word are found at once, and the longest is taken that may
-follow the token before it. Whether two tokens may stand side by side depends on
+Applying merges one by one can revisit a long word many times. Instead, the longest
+vocabulary match at each place is tried first, then shorter ones from a table, until
+one may follow the token before it. Whether two tokens may stand side by side depends on
 those two alone: merging their joined text must give the same two tokens back. A
 sequence whose neighbours are all compatible is the one that merging would produce.
 """
@@ -14,6 +14,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,8 @@ from repostlens.sources.tables import read_table
 
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
 _END = "\uffff"
-# Remembered token pairs and words.
-MAX_PAIRS, MAX_WORDS = 200_000, 100_000
+# Remembered token pairs and words. They are kept per Python worker, so later tasks find them.
+MAX_PAIRS, MAX_WORDS = 400_000, 400_000
 # Control characters that str.split takes for white space and the tokenizer does not.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -54,12 +55,16 @@ class WordEncoder:
             self.matches.add_word(token, (len(token), i))
         self.matches.make_automaton()
         self.text = {i: token for token, i in vocabulary.items()}
+        self.sizes = {i: len(token) for token, i in vocabulary.items()}
+        # For each token the longest shorter one that it begins with.
+        self.shorter = {i: next((vocabulary[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in vocabulary), None)
+                        for token, i in vocabulary.items()}
         self.compatible: dict[int, bool] = {}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.split_special = regex.compile(f"({'|'.join(map(regex.escape, self.special)) or '(?!)'})")
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
-        self.encoded: dict[str, list[int]] = {}
+        self.encoded: dict[str, bytes] = {}
 
     @staticmethod
     def _marked(token: str, suffix: str) -> str:
@@ -76,58 +81,72 @@ class WordEncoder:
         return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        answer = self.compatible.get(pair)
-        if answer is None:
-            trim(self.compatible, MAX_PAIRS)
-            a, b = self.text[left], self.text[right]
-            answer = self.compatible[pair] = self._merge(a + b) == [a, b]
+        """Whether two tokens may stand side by side; the answer is remembered in ``compatible``."""
+        trim(self.compatible, MAX_PAIRS)
+        a, b = self.text[left], self.text[right]
+        answer = self.compatible[left << 32 | right] = self._merge(a + b) == [a, b]
         return answer
 
+    def _longest(self, word: str, at: int) -> int | None:
+        """The longest token at a place of a word, or None."""
+        last, (size, token) = next(self.matches.iter_long(word, at), (-1, (0, None)))
+        return token if last + 1 - size == at else None
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in byte characters."""
         word += _END
-        options: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, match in self.matches.iter(word):
-            options[last + 1 - match[0]].append(match)  # longer tokens come later
-        path: list[tuple[int, int]] = []
-        at, blocked, before = 0, set(), None
-        while at < len(word):
-            while options[at]:
-                size, token = options[at].pop()
-                if at + size not in blocked and (before is None or self._may_follow(before, token)):
-                    path.append((at, token))
-                    at, before = at + size, token
-                    break
-            else:  # no token fits here: take back the last one; no path leads through here
-                blocked.add(at)
-                at = path.pop()[0]
-                before = path[-1][1] if path else None
-        return [token for _, token in path]
-
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Token ids of a piece of text that begins and ends at white space."""
+        ahead = {last + 1 - size: token for last, (size, token) in self.matches.iter_long(word)}
+        path: list[int] = []
+        ends, blocked, known = [0], set(), self.compatible
+        token = ahead.get(0)
+        while ends[-1] < len(word):
+            while token is not None:
+                end = ends[-1] + self.sizes[token]
+                if end not in blocked:
+                    if not path:
+                        break
+                    fits = known.get(path[-1] << 32 | token)
+                    if self._may_follow(path[-1], token) if fits is None else fits:
+                        break
+                token = self.shorter[token]
+            if token is None:  # no token fits here: take back the last one; no path leads through here
+                blocked.add(ends.pop())
+                token = self.shorter[path.pop()]
+                continue
+            path.append(token)
+            ends.append(end)
+            if end < len(word):
+                token = ahead[end] if end in ahead else self._longest(word, end)
+        return path
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Token ids, as 32-bit integers, of a piece of text that begins and ends at white space."""
         if not any(token in chunk for token in self.special):
             return self._encode_words(chunk)
-        ids: list[int] = []
-        for n, part in enumerate(self.split_special.split(chunk)):
-            ids += [self.special[part]] if n % 2 else self._encode_words(part)
-        return ids
+        return b"".join(array("I", [self.special[part]]).tobytes() if n % 2 else self._encode_words(part)
+                        for n, part in enumerate(self.split_special.split(chunk)))
 
-    def _encode_words(self, text: str) -> list[int]:
+    def _encode_words(self, text: str) -> bytes:
         if not text.isascii():
             # Lower case letter by letter: a capital sigma gives the same letter at a word's end.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        ids: list[int] = []
+        ids = []
         for word in self.words.findall(text.lower()):
             found = self.encoded.get(word)
             if found is None:
-                found = self.encode_word(to_byte_characters(word))
+                found = array("I", self.encode_word(to_byte_characters(word))).tobytes()
                 if len(word) <= MAX_CHARS:
                     self.encoded[word] = found
-            ids += found
+            ids.append(found)
         trim(self.encoded, MAX_WORDS)
-        return ids
+        return b"".join(ids)
+
+
+@lru_cache(maxsize=2)
+def chunk_encoder(tokenizer_json: str) -> ChunkCache:
+    """The encoder of this Python worker, with the words that earlier tasks met."""
+    encoder = WordEncoder(tokenizer_json)
+    return ChunkCache(lambda chunks: list(map(encoder.encode_chunk, chunks)), MAX_WORDS)
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | None = None,
@@ -140,8 +159,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] | Non
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def start():
-        encoder = WordEncoder(shared.value)
-        cache = ChunkCache(lambda chunks: [array("I", encoder.encode_chunk(c)).tobytes() for c in chunks], MAX_WORDS)
+        cache = chunk_encoder(shared.value)
         table = OffsetTable(shared.value) if decode else None
 
         def split(text: str) -> list[str]:

@@ -30,7 +30,7 @@ def test_encoders_equal_the_library():
     word, byte = tokenizer_json("word_bpe_49k.json"), tokenizer_json("byte_bpe_50k.json")
     encoder, table, library = WordEncoder(word), OffsetTable(word), Tokenizer.from_str(word)
     for text, expected in zip(texts(), library.encode_batch(texts(), add_special_tokens=False)):
-        ids = encoder.encode_chunk(text)
+        ids = np.frombuffer(encoder.encode_chunk(text), "<u4").tolist()
         assert ids == expected.ids
         assert table.decode(np.array(ids, dtype=int)) == library.decode(ids, skip_special_tokens=False)
     expected = Tokenizer.from_str(byte).encode_batch(texts(), add_special_tokens=False)
