@@ -30,7 +30,7 @@ from repostlens.sources.tables import read_table
 # Stands for the end-of-word suffix, so that a word end is one character of the match.
 _END = "\uffff"
 # Remembered token pairs and words. They are kept per Python worker, so later tasks find them.
-MAX_PAIRS, MAX_WORDS = 400_000, 400_000
+MAX_PAIRS, MAX_WORDS = 200_000, 150_000
 # Control characters that str.split takes for white space and the tokenizer does not.
 _NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
