@@ -224,14 +224,20 @@ SELECT * FROM ({FOLLOWED_ID_SCAN_SQL}) WHERE id NOT IN (
   SELECT id FROM degs WHERE in_degree > 0 AND out_degree > 0 AND out_degree::DOUBLE / in_degree > 1000)"""
 
 
+def write_clean_ids(ids: DataFrame, edges: DataFrame, out_path: str, bots_path: str | None = None,
+                    threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
+    """Write the ids that aren't ratio bots of ``edges`` (and the bot ids) as text, one per line; returns the former."""
+    clean, flagged = clean_bot_free_ids(ids, edges, threshold)
+    if bots_path:
+        write_ids(flagged, bots_path)
+    write_ids(clean, out_path)
+    return clean
+
+
 def clean_influencers_job(spark: SparkSession, id_list_path: str, edges_path: str, out_path: str,
                           bots_path: str | None = None, threshold: float = bots.RATIO_THRESHOLD) -> DataFrame:
     """Read an id list and an edge file, write the bot-free ids (and the bot ids) as text."""
     from repostlens.sources.edge_files import read_edges
     from repostlens.sources.id_lists import read_ids
 
-    clean, flagged = clean_bot_free_ids(read_ids(spark, id_list_path), read_edges(spark, edges_path), threshold)
-    if bots_path:
-        write_ids(flagged, bots_path)
-    write_ids(clean, out_path)
-    return clean
+    return write_clean_ids(read_ids(spark, id_list_path), read_edges(spark, edges_path), out_path, bots_path, threshold)

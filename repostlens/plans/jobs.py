@@ -21,7 +21,7 @@ from repostlens.operators.pagerank import pagerank, rank_band
 from repostlens.operators.posts import latest
 from repostlens.session import cut_lineage, path_exists, work_path
 from repostlens.sources.edge_files import edge_line_rejects, parse_edge_lines, read_edge_lines
-from repostlens.sources.id_lists import read_ids, write_ids
+from repostlens.sources.id_lists import distinct_ids, read_ids, write_ids
 from repostlens.sources.records import route_topic_terms
 from repostlens.sources.tables import read_table
 from repostlens.streaming.feed import TEXT_TOPIC, english_followed_stream
@@ -135,3 +135,43 @@ def ids_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics that the bot-free influencers among the listed posts' accounts write about now."""
     return ids_to_topics_job(spark, *[read_table(spark, data_dir, name) for name in
                                       ("post_id_lines", "post_archive", "live_posts")], work_path(spark, "ids-to-topics"))
+
+
+# -- the jobs on the tables of a data folder ------------------------------------------------
+# Each writes all its outputs under ``out_dir``, by default a new folder under the checkpoint folder.
+
+def build_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Repost edges of the listed posts (post_id, src, dst); writes edges, rejected_lines and unresolved_ids."""
+    from repostlens.plans.archive import build_edges_job
+
+    out = out_dir or work_path(spark, "build-edges")
+    return build_edges_job(spark, read_table(spark, data_dir, "post_id_lines"), read_table(spark, data_dir, "post_archive"),
+                           f"{out}/edges", f"{out}/rejected_lines", f"{out}/unresolved_ids", mode)
+
+
+def influencers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The influencer rank band (rank, id, pagerank); writes influencers and rejected_lines."""
+    out = out_dir or work_path(spark, "influencers")
+    return influencers_job(spark, read_table(spark, data_dir, "edge_lines"), f"{out}/influencers", f"{out}/rejected_lines").influencers
+
+
+def clean_influencer_band(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The influencer rank band without ratio bots (rank, id, pagerank); writes clean_influencers and bots."""
+    out = out_dir or work_path(spark, "clean-band")
+    return clean_influencer_band_job(spark, read_table(spark, data_dir, "edge_lines"), f"{out}/clean_influencers", f"{out}/bots")
+
+
+def clean_influencers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The listed accounts that aren't ratio bots (id); writes clean_influencers and bots."""
+    from repostlens.plans.archive import write_clean_ids
+
+    out = out_dir or work_path(spark, "clean-influencers")
+    ids = distinct_ids(read_table(spark, data_dir, "followed_id_lines"))
+    edges = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
+    return write_clean_ids(ids, edges, f"{out}/clean_influencers", f"{out}/bots")
+
+
+def influencer_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Topics of the bot-free archive influencers (topic, term_rank, term, weight); writes influencers, window and topics."""
+    return influencer_topics_job(spark, read_table(spark, data_dir, "post_archive"), read_table(spark, data_dir, "live_posts"),
+                                 out_dir or work_path(spark, "influencer-topics"))

@@ -95,3 +95,35 @@ def test_ids_to_topics_job_chains_files(spark, data_root, tmp_path):
 def test_ids_to_topics_job_without_ids_gives_no_topics(spark, data_root, tmp_path):
     tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("post_id_lines", "post_archive", "live_posts")]
     assert ids_to_topics_job(spark, tables[0].limit(0), *tables[1:], f"{tmp_path}/run").count() == 0
+
+
+def test_jobs_on_a_data_folder_write_their_files(spark, data_root, tmp_path):
+    from compare import assert_same
+    from repostlens.plans import archive, edge_graph, jobs
+    from repostlens.sources.edge_files import read_edges
+
+    data_dir = f"{data_root}/odd"
+
+    def lines(name):
+        return sorted(int(r.value) for r in spark.read.text(f"{tmp_path}/{name}").collect())
+
+    for _ in range(2):  # a rerun in overwrite mode gives the same edges
+        edges = jobs.build_edges(spark, data_dir, f"{tmp_path}/a")
+        assert_same(edges, data_dir, archive.BUILD_EDGES_SQL)
+        assert sorted((r.src, r.dst) for r in read_edges(spark, f"{tmp_path}/a/edges").select("src", "dst").collect()) \
+            == sorted((r.src, r.dst) for r in edges.collect())
+    assert_same(spark.read.parquet(f"{tmp_path}/a/rejected_lines"), data_dir, archive.POST_ID_REJECTS_SQL)
+    assert_same(spark.read.parquet(f"{tmp_path}/a/unresolved_ids"), data_dir, archive.UNRESOLVED_POST_IDS_SQL)
+
+    band = jobs.influencers(spark, data_dir, f"{tmp_path}/b")
+    assert_same(band, data_dir, edge_graph.INFLUENCERS_SQL)
+    assert lines("b/influencers") == sorted(r.id for r in band.collect())
+    assert_same(spark.read.parquet(f"{tmp_path}/b/rejected_lines"), data_dir, edge_graph.EDGE_LINE_REJECTS_SQL)
+    clean = jobs.clean_influencer_band(spark, data_dir, f"{tmp_path}/c")
+    assert lines("c/clean_influencers") == sorted(r.id for r in clean.collect())
+    assert set(lines("c/bots")) == {r.id for r in band.collect()} - {r.id for r in clean.collect()}
+    kept = jobs.clean_influencers(spark, data_dir, f"{tmp_path}/d")
+    assert_same(kept, data_dir, archive.CLEAN_INFLUENCERS_SQL)
+    assert lines("d/clean_influencers") == sorted(r.id for r in kept.collect())
+    topics = jobs.influencer_topics(spark, data_dir, f"{tmp_path}/e")
+    assert topics.count() == 18 and lines("e/influencers") and spark.read.parquet(f"{tmp_path}/e/window").count() > 0
