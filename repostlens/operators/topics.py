@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +91,31 @@ def topic_terms(model, words: list[str], n_terms: int = TERMS_PER_TOPIC) -> Data
     return described.sparkSession.createDataFrame(rows, TOPIC_TERM_SCHEMA)
 
 
+def save_topics(model, words: list[str], path: str) -> None:
+    """Save a fitted model together with its vocabulary; an existing ``path`` is refused."""
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame(list(enumerate(words)), "term_index int, term string").coalesce(1).write.parquet(f"{path}/vocabulary")
+    model.save(f"{path}/model")
+
+
+def load_topics(spark: SparkSession, path: str):
+    """The (model, vocabulary list) that ``save_topics`` saved."""
+    rows = spark.read.parquet(f"{path}/vocabulary").orderBy("term_index").collect()
+    return LocalLDAModel.load(f"{path}/model"), [r["term"] for r in rows]
+
+
+def label_documents(docs: DataFrame, model, words: list[str], terms: str = "terms") -> DataFrame:
+    """Add the greatest topic of each document and its share: ``topic``, ``share``.
+
+    Works on streams. Terms outside the vocabulary are ignored; documents without any
+    known term give no row.
+    """
+    shares = vector_to_array("topicDistribution")
+    # Without known terms all shares are 0.
+    return (model.transform(vectorize(docs, words, terms)).withColumn("share", F.array_max(shares)).where("share > 0")
+            .withColumn("topic", (F.array_position(shares, F.col("share")) - 1).cast("int")).drop("features", "topicDistribution"))
+
+
 def trending_terms(docs: DataFrame, keys: Sequence[str], terms: str = "terms", k: int = N_TOPICS,
                    n_terms: int = TERMS_PER_TOPIC, **fit_params) -> DataFrame:
     """Fit a topic model to ``docs`` and return its topic terms (empty if no terms)."""

@@ -100,3 +100,29 @@ def test_account_topics_are_shares_of_the_posts_with_terms(spark, data_root):
     assert len({(r["topic"], tuple(r["terms"])) for r in rows}) == 3
     for user in written:
         assert abs(sum(r["share"] for r in rows if r["user_id"] == user) - 1) < 1e-6
+
+
+def test_saved_model_gives_the_same_shares(spark, tmp_path):
+    from repostlens.operators.topics import fit_topics, label_documents, load_topics, save_topics
+
+    rows = [(i, [PLANTED[i % 3][(i // 3 + j) % 6] for j in range(5)]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id long, terms array<string>")
+    model, words = fit_topics(docs, ["id"], seed=3, num_partitions=2)
+    save_topics(model, words, str(tmp_path))
+    odd = spark.createDataFrame([(900, ["ballot", "unknown"]), (901, ["unknown"]), (902, []), (903, ["ballot"])], "id long, terms array<string>")
+    before, after = [{r["id"]: (r["topic"], r["share"]) for r in label_documents(docs.unionByName(odd), *fitted).collect()}
+                     for fitted in ((model, words), load_topics(spark, str(tmp_path)))]
+    assert before == after
+    assert len({after[i][0] for i in range(3)}) == 3 and all(after[i][0] == after[i % 3][0] for i in range(200))
+    assert 901 not in after and 902 not in after and after[900] == after[903] and after[900][0] == after[0][0]
+    assert all(1 / 3 - 1e-6 <= share <= 1 for _, share in after.values())
+
+
+def test_live_posts_are_labelled_once(spark, data_root):
+    from repostlens.plans.labels import label_posts
+
+    data_dir = f"{data_root}/odd"
+    rows = label_posts(spark, data_dir).collect()
+    english = {r["id"] for r in spark.read.parquet(f"{data_dir}/live_posts.parquet").where("lang = 'en' AND text IS NOT NULL").collect()}
+    assert rows and len({r["post_id"] for r in rows}) == len(rows) and {r["post_id"] for r in rows} <= english
+    assert len({(r["topic"], tuple(r["terms"])) for r in rows}) == len({r["topic"] for r in rows})
