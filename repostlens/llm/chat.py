@@ -1,15 +1,15 @@
 """Turn conversations of different layouts into one chat format, with DataFrame operations only.
 
 Datasets store chats as message lists, prompt and answer columns, or one row per
-turn. A record has the first known layout whose required fields it fills, and the
-layout says how to map it to turns. Turns are then rendered with a template whose
+turn. The nested paths that a layout needs are hashed into a fingerprint. A record has the
+first layout whose fingerprint equals that of the same paths as far as the record fills
+them, and the layout says how to map it to turns. Turns are then rendered with a template whose
 control strings cannot be forged by the texts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +24,14 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 class Layout:
     """A record layout: the paths it must and may fill, and its turns as SQL (an array of role, text).
 
-    Optional columns stand in braces in the SQL; those that a table lacks are null.
+    Optional columns stand in braces in the SQL; those that a table lacks are null, but for
+    the columns that ``table`` names, without which the layout isn't considered.
     """
 
     required: tuple[str, ...]
     optional: tuple[str, ...]
     turns: str
+    table: tuple[str, ...] = ()
 
 
 def _message(role: str, text: str) -> str:
@@ -39,6 +41,8 @@ def _message(role: str, text: str) -> str:
 # Roles of the "from" field and what they mean here; other names stay.
 _SPEAKERS = "CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END"
 LAYOUTS = (
+    # One row per turn, whatever else the table holds.
+    Layout(("role",), (), "array(named_struct('role', role, 'text', text))", ("text",)),
     Layout(("messages[].content", "messages[].role"), (),
            "transform(messages, m -> named_struct('role', m.role, 'text', m.content))"),
     Layout(("conversations[].from", "conversations[].value"), (),
@@ -77,7 +81,7 @@ def layout_turns(records: DataFrame) -> Column:
     """Turns of each record: an array of (role, text), empty if it fills no column that a layout knows.
 
     The first layout in ``LAYOUTS`` that a record fits gives all its turns, so other
-    columns do no harm. A table that fits no layout raises ``ValueError``; a record
+    columns do no harm. A record with a role in a table with ``role`` and ``text`` is a turn. A table that fits no layout raises ``ValueError``; a record
     that fills known columns and still fits none fails the query.
     """
     present = {p for field in records.schema for p in _paths(field)}
@@ -85,7 +89,7 @@ def layout_turns(records: DataFrame) -> Column:
 
     def usable(layout: Layout) -> bool:
         # An optional column of another type holds something that the layout would lose.
-        return (present.issuperset(layout.required or layout.optional)
+        return (present.issuperset(layout.table) and present.issuperset(layout.required or layout.optional)
                 and all(p in present or p not in columns for p in layout.optional))
 
     def filled(name: str) -> Column:
@@ -100,7 +104,9 @@ def layout_turns(records: DataFrame) -> Column:
     turns = F.when(names != "", F.raise_error(F.concat(F.lit("no chat layout fits a record that fills: "), names)).cast(_TURNS)
                    ).otherwise(F.array().cast(_TURNS))
     for layout in reversed(layouts):
-        fits = reduce(Column.__and__, [filled(name) for name in sorted(set(map(_top, layout.required)))], F.lit(True))
+        paths = sorted(layout.required)
+        found = F.xxhash64(F.concat_ws("\n", *[F.when(filled(_top(path)), path) for path in paths]))
+        fits = found == F.xxhash64(F.lit("\n".join(paths)))
         given = {p: p if p in present else _NULL for p in layout.optional}
         turns = F.when(fits, F.expr(layout.turns.format(**given))).otherwise(turns)
     return F.filter(turns, lambda turn: turn.isNotNull())

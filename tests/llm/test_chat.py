@@ -74,3 +74,14 @@ def test_records_without_a_layout_are_reported(spark):
 
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), turn="turn").count() == 0
+
+
+def test_turn_rows_keep_their_texts_beside_columns_of_other_layouts(spark):
+    # Made up for the test: every row also fills columns that other layouts know.
+    rows = [(1, 0, "user", "q", "p", "i", "o", [("user", "m")]), (1, 1, "assistant", "a", "p", "i", "o", [("user", "m")]),
+            (1, 2, "user", None, "p", None, None, None), (2, 0, "user", "word " * 200_000, None, None, None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, prompt string, instruction string, "
+                                        "output string, messages array<struct<role: string, content: string>>")
+    chats = format_chats(table, turn="turn")
+    turns = {r.conv_id: [tuple(t) for t in r.turns] for r in chats.select("conv_id", read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert turns == {1: [("user", "q"), ("assistant", "a"), ("user", "")], 2: [("user", "word " * 200_000)]}
