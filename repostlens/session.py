@@ -124,7 +124,12 @@ class ScratchTables:
     def close(self, keep: Sequence[str] = ()) -> None:
         for table in self.tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        for name in set(self.names).difference(keep):
+        self.drop(*set(self.names).difference(keep))
+        self.tables, self.names = [], []
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        for name in set(names).intersection(self.names):
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        self.tables, self.names = [], []
+            self.names.remove(name)

@@ -220,3 +220,29 @@ def test_cliques_of_any_size_against_brute_force(spark):
     assert sum(set(r.members) <= set(ring) for r in cliques.k_cliques(table, 4, mutual=True).collect()) == 15
     with pytest.raises(ValueError):
         cliques.k_cliques(table, 2)
+
+
+def test_a_dominant_group_is_split_over_tasks(spark, tmp_path):
+    from repostlens.operators.components import connected_components, handed_over, smallest_neighbour
+
+    # Made up for the test: one account linked to almost everyone, and a few pairs.
+    links = spark.range(1, 200_000).selectExpr("id AS a", "IF(id > 199900, id - 1, 0) AS b")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = links.unionByName(links.selectExpr("b AS a", "a AS b"))
+        smallest_neighbour(pairs).write.parquet(f"{tmp_path}/least")
+        links.repartition(8).write.parquet(f"{tmp_path}/links")
+        stored = spark.read.parquet(f"{tmp_path}/links")
+        joined = handed_over(stored.unionByName(stored.selectExpr("b AS a", "a AS b")), spark.read.parquet(f"{tmp_path}/least"), False)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        found = connected_components(links)
+        assert found.agg(F.min("component"), F.max("component"), F.count("*")).first()[:] == (0, 0, 200_000)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
