@@ -51,42 +51,34 @@ def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
 
 
 class HammingTree:
-    """BK-tree over distinct fingerprints: children are keyed by their distance to the parent.
-
-    Small subtrees stay plain arrays, which are compared whole.
-    """
-
-    LEAF = 64
+    """BK-tree over distinct fingerprints: children are keyed by their distance to the parent."""
 
     def __init__(self, values: np.ndarray):
         self.values = values
-        self.root = None if not len(values) else self._node(np.arange(len(values)))
-        waiting = [self.root] if self.root else []
+        # A node is the position of its fingerprint and its children by distance.
+        self.root = (0, {}) if len(values) else None
+        waiting = [(self.root, np.arange(1, len(values)))] if self.root else []
         while waiting:
-            node = waiting.pop()
-            if len(node["rows"]) > self.LEAF:
-                rest = node["rows"][1:]
-                distance = np.bitwise_count(values[rest] ^ values[node["rows"][0]])
-                node["children"] = {int(d): self._node(rest[distance == d]) for d in np.unique(distance)}
-                node["rows"] = node["rows"][:1]
-                waiting.extend(node["children"].values())
-
-    @staticmethod
-    def _node(rows: np.ndarray) -> dict:
-        return {"rows": rows, "children": {}}
+            (own, children), below = waiting.pop()
+            distance = np.bitwise_count(values[below] ^ values[own])
+            for key in set(distance.tolist()):
+                inside = below[distance == key]
+                children[key] = (inside[0], {})
+                if len(inside) > 1:
+                    waiting.append((children[key], inside[1:]))
 
     def near(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs (query position, value position) within ``radius`` bits, in arrays."""
         waiting = [(self.root, np.arange(len(queries)))] if self.root else []
         while waiting:
-            node, asked = waiting.pop()
-            distance = np.bitwise_count(queries[asked, None] ^ self.values[node["rows"]])
-            query, row = np.nonzero(distance <= radius)
-            if len(query):
-                yield asked[query], node["rows"][row]
-            own = distance[:, 0].astype(int)
-            for key, child in node["children"].items():
-                inside = np.abs(own - key) <= radius
+            (own, children), asked = waiting.pop()
+            distance = np.bitwise_count(queries[asked] ^ self.values[own]).astype(int)
+            found = asked[distance <= radius]
+            if len(found):
+                yield found, np.full(len(found), own)
+            # A query's matches differ from its own distance to this node by the radius at most.
+            for key, child in children.items():
+                inside = np.abs(distance - key) <= radius
                 if inside.any():
                     waiting.append((child, asked[inside]))
 
@@ -177,7 +169,8 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     placed = values.join(groups.withColumnRenamed("node", "value"), "value", "left").withColumn(
         "component", F.coalesce("component", "value"))
     placed = cut_lineage(placed)
-    smallest = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    # A table of its own: adaptive execution can then split the join where one group is very large.
+    smallest = cut_lineage(placed.groupBy("component").agg(F.min("least_id").alias("component_id")))
     members = cut_lineage(placed.join(smallest, "component").select("value", "component_id"))
     return signed.join(members, "value").select(
         "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")

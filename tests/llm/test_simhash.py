@@ -1,10 +1,11 @@
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from repostlens.llm import simhash
-from repostlens.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_groups, group_documents
+from repostlens.llm.simhash import HammingTree, drop_near_duplicates, fingerprint, fingerprint_groups, group_documents
 from repostlens.sources.tables import read_table
 
 
@@ -63,3 +64,18 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.component_id) for r in kept.collect()) == [(0, "e"), (2, "b"), (9, "d"), (11, "f")]
     assert group_documents(docs.limit(0)).count() == 0
+
+
+def test_search_follows_only_edges_within_the_radius(monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 63, 1, dtype=np.uint64)
+    near = np.unique(base ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 20, (300, 5), dtype=np.uint64), axis=1))
+    steps = np.array([(1 << n) - 1 for n in range(64)], dtype=np.uint64)
+    for values in (near, steps, steps[:1], steps[:0]):
+        tree, compared, count = HammingTree(values), [], np.bitwise_count
+        monkeypatch.setattr(np, "bitwise_count", lambda x: compared.append(x.size) or count(x))
+        found = {(int(q), int(v)) for queries, rows in tree.near(values, 3) for q, v in zip(queries, rows)}
+        monkeypatch.undo()
+        assert found == {(i, j) for i, a in enumerate(values.tolist()) for j, b in enumerate(values.tolist()) if (a ^ b).bit_count() <= 3}
+        if values is steps:
+            assert sum(compared) <= 8 * len(values)
