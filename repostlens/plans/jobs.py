@@ -1,7 +1,7 @@
 """End-to-end jobs that write their outputs, as a scheduler would run them.
 
 Each job reads its inputs, does the work of one of the query modules, and writes
-every output a downstream step or a reviewer needs: quarantined input lines,
+every output a downstream step or a reader needs: quarantined input lines,
 side outputs (bot ids, the model's input window) and the result itself. Text
 id lists are written in "error" mode by default, so a job never silently
 replaces an earlier result.
