@@ -135,6 +135,64 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
+def nearby_rank(edges: DataFrame, seeds: DataFrame, max_error: float = 1e-6, reset_prob: float = RESET_PROBABILITY,
+                pairs_per_task: int = PAIRS_PER_TASK, num_partitions: int | None = None,
+                rounds_per_table: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Personalised PageRank: influence on the accounts ``seeds`` (id), as (id, score) with scores above 0.
+
+    The exact scores solve
+
+        p(v) = reset * s(v) + (1 - reset) * sum over edges u->v of p(u) / outdeg(u)
+
+    where s spreads a total of 1 evenly over the seeds that are in the graph. Repeated or
+    unknown seeds change nothing; without a known seed there are no rows. Each reported score
+    is at most ``max_error`` below the exact one and never above it, but for rounding.
+
+    Pairs are laid out as in ``pagerank``, but a round carries only accounts that influence has
+    reached, and its one shuffle sums what they pass on. Every round adds at most ``1 - reset``
+    times what the one before added, so the growth of the scores' total bounds all that later
+    rounds could still add. The rounds end when that is within ``max_error``.
+    """
+    spark = edges.sparkSession
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = ScratchTables(spark, "nearby")
+    try:
+        pairs, hot_pairs, verts, n_hot = _prepare(edges, pairs_per_task, store, num_partitions)
+        known = store.plain(verts.join(seeds.select("id").distinct(), "id", "left_semi").select("id"), "seeds")
+        n_seeds = known.count()
+        start = known.select("id", F.lit(reset_prob / max(n_seeds, 1)).alias("c"))
+        hot_ids = verts.where("hot").select("id")
+
+        def next_round(ranks: DataFrame) -> DataFrame:
+            passed_on = [pairs.join(ranks.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")]
+            if n_hot:
+                hot_ranks = ranks.join(hot_ids, "id", "left_semi").withColumnRenamed("id", "src")
+                passed_on.append(hot_pairs.join(F.broadcast(hot_ranks) if n_hot <= max_broadcast_rows else hot_ranks, "src"))
+            given = start
+            for rows in passed_on:
+                given = given.unionByName(rows.select(
+                    F.col("dst").alias("id"), (F.lit(1.0 - reset_prob) * F.col("rank") * F.col("share")).alias("c")))
+            return given.groupBy("id").agg(F.sum("c").alias("rank"))
+
+        ranks = start.withColumnRenamed("c", "rank")
+        rounds = 1 if n_hot else rounds_per_table  # the hot branch reads the ranks a second time
+        # What later rounds can add, as a multiple of what the last ``rounds`` rounds added.
+        ahead = (1.0 - reset_prob) / reset_prob / sum((1.0 - reset_prob) ** -n for n in range(rounds))
+        total, left, step = reset_prob, 1.0 if n_seeds else 0.0, 0
+        while left > max_error:
+            for _ in range(rounds):
+                ranks = next_round(ranks)
+            step += 1
+            seen = Observation(f"nearby_{step}")
+            ranks = store.plain(ranks.observe(seen, F.sum("rank").alias("total")), f"ranks_{step}")
+            store.drop(f"ranks_{step - 1}")
+            left, total = ahead * (seen.get["total"] - total), seen.get["total"]
+        return store.plain(ranks.select("id", F.col("rank").alias("score")), "scores")
+    finally:
+        store.close(keep=["scores"])
+
+
 def top_ranked(scores: DataFrame, n: int = 1000, score: str = "pagerank") -> DataFrame:
     """The ``n`` highest scores, numbered from 1: (rank, id, score).
 
