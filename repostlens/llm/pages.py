@@ -2,13 +2,15 @@
 
 A page is cut into leaf blocks: the text between block-level tags. The model
 labels the blocks of a page as a sequence, main text or not, from the tags and
-class names above each block and from the block's own text.
+class names above each block, from the block's own text and from its place in the page: where
+no element is marked as the article, the one with most of the text usually holds it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -33,9 +35,17 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
+# Elements that structure a text. Others divide the page into boxes.
+_IN_TEXT = frozenset("p li ul ol dl dt dd h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+_ARTICLE = frozenset(["in:article", "in:main"])
+# Features by the text in a block's box, in quarters of that in the fullest box.
+_BOXES = [frozenset([f"box:{share}"]) for share in range(5)]
+_INSIDE, _OUTSIDE = frozenset(["inside the article"]), frozenset(["outside the article"])
+
+
 @lru_cache(maxsize=50_000)
 def _own_features(tag: str, rest: str) -> frozenset[str]:
     """Features an element gives to every block inside it: its tag and the words of its class, id and role."""
@@ -50,9 +60,11 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     Unclosed tags end with the element around them.
     """
     blocks: list[tuple[str, frozenset[str]]] = []
+    boxes: list[int] = []  # of each block
+    sizes = [0]  # characters outside links in each box
     pieces: list[str] = []
     linked = 0
-    above: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    above: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]
     links = 0
 
     def close_block() -> None:
@@ -60,6 +72,8 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
         text = " ".join("".join(pieces).split())
         if text:
             blocks.append((text, above[-1][1] | _text_features(text, linked)))
+            boxes.append(above[-1][2])
+            sizes[boxes[-1]] += max(0, len(text) - linked)
         pieces.clear()
         linked = 0
 
@@ -88,10 +102,17 @@ def leaf_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
                 above.pop()
             features = above[-1][1]
             own = _own_features(tag, found["rest"])
-            above.append((tag, features if own <= features else features | own))
+            box = above[-1][2]
+            if tag not in _IN_TEXT:
+                box = len(sizes)
+                sizes.append(0)
+            above.append((tag, features if own <= features else features | own, box))
     pieces.append(html.unescape(page[position:]))
     close_block()
-    return blocks
+    if any(not _ARTICLE.isdisjoint(features) for _, features in blocks):
+        return [(text, features | (_OUTSIDE if _ARTICLE.isdisjoint(features) else _INSIDE)) for text, features in blocks]
+    most = max(sizes) or 1
+    return [(text, features | _BOXES[4 * sizes[box] // most]) for (text, features), box in zip(blocks, boxes)]
 
 
 def _text_features(text: str, linked: int) -> frozenset[str]:
@@ -131,10 +152,12 @@ def train_blocks(pages: list[tuple[str, set[str]]], rounds: int = 150, rate: flo
     """Fit the field to labelled pages: (html, texts of the main blocks).
 
     Maximises the conditional log-likelihood of whole label sequences; expected
-    counts come from forward and backward passes over all pages side by side.
+    counts come from forward and backward passes over all pages side by side. Features of fewer
+    than three pages are left out, so the model also learns to do without telling names.
     """
     parsed = [leaf_blocks(page) for page, _ in pages]
-    names = sorted({f for blocks in parsed for _, features in blocks for f in features})
+    pages_with = Counter(f for blocks in parsed for f in frozenset().union(*(features for _, features in blocks)))
+    names = sorted(f for f, n in pages_with.items() if n >= 3)
     index = {name: i for i, name in enumerate(names)}
     longest = max(map(len, parsed))
     x = np.zeros((len(pages), longest, len(names)))
@@ -142,7 +165,7 @@ def train_blocks(pages: list[tuple[str, set[str]]], rounds: int = 150, rate: flo
     real = np.zeros((len(pages), longest))
     for p, (blocks, (_, main)) in enumerate(zip(parsed, pages)):
         for b, (text, features) in enumerate(blocks):
-            x[p, b, [index[f] for f in features]] = 1
+            x[p, b, [index[f] for f in features if f in index]] = 1
             y[p, b], real[p, b] = text in main, 1
     pairs = real[:, 1:]
     seen = np.array([[((y[:, :-1] == i) & (y[:, 1:] == j) * pairs.astype(bool)).sum() for j in (0, 1)] for i in (0, 1)])
