@@ -137,7 +137,7 @@ def pagerank(edges: DataFrame, reset_prob: float = RESET_PROBABILITY, max_iter:
 
 def nearby_rank(edges: DataFrame, seeds: DataFrame, max_error: float = 1e-6, reset_prob: float = RESET_PROBABILITY,
                 pairs_per_task: int = PAIRS_PER_TASK, num_partitions: int | None = None,
-                rounds_per_table: int = 10, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                rounds_per_table: int = 4, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Personalised PageRank: influence on the accounts ``seeds`` (id), as (id, score) with scores above 0.
 
     The exact scores solve
