@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostlens.operators.joins import always_shuffled
 from repostlens.session import ScratchTables, cut_lineage
 
 # Tasks over which the wedges of one account are spread.
@@ -51,9 +52,9 @@ def _closed(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
     """
     o1 = groups.select(key, F.col("x").alias("x1"), F.pmod(F.xxhash64("x"), F.lit(WEDGE_SALTS)).cast("int").alias("salt"))
     o2 = groups.select(key, F.col("x").alias("x2"), F.explode(F.sequence(F.lit(0), F.lit(WEDGE_SALTS - 1))).alias("salt"))
-    wedges = o1.join(o2, [key, "salt"]).where(F.col("x1") < F.col("x2"))
-    return wedges.join(
-        pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")), ["x1", "x2"], "left_semi").select(key, "x1", "x2")
+    wedges = o1.join(always_shuffled(o2), [key, "salt"]).where(F.col("x1") < F.col("x2"))
+    adjacent = always_shuffled(pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")))
+    return wedges.join(adjacent, ["x1", "x2"], "left_semi").select(key, "x1", "x2")
 
 
 def _oriented(pairs: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("a") < F.col("b")))
     return (
-        pairs.join(da, "a").join(db, "b")
+        pairs.join(always_shuffled(da), "a").join(always_shuffled(db), "b")
         .select(
             F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("x"),

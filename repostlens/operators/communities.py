@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from repostlens.operators.cliques import triangles_of_pairs
 from repostlens.operators.components import connected_components
 from repostlens.operators.graph import vertices
+from repostlens.operators.joins import always_shuffled
 from repostlens.session import ScratchTables
 
 MAX_ROUNDS = 30
@@ -32,7 +33,7 @@ def tie_strengths(edges: DataFrame, store: ScratchTables) -> DataFrame:
         F.struct(F.col("v1").alias("a"), F.col("v3").alias("b")),
         F.struct(F.col("v2").alias("a"), F.col("v3").alias("b")))))
     shared = sides.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    return reposts.join(shared, ["a", "b"], "left").select(
+    return reposts.join(always_shuffled(shared), ["a", "b"], "left").select(
         "a", "b", (F.col("n") * (F.coalesce("shared", F.lit(0)) + 1)).alias("strength"))
 
 
@@ -44,7 +45,7 @@ def vote(ties: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
     half of the accounts, drawn anew each round, may change: if all did, neighbours could swap
     labels for ever. ``unsettled`` says that an account prefers another label than it had.
     """
-    heard = ties.join(labels.withColumnRenamed("id", "other"), "other").select(
+    heard = ties.join(always_shuffled(labels.withColumnRenamed("id", "other")), "other").select(
         "id", "label", F.col("strength").cast("double").alias("strength"), F.lit(False).alias("own"))
     # Strengths are whole numbers, so half a vote settles ties only.
     own = labels.select("id", "label", F.lit(0.5).alias("strength"), F.lit(True).alias("own"))
@@ -81,13 +82,13 @@ def communities(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             if not seen.get["unsettled"]:
                 break
         # One label can survive in two places that are no longer linked.
-        inside = (strengths.join(labels.select(F.col("id").alias("a"), "label"), "a")
-                  .join(labels.select(F.col("id").alias("b"), F.col("label").alias("label_b")), "b")
+        inside = (strengths.join(always_shuffled(labels.select(F.col("id").alias("a"), "label")), "a")
+                  .join(always_shuffled(labels.select(F.col("id").alias("b"), F.col("label").alias("label_b"))), "b")
                   .where("label = label_b").select("a", "b"))
         linked = connected_components(inside).withColumnRenamed("node", "id")
-        members = store.plain(accounts.join(linked, "id", "left").select(
+        members = store.plain(accounts.join(always_shuffled(linked), "id", "left").select(
             "id", F.coalesce("component", "id").alias("community_id")), "members")
         sizes = store.plain(members.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size")), "sizes")
-        return members.join(sizes, "community_id").select("id", "community_id", "community_size")
+        return members.join(always_shuffled(sizes), "community_id").select("id", "community_id", "community_size")
     finally:
         store.close(keep=["members", "sizes"])

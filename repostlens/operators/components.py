@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostlens.operators.joins import always_shuffled
 from repostlens.session import ScratchTables
 
 
@@ -24,7 +25,7 @@ def handed_over(pairs: DataFrame, least: DataFrame, smaller_only: bool) -> DataF
     otherwise its larger ones. Both inputs should be tables: adaptive execution can then
     split the join where one id has most of the neighbours.
     """
-    members = pairs.join(least, "a")
+    members = pairs.join(always_shuffled(least), "a")
     if not smaller_only:
         members = members.where("b > a")
     members = members.select(F.col("b").alias("a"), F.col("least").alias("b"))

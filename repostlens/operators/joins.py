@@ -24,6 +24,16 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def always_shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for a join that shuffles both sides, whatever its size.
+
+    This is for tables that grow with the input. While such a table is small, each join with it
+    would collect it in the driver and send it to every executor; where rounds join
+    it again and again, that adds up to many times its size.
+    """
+    return df.hint("merge")
+
+
 def salted_semi_join(rows: DataFrame, key: Column | str, ids: DataFrame, id_col: str = "id",
                      salts: int = 32) -> DataFrame:
     """Rows of ``rows`` whose ``key`` is in ``ids``, with hot keys spread over ``salts`` tasks.

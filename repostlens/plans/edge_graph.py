@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from repostlens.operators import approx, bots, cliques as cl, graph
 from repostlens.operators.components import connected_components
+from repostlens.operators.joins import always_shuffled
 from repostlens.operators.pagerank import pagerank as pagerank_scores
 from repostlens.operators.pagerank import rank_band, top_ranked as top_ranked_scores
 from repostlens.plans.sql_parts import DEGREES_CTE, EDGES_CTE, band_cte, pagerank_ctes, ranked_cte
@@ -455,10 +456,10 @@ SELECT * FROM (
 def account_groups(edges: DataFrame) -> DataFrame:
     """Accounts joined by chains of reposts in any direction: id, group_id (least id), group_size."""
     linked = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    members = cut_lineage(graph.vertices(edges).join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+    members = cut_lineage(graph.vertices(edges).join(always_shuffled(linked.withColumnRenamed("node", "id")), "id", "left").select(
         "id", F.coalesce("component", "id").alias("group_id")))
     sizes = cut_lineage(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
-    return members.join(sizes, "group_id").select("id", "group_id", "group_size")
+    return members.join(always_shuffled(sizes), "group_id").select("id", "group_id", "group_size")
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from repostlens.operators.communities import communities
 from repostlens.operators.pagerank import nearby_rank
+from repostlens.session import ScratchTables
 
 
 def plain_scores(edges, seeds, rounds=400):
@@ -66,5 +67,15 @@ def test_rings_joined_by_one_repost_come_apart(spark):
     assert all(min(members) == name for name, members in found.items())
 
 
+def test_no_round_collects_the_accounts_in_the_driver(spark, monkeypatch):
+    plans, plain = [], ScratchTables.plain
+    monkeypatch.setattr(ScratchTables, "plain", lambda self, df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or plain(self, df, name))
+    found = communities(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 5)], "src long, dst long"))
+    assert sorted(found.collect()) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)]
+    assert sum("Join" in plan for plan in plans) > 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_communities_of_no_edges(spark):
     assert communities(spark.createDataFrame([], "src long, dst long")).count() == 0
