@@ -13,10 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 2 << 20
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts add up to about ``SLICE_BYTES``."""
+def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts add up to about ``size`` bytes."""
     per_row = max(1, batch.column(column).nbytes // max(1, batch.num_rows))
-    step = max(1, SLICE_BYTES // per_row)
+    step = max(1, size // per_row)
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
 

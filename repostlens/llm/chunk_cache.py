@@ -56,7 +56,20 @@ class ChunkCache:
         new = list(set().union(*chunked).difference(known))
         known.update(zip(new, self.encode(new)))
         ids = [np.frombuffer(b"".join(map(known.__getitem__, chunks)), dtype="<u4") for chunks in chunked]
-        for chunk in new:
-            if len(chunk) > MAX_CHARS:
-                del known[chunk]
+        self._forget_long(new)
         return ids
+
+    def find(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each of these distinct chunks."""
+        trim(self.known, self.max_chunks)
+        known = self.known
+        new = [chunk for chunk in chunks if chunk not in known]
+        known.update(zip(new, self.encode(new)))
+        found = list(map(known.__getitem__, chunks))
+        self._forget_long(new)
+        return found
+
+    def _forget_long(self, chunks: list[str]) -> None:
+        for chunk in chunks:
+            if len(chunk) > MAX_CHARS:
+                del self.known[chunk]

@@ -13,12 +13,14 @@ import json
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repostlens.llm.batches import add_text_columns, slices
-from repostlens.llm.chunk_cache import ChunkCache
+from repostlens.llm.byte_words import UNSURE, kinds, split_words
+from repostlens.llm.chunk_cache import ChunkCache, to_byte_characters
 from repostlens.session import work_path
 from repostlens.sources.tables import read_table
 
@@ -40,19 +43,19 @@ _FOOTER = "<QQQ"
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 1000, 4096
 DICTIONARY_BYTES = 64 << 10
 OUTPUT_IDS = 2_000_000
-# A space next to other white space may belong to a longer token, so texts with such spaces are cut at the others only.
-_WIDE_SPACE = re.compile(r" \s|\s ")
-_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Remembered words; each takes about 160 bytes.
+MAX_WORDS = 400_000
+# Text encoded at a time: more of it holds fewer distinct words for its size.
+ENCODE_BYTES = 6 << 20
 
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
     """A function from texts to id arrays, equal to the byte-level tokenizer's own encoding plus ``end_id``.
 
-    Such a tokenizer never merges across a single space, so texts are cut there and each
-    distinct chunk is encoded once. New chunks go to the tokenizer as one text; as every
-    token stands for a known number of bytes, its ids are then dealt back to the chunks.
-    The function is kept per Python worker: later tasks find the chunks that earlier ones met.
+    Such a tokenizer never merges across words, so its model encodes each distinct word once.
+    Texts with special tokens, and all texts of a tokenizer that finds words in another way, are encoded whole.
+    The function is kept per Python worker: later tasks find the words that earlier ones met.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
@@ -60,39 +63,46 @@ def text_encoder(tokenizer_json: str, end_id: int | None = END_ID):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    spec = json.loads(tokenizer_json)
-    sizes = np.zeros(tokenizer.get_vocab_size() + 1, dtype=np.int64)
-    for token, i in spec["model"]["vocab"].items():
-        sizes[i] = len(token)  # one character for each byte
-    for token in spec["added_tokens"]:
-        sizes[token["id"]] = len(token["content"].encode())
-
-    def tokenize(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        # Only chunks that begin with their space and end in a letter or sign can stand in a row.
-        joint = [chunk for chunk in chunks if chunk[0] == " " and not chunk[-1].isspace()]
-        ids = tokenize("".join(joint))
-        ends = np.cumsum([len(chunk.encode()) for chunk in joint], dtype=np.int64)
-        token_ends = np.cumsum(sizes[ids])
-        cuts = np.searchsorted(token_ends, ends) + 1
-        if not np.array_equal(token_ends[cuts - 1], ends):
-            raise ValueError("the tokenizer merges across spaces or changes texts before it encodes them")
-        raw, cuts = ids.tobytes(), (4 * cuts).tolist()
-        found = dict(zip(joint, [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
-        return [found[chunk] if chunk in found else tokenize(chunk).tobytes() for chunk in chunks]
-
-    cache = ChunkCache(encode)
+    spec, model = json.loads(tokenizer_json), tokenizer.model
+    splitter = spec["pre_tokenizer"] or {}
+    by_words = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                and not splitter["add_prefix_space"] and not spec["normalizer"])
+    special = re.compile("|".join(re.escape(token["content"]) for token in spec["added_tokens"]) or "(?!)")
+    sure = frozenset(map(chr, np.flatnonzero(kinds() != UNSURE)))
     end = np.array([] if end_id is None else [end_id], dtype="<u4")
 
-    def chunks(text: str) -> list[str]:
-        if _WIDE_SPACE.search(text):
-            return _SINGLE_SPACE.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + chunk for chunk in rest]] if first else [" " + chunk for chunk in rest]
-
-    return lambda texts: [np.concatenate([ids, end]) for ids in cache.ids([chunks(text) for text in texts])]
+    def encode_whole(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        joined = "".join(words)
+        odd = set(joined) - sure
+        unsure = [word for word in words if not odd.isdisjoint(word)] if odd else []
+        found = dict(zip(unsure, [ids.tobytes() for ids in encode_whole(unsure)]))
+        characters = to_byte_characters(joined)
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())), dtype=np.int64).tolist()
+        return [found[word] if word in found else array("I", [t.id for t in model.tokenize(characters[a:b])]).tobytes()
+                for word, a, b in zip(words, [0, *ends], ends)]
+
+    cache = ChunkCache(encode_words, MAX_WORDS)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        whole = [n for n, text in enumerate(texts) if not by_words or special.search(text)]
+        rest = list(texts)
+        for n in whole:
+            rest[n] = ""
+        words, counts = split_words(rest)
+        coded = words.dictionary_encode()
+        found = cache.find(coded.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        lists = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<u4")).take(coded.indices)
+        ids, cuts = lists.values.to_numpy(), lists.offsets.to_numpy()[counts]
+        result = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        for n, ids in zip(whole, encode_whole([texts[n] for n in whole])):
+            result[n] = ids
+        return [np.concatenate([ids, end]) for ids in result]
+
+    return encode
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -152,7 +162,7 @@ def write_token_files(docs: DataFrame, uri: str, tokenizer_json: str, end_id: in
         with store.open_output_stream(draft) as out:
             out.write(MARKER)
             for batch in batches:
-                for part in slices(batch, 1):
+                for part in slices(batch, 1, ENCODE_BYTES):
                     nulls += part.column(0).null_count
                     doc_ids.append(part.column(0).fill_null(0).to_numpy())
                     for ids in encode([text or "" for text in part.column(1).to_pylist()]):

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -54,6 +55,38 @@ def test_only_short_chunks_are_remembered(monkeypatch):
     assert not encoder.encoded
 
 
+def test_words_are_remembered_without_the_signs_around_them(monkeypatch):
+    caches = []
+    start = ChunkCache.__init__
+    monkeypatch.setattr(ChunkCache, "__init__", lambda self, *args: caches.append(self) or start(self, *args))
+    byte = tokenizer_json("byte_bpe_50k.json")
+    # Made up for the test: 200 words, each before 20 different signs and line breaks.
+    words, signs = [chr(97 + n % 26) * (n // 26 + 1) for n in range(200)], [*".,;:!?)]}*", *(f"{c}\n" for c in ".,;:!?)]}*")]
+    prose = [" ".join(word + sign + word for word in words) for sign in signs]
+    expected = [e.ids + [4] for e in Tokenizer.from_str(byte).encode_batch(prose, add_special_tokens=False)]
+    assert [ids.tolist() for ids in text_encoder(byte, 4)(prose)] == expected
+    assert len(caches[0].known) <= 2 * len(words) + len(signs)
+
+
+def test_byte_encoder_equals_the_library_beside_quotes_and_new_characters():
+    byte, rng = tokenizer_json("byte_bpe_50k.json"), random.Random(5)
+    # Made up for the test: short forms, white space of every kind, signs, and characters newer than some Unicode versions.
+    parts = ["'", "s", "t", "re", "ve", "ll", "'S", " ", "  ", "\n", "a", "\u00e9", "\u0436", "\u65e5", "1", "\u00bd", "!", "\u2026",
+             "\U0001f389", "\u0301", "\u1c8a", "\x1c", "\x85", "\u3000", "\u180e", "\0", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    expected = [e.ids + [2] for e in Tokenizer.from_str(byte).encode_batch(mixed, add_special_tokens=False)]
+    assert [ids.tolist() for ids in text_encoder(byte)(mixed)] == expected
+    assert text_encoder(byte)([]) == []
+
+
+def test_a_tokenizer_with_other_words_is_followed():
+    spec = json.loads(tokenizer_json("byte_bpe_50k.json"))
+    spec["pre_tokenizer"]["use_regex"] = False
+    other = json.dumps(spec)
+    expected = [e.ids + [2] for e in Tokenizer.from_str(other).encode_batch(ODD, add_special_tokens=False)]
+    assert [ids.tolist() for ids in text_encoder(other)(ODD)] == expected
+
+
 def test_ids_through_spark(spark):
     word = tokenizer_json("word_bpe_49k.json")
     docs = spark.createDataFrame([(n, t, "old") for n, t in enumerate([None, *ODD])], "doc_id long, text string, ids string")
