k_cliques: grow cliques from neighbour lists

Symptom: k_cliques moved every pair of neighbours of every account between tasks, each with all members of its clique, and one side of that join eight times over.
Evidence: on 600,000 edge lines (0.01 GB) it wrote 152 MB of shuffle data and read 157 MB, with 1,698 JVM CPU seconds a GB.
Fix: keep the later neighbours of an account as one list, send the list to each neighbour and intersect it with that neighbour's own; cliques that can't reach k are given up early, and sizes in between are no longer stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 322 s, shuffle 1.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 277 -> 111 MB; at 6 GB of input CPU 2112 -> 696 s, shuffle 11.97 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 352 -> 285 MB; with hot keys, at 1 GB of input CPU 534 -> 251 s, shuffle 1.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.17 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 277 -> 111 MB.

@@ -11,6 +11,10 @@ lowest vertex, as two out-neighbours that are themselves adjacent. A vertex's
 out-neighbours under this order number at most about sqrt(2m), so the wedge
 join does O(m^1.5) work in total (Suri and Vassilvitskii, 2011) and a popular
 account never pairs up its whole neighbourhood.
+
+Larger cliques grow from lists: the out-neighbours of an account are kept as one list, in order.
+To find who can join an account and one of its neighbours, the list is sent to that neighbour and
+compared with its own. So an id is moved for each candidate, not a row with all members.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def _closed(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+def _closed_wedges(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
     """Adjacent accounts x1 < x2 that share a ``key``: (key, x1, x2), from ``groups`` (key, x) and all ``pairs``.
 
     A key with many accounts makes far more combinations than it has rows, so it is salted.
@@ -58,7 +62,7 @@ def _closed(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
 
 
 def _oriented(pairs: DataFrame) -> DataFrame:
-    """Each pair a < b from the end with fewer neighbours, u, to the other, x."""
+    """Each pair a < b from the end with fewer neighbours, u, to the other, x, which has ``deg``."""
     ends = pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("id")), F.struct(F.col("b").alias("id")))))
     # A table of its own: adaptive execution can then split the joins where a hub has most pairs.
@@ -72,13 +76,46 @@ def _oriented(pairs: DataFrame) -> DataFrame:
         .select(
             F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
             F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("x"),
+            F.greatest("deg_a", "deg_b").alias("deg"),
         )
     )
 
 
+def _out_neighbours(pairs: DataFrame) -> DataFrame:
+    """The out-neighbours of each account that has any, from the fewest neighbours to the most: (id, out)."""
+    in_order = F.sort_array(F.collect_list(F.struct("deg", "x")))
+    return _oriented(pairs).groupBy(F.col("u").alias("id")).agg(in_order["x"].alias("out"))
+
+
+def _closed(groups: DataFrame, neighbours: DataFrame, missing: int) -> DataFrame:
+    """Add one account to each clique in every possible way: (members, rest).
+
+    ``groups`` has the same columns: a clique, and the accounts after its last member that are adjacent
+    to all of it, in order. Cliques with fewer than ``missing`` such accounts left are dropped.
+    ``neighbours`` is best a stored table, so that adaptive execution can split the join.
+    """
+    chosen = groups.select("members", "rest", F.posexplode("rest").alias("at", "id")).select(
+        "members", "id", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+    # The intersection keeps the order of its first list.
+    return (
+        chosen.where(F.size("rest") >= missing).join(always_shuffled(neighbours), "id")
+        .select(F.array_append("members", F.col("id")).alias("members"), F.array_intersect("rest", "out").alias("rest"))
+        .where(F.size("rest") >= missing)
+    )
+
+
+def _grown(neighbours: DataFrame, k: int) -> DataFrame:
+    """Every clique of ``k`` accounts, from the out-neighbours of each: ``members``, ascending."""
+    groups = neighbours.select(F.array("id").alias("members"), F.col("out").alias("rest"))
+    for missing in range(k - 2, 0, -1):
+        groups = _closed(groups, neighbours, missing)
+    return groups.select("members", F.explode("rest").alias("last")).select(
+        F.array_sort(F.array_append("members", F.col("last"))).alias("members"))
+
+
 def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     """Every triangle of an undirected simple graph given as pairs a < b: (v1, v2, v3), v1 < v2 < v3."""
-    ordered = _closed(_oriented(pairs), pairs, "u").select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))
+    ordered = _closed_wedges(_oriented(pairs), pairs, "u").select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))
     return ordered.select(
         F.col("t")[0].alias("v1"), F.col("t")[1].alias("v2"), F.col("t")[2].alias("v3"))
 
@@ -86,22 +123,17 @@ def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
 def k_cliques(edges: DataFrame, k: int, mutual: bool = False) -> DataFrame:
     """Every set of ``k`` accounts that are all adjacent: ``members``, their ids in ascending order.
 
-    Grows cliques one account at a time. A clique is held as its first members and its last
-    one; two cliques that differ in the last one only and whose last ones are adjacent make
-    one that is larger by one. The first member is the one with the fewest neighbours, so no
-    account combines its whole neighbourhood. Each size is written as a table, which the next
-    one reads twice; only the result is kept.
+    Grows cliques one account at a time. A clique is held with the accounts that are adjacent to all of
+    its members, and given up once these are too few to reach ``k``. The first member is the one with the
+    fewest neighbours, so no account combines its whole neighbourhood. Only the result is kept.
     """
     if k < 3:
         raise ValueError("k must be at least 3")
     store = ScratchTables(edges.sparkSession, "cliques")
     try:
         pairs = store.plain(mutual_pairs(edges) if mutual else undirected_pairs(edges), "pairs")
-        grown = _closed(_oriented(pairs), pairs, "u").select(F.array("u", "x1").alias("first"), F.col("x2").alias("x"))
-        for size in range(4, k + 1):
-            grown = _closed(store.plain(grown, f"of{size - 1}"), pairs, "first").select(
-                F.array_append("first", F.col("x1")).alias("first"), F.col("x2").alias("x"))
-        return store.plain(grown.select(F.array_sort(F.array_append("first", F.col("x"))).alias("members")), "result")
+        neighbours = store.plain(_out_neighbours(pairs), "neighbours")
+        return store.plain(_grown(neighbours, k), "result")
     finally:
         store.close(keep=["result"])
 

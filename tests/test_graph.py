@@ -1,6 +1,7 @@
 """Graph operators on hand-built graphs with known answers, and graph laws."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -222,6 +223,22 @@ def test_cliques_of_any_size_against_brute_force(spark):
         cliques.k_cliques(table, 2)
 
 
+def test_cliques_grow_without_moving_each_candidate(spark, monkeypatch):
+    from repostlens.session import ScratchTables
+    from test_plans import plan_text
+
+    plans = {}
+    write = ScratchTables.plain
+    monkeypatch.setattr(ScratchTables, "plain", lambda store, df, name: plans.update({name: plan_text(df)}) or write(store, df, name))
+    # A ring in which everyone reposts everyone, some of them twice, an account without a link, and lines without an id.
+    edges = [(a, b) for a in range(1, 13) for b in range(1, 13)] + [(1, 2), (2, 1), (99, 99), (None, 3), (4, None)]
+    found = cliques.k_cliques(spark.createDataFrame(edges, "src long, dst long"), 5)
+    assert sorted(tuple(r.members) for r in found.collect()) == list(combinations(range(1, 13), 5))
+    # Lists go to the next member; no pair of candidates is looked up in the table of pairs.
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plans["result"])
+    assert keys and all(re.fullmatch(r"id#\d+L", key) for key in keys)
+
+
 def test_a_dominant_group_is_split_over_tasks(spark, tmp_path):
     from repostlens.operators.components import connected_components, handed_over, smallest_neighbour
 
