bot_accounts: count triangles from neighbour lists

Symptom: to count triangles, bot_accounts moved one row for each two neighbours of an account, and sent every neighbour to eight tasks first.
Evidence: on 600,000 edge lines (0.01 GB) it wrote 84 MB of shuffle data and read 94 MB, nearly all of it for the triangles, with 1,437 JVM CPU seconds a GB.
Fix: triangles now come from the same neighbour lists as larger cliques, so one list goes to each neighbour; the old join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 424 -> 318 s, shuffle 1.05 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 289 -> 155 MB; at 6 GB of input CPU 1537 -> 809 s, shuffle 6.79 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.40 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 411 -> 327 MB; with hot keys, at 1 GB of input CPU 418 -> 294 s, shuffle 1.05 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 289 -> 155 MB.

@@ -6,15 +6,14 @@ that repost each other.
 
 Listing triangles with a plain self-join is quadratic in a hub's degree. Here
 each undirected edge is oriented from the endpoint with the lower
-(degree, id) to the higher one; a triangle is then found exactly once, at its
-lowest vertex, as two out-neighbours that are themselves adjacent. A vertex's
-out-neighbours under this order number at most about sqrt(2m), so the wedge
-join does O(m^1.5) work in total (Suri and Vassilvitskii, 2011) and a popular
-account never pairs up its whole neighbourhood.
-
-Larger cliques grow from lists: the out-neighbours of an account are kept as one list, in order.
-To find who can join an account and one of its neighbours, the list is sent to that neighbour and
-compared with its own. So an id is moved for each candidate, not a row with all members.
+(degree, id) to the higher one; a clique is then found exactly once, from its
+lowest vertex. A vertex's out-neighbours under this order number at most about
+sqrt(2m), so triangles take O(m^1.5) work in total (Suri and Vassilvitskii, 2011) and
+a popular account never pairs up its whole neighbourhood.
+
+The out-neighbours of an account are kept as one list, in order. To find who closes a triangle
+with an account and one of its neighbours, the list is sent to that neighbour and compared
+with its own. So an id is moved for each candidate, not a row with all members.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from pyspark.sql import functions as F
 from repostlens.operators.joins import always_shuffled
 from repostlens.session import ScratchTables, cut_lineage
 
-# Tasks over which the wedges of one account are spread.
-WEDGE_SALTS = 8
-
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
     """Distinct adjacent pairs a < b of the simple undirected graph: (a, b)."""
@@ -49,18 +45,6 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def _closed_wedges(groups: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """Adjacent accounts x1 < x2 that share a ``key``: (key, x1, x2), from ``groups`` (key, x) and all ``pairs``.
-
-    A key with many accounts makes far more combinations than it has rows, so it is salted.
-    """
-    o1 = groups.select(key, F.col("x").alias("x1"), F.pmod(F.xxhash64("x"), F.lit(WEDGE_SALTS)).cast("int").alias("salt"))
-    o2 = groups.select(key, F.col("x").alias("x2"), F.explode(F.sequence(F.lit(0), F.lit(WEDGE_SALTS - 1))).alias("salt"))
-    wedges = o1.join(always_shuffled(o2), [key, "salt"]).where(F.col("x1") < F.col("x2"))
-    adjacent = always_shuffled(pairs.select(F.col("a").alias("x1"), F.col("b").alias("x2")))
-    return wedges.join(adjacent, ["x1", "x2"], "left_semi").select(key, "x1", "x2")
-
-
 def _oriented(pairs: DataFrame) -> DataFrame:
     """Each pair a < b from the end with fewer neighbours, u, to the other, x, which has ``deg``."""
     ends = pairs.select(F.inline(F.array(
@@ -115,9 +99,8 @@ def _grown(neighbours: DataFrame, k: int) -> DataFrame:
 
 def triangles_of_pairs(pairs: DataFrame) -> DataFrame:
     """Every triangle of an undirected simple graph given as pairs a < b: (v1, v2, v3), v1 < v2 < v3."""
-    ordered = _closed_wedges(_oriented(pairs), pairs, "u").select(F.array_sort(F.array("u", "x1", "x2")).alias("t"))
-    return ordered.select(
-        F.col("t")[0].alias("v1"), F.col("t")[1].alias("v2"), F.col("t")[2].alias("v3"))
+    found = _grown(cut_lineage(_out_neighbours(pairs)), 3)
+    return found.select(*[F.col("members")[n].alias(f"v{n + 1}") for n in range(3)])
 
 
 def k_cliques(edges: DataFrame, k: int, mutual: bool = False) -> DataFrame:

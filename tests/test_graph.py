@@ -239,6 +239,18 @@ def test_cliques_grow_without_moving_each_candidate(spark, monkeypatch):
     assert keys and all(re.fullmatch(r"id#\d+L", key) for key in keys)
 
 
+def test_triangles_are_counted_without_moving_each_candidate(spark):
+    from test_plans import plan_text
+
+    # One account linked to all others, a ring among them, repeated lines, a self-loop and lines without an id.
+    edges = [(0, n) for n in range(1, 40)] + [(n, n % 8 + 1) for n in range(1, 9)] * 2 + [(9, 9), (None, 3), (4, None)]
+    counts = cliques.triangle_counts(spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["id"]: r["n_triangles"] for r in counts.collect()} == {0: 8, **{n: 2 for n in range(1, 9)}}
+    # Lists of neighbours meet by account, and the counts are added up by account.
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_text(counts))
+    assert keys and all(re.fullmatch(r"id#\d+L", key) for key in keys)
+
+
 def test_a_dominant_group_is_split_over_tasks(spark, tmp_path):
     from repostlens.operators.components import connected_components, handed_over, smallest_neighbour
 
