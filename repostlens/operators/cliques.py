cliques: find the linked pairs once

Symptom: cliques parsed all edge lines and shuffled them into distinct pairs twice, once for the degrees and once for the neighbours.
Evidence: on 600,000 edge lines (0.01 GB) it wrote 37 MB of shuffle data and read 37 MB, with 830 JVM CPU seconds a GB; two of its slowest stages were this same scan. Before neighbour lists came in it wrote 81 MB and read 91 MB.
Fix: the pairs are stored once, under the checkpoint folder, and both steps read them there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 341 -> 248 s, shuffle 1.02 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 120 MB; at 6 GB of input CPU 1224 -> 570 s, shuffle 6.51 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.06 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 277 MB; with hot keys, at 1 GB of input CPU 400 -> 277 s, shuffle 1.02 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 120 MB.

@@ -123,7 +123,8 @@ def k_cliques(edges: DataFrame, k: int, mutual: bool = False) -> DataFrame:
 
 def cliques(edges: DataFrame, mutual: bool = False) -> DataFrame:
     """Every 3-clique of the repost graph: (v1, v2, v3) with v1 < v2 < v3."""
-    pairs = mutual_pairs(edges) if mutual else undirected_pairs(edges)
+    # Stored, since the degrees and the neighbours are both taken from the pairs.
+    pairs = cut_lineage(mutual_pairs(edges) if mutual else undirected_pairs(edges))
     return triangles_of_pairs(pairs)
 
 

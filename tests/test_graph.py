@@ -251,6 +251,20 @@ def test_triangles_are_counted_without_moving_each_candidate(spark):
     assert keys and all(re.fullmatch(r"id#\d+L", key) for key in keys)
 
 
+@pytest.mark.parametrize("mutual", [False, True])
+def test_cliques_read_the_edges_once(spark, tmp_path, monkeypatch, mutual):
+    from test_plans import plan_text
+
+    edges = [(1, 2), (2, 1), (2, 3), (3, 2), (1, 3), (3, 1), (1, 3), (3, 4), (4, 4), (None, 4), (1, None)]
+    spark.createDataFrame(edges, "src long, dst long").write.parquet(f"{tmp_path}/edges")
+    plans = []
+    write = cliques.cut_lineage
+    monkeypatch.setattr(cliques, "cut_lineage", lambda df: plans.append(plan_text(df)) or write(df))
+    found = cliques.cliques(spark.read.parquet(f"{tmp_path}/edges"), mutual)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 3)]
+    assert sum(plan.count(f"{tmp_path}/edges") for plan in [*plans, plan_text(found)]) == 1
+
+
 def test_a_dominant_group_is_split_over_tasks(spark, tmp_path):
     from repostlens.operators.components import connected_components, handed_over, smallest_neighbour
 
